@@ -79,21 +79,29 @@ def _plain_text(x: Column) -> Column:
 
 
 def discount_pct(active: Column, high: Column, is_discount: Column) -> Column:
-    """Percent off the high price; 0 without a discount; null without a price."""
-    exact = F.lit(100) * (F.lit(1) - active / high)
+    """Percent off the high price as a double; 0 without a discount; null without a price.
+
+    Computed as ``100 x (high - active) / high`` from the exact decimal difference.
+    """
+    exact = (F.lit(100) * (high - active)).cast("double") / high.cast("double")
     return (
-        F.when(active.isNull(), F.lit(None).cast("decimal(38,6)"))
-        .when(is_discount & (high > 0), exact.cast("decimal(38,6)"))
-        .otherwise(F.lit(0).cast("decimal(38,6)"))
+        F.when(active.isNull(), F.lit(None).cast("double"))
+        .when(is_discount & (high > 0), exact)
+        .otherwise(F.lit(0.0))
     )
 
 
-def discount_band(pct: Column) -> Column:
-    """Smallest discount band at or above ``pct`` (compared in decimal); null above 100."""
+def discount_band(active: Column, high: Column, is_discount: Column) -> Column:
+    """Smallest discount band at or above the discount, compared exactly in decimal; null above 100."""
+    off = F.lit(100) * (high - active)
     expr = F.lit(None).cast("int")
     for band in reversed(DISCOUNT_BANDS):
-        expr = F.when(pct <= F.lit(band), F.lit(band)).otherwise(expr)
-    return F.when(pct.isNotNull(), expr)
+        expr = F.when(off <= F.lit(band) * high, F.lit(band)).otherwise(expr)
+    return (
+        F.when(active.isNull(), F.lit(None).cast("int"))
+        .when(is_discount & (high > 0), expr)
+        .otherwise(F.lit(0))
+    )
 
 
 def allowed_plans(text: Column) -> Column:

@@ -49,11 +49,8 @@ def unpivot_snapshot_cells(snapshots: DataFrame, keep=()) -> DataFrame:
 
 
 def with_discount(lines: DataFrame) -> DataFrame:
-    pct = discount_pct(F.col("active"), F.col("high"), F.col("is_discount"))
-    return lines.withColumn("_pct", pct).withColumns({
-        "discount_pct": F.col("_pct").cast("double"),
-        "discount_band": discount_band(F.col("_pct")),
-    }).drop("_pct")
+    a, h, d = F.col("active"), F.col("high"), F.col("is_discount")
+    return lines.withColumns({"discount_pct": discount_pct(a, h, d), "discount_band": discount_band(a, h, d)})
 
 
 def snapshot_price_lines(snapshots: DataFrame) -> DataFrame:
