@@ -304,32 +304,58 @@ def offers_of_day(offers: DataFrame, day=None) -> DataFrame:
 def market_estimates(inliers: DataFrame, in_stock_offers: DataFrame) -> DataFrame:
     """The stored daily market row per product: counts, trust, eight estimates and reliability.
 
-    Estimates use the inliers; the brand and retailer prices use all in-stock
-    offers, as outlier removal would hide the very prices they report.
+    Every per-product estimate comes from one aggregation over the inliers, so
+    the offers are shuffled once on (crawl day, product). A product's group
+    holds at most one offer per site, which bounds the price list the ideal
+    price is taken from. The category's mean trust comes from the per-product
+    sums (one row per category and day, broadcast back). The brand and retailer
+    prices use all in-stock offers, as outlier removal would hide the very
+    prices they report.
     """
-    stats = offer_stats(inliers)
-    wavg = trust_weighted_price(inliers)
-    gmean = geometric_price(inliers)
-    rel = reliability_score(inliers).select(*OFFER_KEYS, "category_mean", "reliability_score")
-    ideal = ideal_price(inliers).select(*OFFER_KEYS, "range_lo", "range_hi", "ideal_price")
-    attrs = inliers.groupBy(*OFFER_KEYS).agg(
+    price, trust = F.col("price"), F.col("trust")
+    positive = price > 0
+    per_product = inliers.groupBy(*OFFER_KEYS).agg(
+        F.first("category_name").alias("category_name"),
         F.first("name", ignorenulls=True).alias("name"),
         F.first("brand_name", ignorenulls=True).alias("brand_name"),
         F.first("inhouse_price", ignorenulls=True).alias("inhouse_market_price"),
+        F.median(price).alias("median_price"),
+        F.avg(price).alias("mean_price"),
+        F.count(F.lit(1)).alias("number_sites"),
+        F.try_divide(F.sum(trust * price), F.sum(trust)).alias("wavg_price"),
+        F.sum(trust).cast("bigint").alias("trust_sum"),
+        F.exp(F.avg(F.when(positive, F.ln(price)))).alias("_gmean"),
+        F.percentile(F.when(positive, price), list(QUANTILES), trust.cast("long")).alias("_q"),
+        F.collect_list(price).alias("_prices"),
     )
-    named = named_site_prices(in_stock_offers)
-    keys = list(OFFER_KEYS)
-    j = reduce(lambda a, b: a.join(b, keys, "left"), [stats, attrs, wavg, gmean, rel, ideal])
-    j = j.join(named, keys, "left")
+    bounds = ["q0", "q25", "q50", "q75", "q100"]
+    with_q = per_product.withColumns({n: F.col("_q")[i] for i, n in enumerate(bounds)})
+    best = F.array_min(F.array(*[
+        F.struct((F.col(hi) - F.col(lo)).alias("width"), F.lit(i).alias("i"),
+                 F.col(lo).alias("lo"), F.col(hi).alias("hi"))
+        for i, (lo, hi) in enumerate(zip(bounds, bounds[1:]))
+    ]))
+    ranged = with_q.withColumns({"range_lo": best["lo"], "range_hi": best["hi"]})
+    inside = F.filter("_prices", lambda p: (p >= F.col("range_lo")) & (p <= F.col("range_hi")))
+    ideal = F.when(F.size(inside) > 0, F.aggregate(inside, F.lit(0.0), lambda acc, p: acc + p) / F.size(inside))
+    estimates = ranged.withColumn("_ideal", ideal)
+
+    categories = per_product.groupBy("crawl_date", "category_name").agg(
+        (F.sum("trust_sum") / F.sum("number_sites")).alias("category_mean"))
+    categories = bounded_broadcast(categories, TRUST_TABLE_MAX_ROWS)
+    j = estimates.join(categories, ["crawl_date", "category_name"], "left")
+    j = j.join(named_site_prices(in_stock_offers), list(OFFER_KEYS), "left")
     return j.select(
         "product_code", "name", "brand_name", "category_name",
         F.col("inhouse_market_price").cast("decimal(12,2)").alias("inhouse_market_price"),
-        F.col("number_sites").cast("bigint"), F.col("trust_sum").cast("bigint"), "crawl_date",
+        F.col("number_sites").cast("bigint"), "trust_sum", "crawl_date",
         round_half_up(F.col("category_mean")).alias("category_mean_rank"),
-        "reliability_score",
+        round_half_up(F.col("trust_sum") / F.col("category_mean")).alias("reliability_score"),
         round_half_up(F.col("median_price")).alias("median_price"),
         round_half_up(F.col("mean_price")).alias("mean_price"),
         round_half_up(F.col("wavg_price")).alias("wavg_price"),
-        "gmean_price", "range_lo", "range_hi", "ideal_price",
+        round_half_up(F.col("_gmean")).alias("gmean_price"),
+        "range_lo", "range_hi",
+        round_half_up(F.col("_ideal")).alias("ideal_price"),
         "brand_price", "retailer1_price", "retailer2_price",
     )
