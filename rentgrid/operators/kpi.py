@@ -233,7 +233,8 @@ def price_sessions(tagged: DataFrame) -> DataFrame:
     ])
     lines = tagged.select("period", "period_end", "store_parent", "product_sku", "snapshot_date", F.inline(plans))
     key = ["period", "store_parent", "product_sku", "plan"]
-    w = Window.partitionBy(*key).orderBy("snapshot_date", "cell")
+    # Rows of one day that disagree are taken in cell order, null cells last.
+    w = Window.partitionBy(*key).orderBy("snapshot_date", F.col("cell").asc_nulls_last())
     prev = F.lag("cell").over(w)
     first = F.row_number().over(w) == 1
     starts = F.when(first | ~F.col("cell").eqNullSafe(prev), 1).otherwise(0)
@@ -249,7 +250,7 @@ def price_sessions(tagged: DataFrame) -> DataFrame:
     )
     parts = price_parts(F.col("cell"))
     kept = sessions.withColumn("active", parts["active"]).where(F.col("active").isNotNull())
-    w2 = Window.partitionBy(*key).orderBy("start_date")
+    w2 = Window.partitionBy(*key).orderBy("start_date", "cell")
     nxt = F.lead("start_date").over(w2)
     kept = kept.withColumn("days", F.datediff(F.coalesce(nxt, F.col("period_end")), F.col("start_date")).cast("int"))
     return kept.select(*key, "start_date", "cell", "active", "orders", "days")

@@ -214,10 +214,10 @@ plan_days AS (
 flagged AS (
   SELECT *, CASE WHEN row_number() OVER w = 1 OR cell IS DISTINCT FROM lag(cell) OVER w THEN 1 ELSE 0 END AS starts
   FROM plan_days
-  WINDOW w AS (PARTITION BY period, store_parent, product_sku, plan ORDER BY snapshot_date, cell)
+  WINDOW w AS (PARTITION BY period, store_parent, product_sku, plan ORDER BY snapshot_date, cell NULLS LAST)
 ),
 numbered AS (
-  SELECT *, sum(starts) OVER (PARTITION BY period, store_parent, product_sku, plan ORDER BY snapshot_date, cell
+  SELECT *, sum(starts) OVER (PARTITION BY period, store_parent, product_sku, plan ORDER BY snapshot_date, cell NULLS LAST
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM flagged
 ),
@@ -232,7 +232,7 @@ kept AS (
 sessions AS (
   SELECT period, store_parent, product_sku, plan, start_date, cell, active, orders,
     CAST(date_diff('day', start_date, COALESCE(lead(start_date) OVER (
-      PARTITION BY period, store_parent, product_sku, plan ORDER BY start_date), p_end)) AS INTEGER) AS days
+      PARTITION BY period, store_parent, product_sku, plan ORDER BY start_date, cell), p_end)) AS INTEGER) AS days
   FROM kept WHERE active IS NOT NULL
 )"""
 

@@ -56,13 +56,17 @@ store_groups(store_group, store) AS (VALUES
   ('de', 'de'), ('de', 'at'), ('de', 'nl'), ('de', 'es'), ('us', 'us'),
   ('business', 'business'), ('business', 'business_at'), ('business', 'business_nl'),
   ('business', 'business_es'), ('business', 'business_us')),
-rule_plans AS (
+rule_rows AS (
   SELECT DISTINCT lower(trim(r.category)) AS category, lower(trim(r.subcategory)) AS subcategory,
-    CAST(r.bulky AS INTEGER) AS bulky, g.store,
-    CAST(unnest(regexp_extract_all(r.duration_plan, '[0-9]+')) AS INTEGER) AS plan
+    CAST(r.bulky AS INTEGER) AS bulky, g.store, r.duration_plan
   FROM plan_rules r JOIN store_groups g ON lower(trim(r.duration_plan_leader)) = g.store_group
 ),
-rule_keys AS (SELECT DISTINCT category, subcategory, bulky, store FROM rule_plans)"""
+rule_plans AS (
+  SELECT DISTINCT category, subcategory, bulky, store,
+    CAST(unnest(regexp_extract_all(duration_plan, '[0-9]+')) AS INTEGER) AS plan
+  FROM rule_rows
+),
+rule_keys AS (SELECT DISTINCT category, subcategory, bulky, store FROM rule_rows)"""
 
 
 def _parse(cell: str, part: str) -> str:

@@ -27,7 +27,7 @@ def _norm(v, digits: int):
         return "nan"
     if isinstance(v, (float, decimal.Decimal)):
         x = float(v)
-        return 0.0 if x == 0 else float(f"{x:.{digits}g}")
+        return 0.0 if abs(x) < 1e-9 else float(f"{x:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
