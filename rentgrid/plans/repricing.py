@@ -75,8 +75,9 @@ def line_findings(spark: SparkSession, clean: DataFrame, targets: DataFrame, arr
         checks.minimum_prices(lines),
         checks.change_tags(clean),
         checks.margin_columns(spark, raw),
-        checks.median_anchor(lines, medians),
     ]
+    if medians is not None:
+        parts.append(checks.median_anchor(lines, medians))
     unpriced = rq.unpriced_requests(clean)
     parts.append(unpriced.select(*checks.finding("unpriced_request", "warning")))
     if optional_checks:
@@ -108,10 +109,14 @@ def upload_rows(arrayed: DataFrame, partners: bool, start=None) -> DataFrame:
     return scheduled.withColumnRenamed("store", "store_code").drop("_store_rank")
 
 
-def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshots: DataFrame,
+def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshots: DataFrame | None,
             catalog: DataFrame, partners: bool = False, as_of=None, start=None,
             partner_names: tuple[str, ...] = PARTNERS, optional_checks: bool = False) -> RepriceResult:
-    """Validate and lay out one batch of price requests for store or partner targets."""
+    """Validate and lay out one batch of price requests for store or partner targets.
+
+    Without ``snapshots`` (new products have no price history) the median
+    anchor check is left out.
+    """
     raw = requests
     target_rows = rq.clean_requests(requests).where(
         F.col("partner_name").isNotNull() if partners else F.col("partner_name").isNull()
@@ -123,9 +128,11 @@ def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshot
         arrayed = arrayed.join(valid.select("row_id"), "row_id", "left_semi")
     arrayed = arrayed.persist()
     lines = rq.unpivot_prices(arrayed)
-    if as_of is None:
-        as_of = default_as_of(snapshots)
-    medians = history.median_high(snapshots, as_of)
+    medians = None
+    if snapshots is not None:
+        if as_of is None:
+            as_of = default_as_of(snapshots)
+        medians = history.median_high(snapshots, as_of)
     findings = line_findings(spark, clean, targets, arrayed, lines, rules, medians, raw,
                              partner_names, optional_checks)
     summary = review.summarize_findings(findings, catalog)
