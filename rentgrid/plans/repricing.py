@@ -24,6 +24,7 @@ from rentgrid.config import (
 from rentgrid.operators import checks, history, review
 from rentgrid.operators import requests as rq
 from rentgrid.operators.batches import assign_batches, schedule_batches, sequence_numbers
+from rentgrid.session import cut_lineage
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
 
@@ -126,7 +127,7 @@ def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshot
     if partners:
         valid = targets.where(F.trim("partner_name").isin(*partner_names))
         arrayed = arrayed.join(valid.select("row_id"), "row_id", "left_semi")
-    arrayed = arrayed.persist()
+    arrayed = cut_lineage(arrayed)
     lines = rq.unpivot_prices(arrayed)
     medians = None
     if snapshots is not None:
@@ -292,8 +293,15 @@ def run_discount_classification(spark, data_dir):
 
 
 def all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finding of store and partner requests: the union of all checks."""
-    t, clean, targets, arrayed, lines = _all_lines(spark, data_dir)
+    """Every finding of store and partner requests: the union of all checks.
+
+    The request-store rows with their plan rules feed a dozen checks; they are
+    written once to the checkpoint folder so each check reads them instead of
+    re-deriving them from the sheet.
+    """
+    t, clean, targets, arrayed, _ = _all_lines(spark, data_dir)
+    arrayed = cut_lineage(arrayed)
+    lines = rq.unpivot_prices(arrayed)
     snaps = t.price_snapshots
     as_of = default_as_of(snaps)
     parts = [
