@@ -13,17 +13,11 @@ from pyspark.sql import functions as F
 from rentgrid.operators import market as mk
 from rentgrid.operators import market_history as mh
 from rentgrid.operators.outliers import flag_price_outliers, inliers
-from rentgrid.session import checkpoint_dir
+from rentgrid.session import output_root
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
 
 
-def output_root(spark: SparkSession) -> str:
-    """Where jobs publish: ``spark.rentgrid.output.dir`` if set, else under the checkpoint folder."""
-    configured = spark.conf.get("spark.rentgrid.output.dir", None)
-    return configured or f"{checkpoint_dir(spark).rstrip('/')}/rentgrid-output"
-
-
 def _offers(spark, data_dir) -> DataFrame:
     return mk.flatten_offers(Tables(spark, data_dir).offer_pages)
 
@@ -141,7 +135,7 @@ def market_consensus(spark: SparkSession, data_dir: str, as_of=None, out_path: s
 
 
 def run_market_consensus(spark, data_dir):
-    return market_consensus(spark, data_dir)
+    return market_consensus(spark, data_dir, out_path=f"{output_root(spark)}/market_consensus")
 
 
 def run_latest_crawl(spark, data_dir):

@@ -24,7 +24,7 @@ from rentgrid.config import (
 from rentgrid.operators import checks, history, review
 from rentgrid.operators import requests as rq
 from rentgrid.operators.batches import assign_batches, schedule_batches, sequence_numbers
-from rentgrid.session import cut_lineage
+from rentgrid.session import cut_lineage, output_root
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
 
@@ -349,20 +349,47 @@ def _reprice_tables(spark, data_dir, partners: bool, start=None) -> RepriceResul
                    partners=partners, start=start)
 
 
+def reprice_and_publish(spark: SparkSession, data_dir: str, partners: bool, out_dir: str | None = None,
+                        run_id: str = "run", user: str = "pricing", logged_at=None, start=None,
+                        acknowledge_warnings: bool = False) -> tuple[RepriceResult, bool]:
+    """Reprice the stored request sheet, store the run's findings table and try to publish.
+
+    The findings are always written (partitioned by run id, replaced on a
+    rerun). Publishing writes batch files and audit rows only when no error
+    exists and warnings are acknowledged; the flag says whether it did.
+    """
+    out_dir = out_dir or f"{output_root(spark)}/{'partner' if partners else 'store'}_prices"
+    result = _reprice_tables(spark, data_dir, partners=partners, start=start)
+    sinks.write_report(result.findings.withColumn("run_id", F.lit(run_id)), f"{out_dir}/findings", by=["run_id"])
+    try:
+        publish(result, out_dir, run_id, user, logged_at, label=f"{run_id}-{user}",
+                acknowledge_warnings=acknowledge_warnings)
+        return result, True
+    except PublishRefused:
+        return result, False
+
+
 def run_reprice_store_prices(spark, data_dir):
-    return _reprice_tables(spark, data_dir, partners=False).upload.select(*STORE_UPLOAD_COLUMNS)
+    result, _ = reprice_and_publish(spark, data_dir, partners=False)
+    return result.upload.select(*STORE_UPLOAD_COLUMNS)
 
 
 def run_reprice_partner_prices(spark, data_dir):
-    return _reprice_tables(spark, data_dir, partners=True).upload.select(*PARTNER_UPLOAD_COLUMNS)
+    result, _ = reprice_and_publish(spark, data_dir, partners=True)
+    return result.upload.select(*PARTNER_UPLOAD_COLUMNS)
 
 
-def price_change_log(spark, data_dir, run_id: str = "run", user: str = "pricing", logged_at=None, start=None) -> DataFrame:
-    """Audit rows of both repricing jobs' upload rows for one run."""
+def price_change_log(spark, data_dir, run_id: str = "run", user: str = "pricing", logged_at=None, start=None,
+                     out_path: str | None = None) -> DataFrame:
+    """Audit rows of both repricing jobs' upload rows for one run, appended to the
+    audit table (partitioned by run id, so a rerun of the run id replaces them)."""
     store = _reprice_tables(spark, data_dir, partners=False, start=start).upload
     partner = _reprice_tables(spark, data_dir, partners=True, start=start).upload
     rows = sinks.price_change_rows(store.withColumn("partner_name", F.lit(None).cast("string")), run_id, user, logged_at)
-    return rows.unionByName(sinks.price_change_rows(partner, run_id, user, logged_at))
+    rows = rows.unionByName(sinks.price_change_rows(partner, run_id, user, logged_at))
+    path = out_path or f"{output_root(spark)}/audit/price_changes"
+    sinks.append_audit(rows, path)
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*rows.columns)
 
 
 def run_price_change_log(spark, data_dir):

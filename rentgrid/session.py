@@ -60,3 +60,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs publish when no path is given: ``spark.rentgrid.output.dir`` if set,
+    else a folder under the checkpoint folder."""
+    configured = spark.conf.get("spark.rentgrid.output.dir", None)
+    return configured or f"{checkpoint_dir(spark).rstrip('/')}/rentgrid-output"
