@@ -205,10 +205,14 @@ def weighted_quartiles(offers: DataFrame) -> DataFrame:
 
 
 def tightest_range(quartiles: DataFrame) -> DataFrame:
-    """The narrowest of the four quartile ranges, the lower one on ties."""
+    """The narrowest of the four quartile ranges, the lower one on ties.
+
+    Widths are compared at 1e-6, so two ranges that are equal up to
+    floating-point noise of the interpolation count as a tie.
+    """
     bounds = ["q0", "q25", "q50", "q75", "q100"]
     ranges = F.array(*[
-        F.struct((F.col(hi) - F.col(lo)).alias("width"), F.lit(i).alias("i"),
+        F.struct(F.round(F.col(hi) - F.col(lo), 6).alias("width"), F.lit(i).alias("i"),
                  F.col(lo).alias("lo"), F.col(hi).alias("hi"))
         for i, (lo, hi) in enumerate(zip(bounds, bounds[1:]))
     ])
@@ -331,7 +335,7 @@ def market_estimates(inliers: DataFrame, in_stock_offers: DataFrame) -> DataFram
     bounds = ["q0", "q25", "q50", "q75", "q100"]
     with_q = per_product.withColumns({n: F.col("_q")[i] for i, n in enumerate(bounds)})
     best = F.array_min(F.array(*[
-        F.struct((F.col(hi) - F.col(lo)).alias("width"), F.lit(i).alias("i"),
+        F.struct(F.round(F.col(hi) - F.col(lo), 6).alias("width"), F.lit(i).alias("i"),
                  F.col(lo).alias("lo"), F.col(hi).alias("hi"))
         for i, (lo, hi) in enumerate(zip(bounds, bounds[1:]))
     ]))

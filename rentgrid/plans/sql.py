@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from rentgrid.plans import kpi_report_sql as k
+from rentgrid.plans import market_prices_sql as m
 from rentgrid.plans import repricing_sql as r
 
 
@@ -46,4 +47,19 @@ def reference_sql() -> dict[str, str]:
         "time_weighted_price": k.TIME_WEIGHTED_PRICE_SQL,
         "dataset_profile": k.DATASET_PROFILE_SQL,
         "kpi_period_deltas": k.KPI_PERIOD_DELTAS_SQL,
+        "read_offer_pages": m.READ_OFFER_PAGES_SQL,
+        "flatten_offers": m.FLATTEN_OFFERS_SQL,
+        "trusted_offers": m.TRUSTED_OFFERS_SQL,
+        "offer_stats": m.OFFER_STATS_SQL,
+        "trust_weighted_price": m.TRUST_WEIGHTED_PRICE_SQL,
+        "geometric_price": m.GEOMETRIC_PRICE_SQL,
+        "reliability_score": m.RELIABILITY_SCORE_SQL,
+        "weighted_quartiles": m.WEIGHTED_QUARTILES_SQL,
+        "ideal_price": m.IDEAL_PRICE_SQL,
+        "named_site_prices": m.NAMED_SITE_PRICES_SQL,
+        "site_frequency": m.SITE_FREQUENCY_SQL,
+        "top_site_prices": m.TOP_SITE_PRICES_SQL,
+        "market_consensus": m.MARKET_CONSENSUS_SQL,
+        "latest_crawl": m.LATEST_CRAWL_SQL,
+        "duplicate_history_rows": m.DUPLICATE_HISTORY_ROWS_SQL,
     }
