@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from rentgrid.plans import kpi_report_sql as k
+from rentgrid.plans import ladders_sql as lq
+from rentgrid.plans import stock_review_sql as sq
 from rentgrid.plans import market_prices_sql as m
 from rentgrid.plans import repricing_sql as r
 
@@ -62,4 +64,10 @@ def reference_sql() -> dict[str, str]:
         "market_consensus": m.MARKET_CONSENSUS_SQL,
         "latest_crawl": m.LATEST_CRAWL_SQL,
         "duplicate_history_rows": m.DUPLICATE_HISTORY_ROWS_SQL,
+        "months_of_stock": sq.MONTHS_OF_STOCK_SQL,
+        "standardize_features": sq.STANDARDIZE_FEATURES_SQL,
+        "low_stock_split": sq.LOW_STOCK_SPLIT_SQL,
+        "ladder_scenario_costs": lq.LADDER_SCENARIO_COSTS_SQL,
+        "ladder_price_bounds": lq.LADDER_PRICE_BOUNDS_SQL,
+        "loss_fallback_ladders": lq.LOSS_FALLBACK_LADDERS_SQL,
     }
