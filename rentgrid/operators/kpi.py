@@ -315,22 +315,37 @@ def dataset_profile(tagged: DataFrame) -> DataFrame:
 
 def sku_kpi_table(tagged: DataFrame) -> DataFrame:
     """The report's product table: per period, store and product the session KPIs of every plan,
-    the order and discount KPIs and the dominant plan."""
-    sessions = price_sessions(tagged)
+    the order and discount KPIs and the dominant plan.
+
+    Two aggregations build it, each one shuffle of partial aggregates: the
+    price sessions grouped by product with one conditional aggregate per plan,
+    and the daily rows grouped by product for attributes, orders, discount
+    KPIs and the dominant plan (taken from the per-plan order sums, longest
+    plan on ties), then one join on the product key.
+    """
     keys = ["period", "store_parent", "product_sku"]
-    coeff = price_variation(sessions)
-    twp = time_weighted_price(sessions)
-    plan_kpis = coeff.join(twp, [*keys, "plan"], "full").groupBy(*keys).pivot("plan", list(PLANS)).agg(
-        F.first("coeff").alias("coeff"), F.first("avg_price_over_days").alias("avg_price_over_days")
-    )
+    sessions = price_sessions(tagged)
+    active, days, plan = F.col("active").cast("double"), F.col("days"), F.col("plan")
+    session_aggs = []
     for p in PLANS:
-        plan_kpis = plan_kpis.withColumnRenamed(f"{p}_coeff", f"m{p}_coeff").withColumnRenamed(
-            f"{p}_avg_price_over_days", f"m{p}_avg_price_over_days")
-    attrs = tagged.groupBy(*keys).agg(
-        F.first("category_name").alias("category_name"), F.first("subcategory_name").alias("subcategory_name")
-    )
-    orders = sku_discount_kpis(tagged)
-    dom = dominant_plan(tagged).where(F.col("level") == "sku").select(
-        "period", "store_parent", F.col("group").alias("product_sku"), F.col("dominant").alias("mode_rental_plan")
+        on = plan == p
+        session_aggs += [
+            F.stddev_pop(F.when(on, active)).alias(f"_sd{p}"), F.avg(F.when(on, active)).alias(f"_mean{p}"),
+            F.sum(F.when(on, active * days)).alias(f"_num{p}"), F.sum(F.when(on, days)).alias(f"_den{p}"),
+        ]
+    plan_kpis = sessions.groupBy(*keys).agg(*session_aggs).select(*keys, *[
+        x for p in PLANS for x in (
+            F.when(F.col(f"_mean{p}") != 0, F.col(f"_sd{p}") / F.col(f"_mean{p}")).alias(f"m{p}_coeff"),
+            F.when(F.col(f"_den{p}") != 0, F.col(f"_num{p}") / F.col(f"_den{p}")).alias(f"m{p}_avg_price_over_days"),
+        )
+    ])
+    daily = _m12_measures(tagged).groupBy(*keys).agg(
+        F.first("category_name").alias("category_name"), F.first("subcategory_name").alias("subcategory_name"),
+        *_discount_aggs(),
     )
-    return attrs.join(plan_kpis, keys, "full").join(orders, keys, "full").join(dom, keys, "left")
+    best = F.array_max(F.array(*[F.struct(F.col(f"m{p}_orders").alias("n"), F.lit(p).alias("plan")) for p in PLANS]))
+    dominant = F.when(best["n"] == 0, F.lit("no_orders")).otherwise(best["plan"].cast("string"))
+    orders = _avg_discount(daily).withColumn("mode_rental_plan", dominant)
+    return orders.select(
+        *keys, "category_name", "subcategory_name", *SKU_KPI_COLUMNS, "mode_rental_plan"
+    ).join(plan_kpis, keys, "full")

@@ -98,7 +98,7 @@ def kpi_report(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
     period of each order and discount KPI."""
     tagged = tagged_input(spark, data_dir, end).persist()
     table = kpi.sku_kpi_table(tagged)
-    deltas = kpi.compare_periods(kpi.sku_discount_kpis(tagged))
+    deltas = kpi.compare_periods(table)
     current = F.when(F.col("window") == "7", "cur7").otherwise("cur28")
     deltas = deltas.withColumn("period", current).drop("window")
     return table.join(deltas, ["period", "store_parent", "product_sku"], "left")
