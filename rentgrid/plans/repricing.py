@@ -24,6 +24,7 @@ from rentgrid.config import (
 from rentgrid.operators import checks, history, review
 from rentgrid.operators import requests as rq
 from rentgrid.operators.batches import assign_batches, schedule_batches, sequence_numbers
+from rentgrid.operators.exclusions import campaign_conflicts, exclude_ab_targets
 from rentgrid.session import cut_lineage, output_root
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
@@ -112,12 +113,23 @@ def upload_rows(arrayed: DataFrame, partners: bool, start=None) -> DataFrame:
 
 def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshots: DataFrame | None,
             catalog: DataFrame, partners: bool = False, as_of=None, start=None,
-            partner_names: tuple[str, ...] = PARTNERS, optional_checks: bool = False) -> RepriceResult:
+            partner_names: tuple[str, ...] = PARTNERS, optional_checks: bool = False,
+            ab_groups: DataFrame | None = None, campaigns: DataFrame | None = None,
+            campaign_action: str = "remove") -> RepriceResult:
     """Validate and lay out one batch of price requests for store or partner targets.
 
     Without ``snapshots`` (new products have no price history) the median
-    anchor check is left out.
+    anchor check is left out. SKUs in the target group of ``ab_groups`` are
+    held back; SKUs in live ``campaigns`` are removed, kept or cancel the
+    batch (``campaign_action``); both are reported as ``info`` findings.
     """
+    held_back = []
+    if ab_groups is not None:
+        requests, held = exclude_ab_targets(requests, ab_groups)
+        held_back.append(held.select(*checks.finding("ab_test_target", "info")))
+    if campaigns is not None:
+        requests, conflicts = campaign_conflicts(requests, campaigns, campaign_action)
+        held_back.append(conflicts.select(*checks.finding(f"campaign_{campaign_action}", "info")))
     raw = requests
     target_rows = rq.clean_requests(requests).where(
         F.col("partner_name").isNotNull() if partners else F.col("partner_name").isNull()
@@ -136,6 +148,8 @@ def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshot
         medians = history.median_high(snapshots, as_of)
     findings = line_findings(spark, clean, targets, arrayed, lines, rules, medians, raw,
                              partner_names, optional_checks)
+    if held_back:
+        findings = checks.union_findings([findings, *held_back])
     summary = review.summarize_findings(findings, catalog)
     upload = upload_rows(arrayed, partners, start)
     return RepriceResult(lines=lines, findings=findings, summary=summary, upload=upload, requests=target_rows)

@@ -163,3 +163,18 @@ def test_recommendations_resolve_rrp_and_drop_unpriced(spark, sf0001):
 def dt_dec(text: str):
     from decimal import Decimal
     return Decimal(text)
+
+
+def test_reprice_holds_back_experiment_and_campaign_skus(spark, sf0001):
+    from rentgrid.plans.repricing import reprice
+    t = Tables(spark, sf0001)
+    skus = [r.sku for r in t.price_requests.where(F.col("partner_name").isNull() & F.col("sku").isNotNull())
+            .select(F.trim("sku").alias("sku")).distinct().orderBy("sku").limit(2).collect()]
+    groups = spark.createDataFrame([(skus[0], "target")], "sku string, group string")
+    live = spark.createDataFrame([(skus[1],)], "sku string")
+    res = reprice(spark, t.price_requests, t.plan_rules, t.price_snapshots, t.product_catalog,
+                  ab_groups=groups, campaigns=live)
+    uploaded = {r.sku for r in res.upload.collect()}
+    assert not uploaded & set(skus)
+    info = {(r.sku, r.rule) for r in res.findings.where(F.col("severity") == "info").collect()}
+    assert (skus[0], "ab_test_target") in info and (skus[1], "campaign_remove") in info
