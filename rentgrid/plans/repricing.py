@@ -374,7 +374,12 @@ def reprice_and_publish(spark: SparkSession, data_dir: str, partners: bool, out_
     """
     out_dir = out_dir or f"{output_root(spark)}/{'partner' if partners else 'store'}_prices"
     result = _reprice_tables(spark, data_dir, partners=partners, start=start)
-    sinks.write_report(result.findings.withColumn("run_id", F.lit(run_id)), f"{out_dir}/findings", by=["run_id"])
+    findings_path = f"{out_dir}/findings"
+    sinks.write_report(result.findings.withColumn("run_id", F.lit(run_id)), findings_path, by=["run_id"])
+    # Later steps read the stored findings instead of running every check again.
+    stored = spark.read.parquet(findings_path).where(F.col("run_id") == run_id).select(*result.findings.columns)
+    result = RepriceResult(lines=result.lines, findings=stored, summary=review.summarize_findings(stored, _catalog(spark, data_dir)),
+                           upload=result.upload, requests=result.requests)
     try:
         publish(result, out_dir, run_id, user, logged_at, label=f"{run_id}-{user}",
                 acknowledge_warnings=acknowledge_warnings)
@@ -383,6 +388,10 @@ def reprice_and_publish(spark: SparkSession, data_dir: str, partners: bool, out_
         return result, False
 
 
+def _catalog(spark, data_dir):
+    return Tables(spark, data_dir).product_catalog
+
+
 def run_reprice_store_prices(spark, data_dir):
     result, _ = reprice_and_publish(spark, data_dir, partners=False)
     return result.upload.select(*STORE_UPLOAD_COLUMNS)

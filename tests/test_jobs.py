@@ -178,3 +178,41 @@ def test_reprice_holds_back_experiment_and_campaign_skus(spark, sf0001):
     assert not uploaded & set(skus)
     info = {(r.sku, r.rule) for r in res.findings.where(F.col("severity") == "info").collect()}
     assert (skus[0], "ab_test_target") in info and (skus[1], "campaign_remove") in info
+
+
+def _clean_requests(spark, rules_row, n):
+    cols = ["row_id", "sku", "category", "subcategory", "bulky", "store_code", "partner_name", "new", "months_old", "rrp"]
+    prices = {1: "99.9", 3: "79.9", 6: "59.9", 12: "39.9", 18: "29.9", 24: "19.9"}
+    rows = []
+    for i in range(n):
+        rows.append((i + 1, f"GRB01P{i:07d}", rules_row.category, rules_row.subcategory, str(rules_row.bulky), "de",
+                     None, None, None, "1000", *[prices[p] for p in (1, 3, 6, 12, 18, 24)], "weekly"))
+    schema = ", ".join(f"{c} {'long' if c == 'row_id' else 'string'}" for c in cols)
+    schema += ", " + ", ".join(f"plan{p} string" for p in (1, 3, 6, 12, 18, 24)) + ", price_change_tag string"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_publish_writes_batches_and_audit_once_per_run(spark, sf0001, scratch_dir):
+    import glob
+
+    from rentgrid.plans.repricing import PublishRefused, publish, reprice
+    t = Tables(spark, sf0001)
+    rule = t.plan_rules.where((F.lower(F.trim("duration_plan_leader")) == "de") & F.col("subcategory").isNotNull()
+                              & F.col("bulky").isNotNull() & F.col("duration_plan").isNotNull()).orderBy(
+        "category", "subcategory", "bulky").first()
+    requests = _clean_requests(spark, rule, 150)
+    res = reprice(spark, requests, t.plan_rules, None, t.product_catalog, start=dt.datetime(2026, 12, 1, 8, 0))
+    assert res.findings.where(F.col("severity") == "error").count() == 0
+    if res.findings.where(F.col("severity") == "warning").count():
+        try:
+            publish(res, scratch_dir, "r1", "tester", "2026-12-01 07:00:00", "label")
+            raise AssertionError("publishing must wait for warnings to be acknowledged")
+        except PublishRefused:
+            assert not os.path.exists(os.path.join(scratch_dir, "uploads"))
+    for _ in range(2):
+        publish(res, scratch_dir, "r1", "tester", "2026-12-01 07:00:00", "label", acknowledge_warnings=True)
+    batch_dirs = glob.glob(os.path.join(scratch_dir, "uploads", "run_id=r1", "upload_label=label", "batch=*"))
+    assert sorted(os.path.basename(d) for d in batch_dirs) == ["batch=0", "batch=1"]
+    audit = spark.read.parquet(os.path.join(scratch_dir, "audit", "price_changes"))
+    assert audit.count() == 150
+    assert {r.scheduled_for for r in audit.collect()} == {dt.datetime(2026, 12, 1, 8, 0), dt.datetime(2026, 12, 1, 8, 0, 10)}
