@@ -336,3 +336,4 @@ SELECT row_id, sku,
   (CASE WHEN raw_bulky IS NULL THEN CASE WHEN size = 'bulky' THEN 1 ELSE 0 END ELSE raw_bulky END) IN (0, 1) AS bulky_valid
 FROM j
 """
+

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rentgrid.plans import history_checks_sql as h
 from rentgrid.plans import kpi_report_sql as k
 from rentgrid.plans import ladders_sql as lq
 from rentgrid.plans import stock_review_sql as sq
@@ -35,6 +36,13 @@ def reference_sql() -> dict[str, str]:
         "upload_summary": r.UPLOAD_SUMMARY_SQL,
         "price_stats": r.PRICE_STATS_SQL,
         "impute_bulky_flags": r.IMPUTE_BULKY_FLAGS_SQL,
+        "margin_column_findings": h.MARGIN_COLUMN_FINDINGS_SQL,
+        "median_anchor_findings": h.MEDIAN_ANCHOR_FINDINGS_SQL,
+        "lowest_anchor_findings": h.LOWEST_ANCHOR_FINDINGS_SQL,
+        "discount_classification": h.DISCOUNT_CLASSIFICATION_SQL,
+        "findings_summary": h.FINDINGS_SUMMARY_SQL,
+        "streaming_daily_orders": k.DAILY_ORDERS_SQL,
+        "streaming_offer_flatten": m.FLATTEN_OFFERS_SQL,
         "snapshot_price_lines": k.SNAPSHOT_PRICE_LINES_SQL,
         "lowest_prices": k.LOWEST_PRICES_SQL,
         "price_history_extremes": k.PRICE_HISTORY_EXTREMES_SQL,
