@@ -6,6 +6,7 @@ from rentgrid.plans import history_checks_sql as h
 from rentgrid.plans import kpi_report_sql as k
 from rentgrid.plans import ladders_sql as lq
 from rentgrid.plans import stock_review_sql as sq
+from rentgrid.plans import upload_sql as u
 from rentgrid.plans import market_prices_sql as m
 from rentgrid.plans import repricing_sql as r
 
@@ -42,6 +43,9 @@ def reference_sql() -> dict[str, str]:
         "discount_classification": h.DISCOUNT_CLASSIFICATION_SQL,
         "findings_summary": h.FINDINGS_SUMMARY_SQL,
         "streaming_daily_orders": k.DAILY_ORDERS_SQL,
+        "reprice_store_prices": u.REPRICE_STORE_PRICES_SQL,
+        "reprice_partner_prices": u.REPRICE_PARTNER_PRICES_SQL,
+        "price_change_log": u.PRICE_CHANGE_LOG_SQL,
         "streaming_offer_flatten": m.FLATTEN_OFFERS_SQL,
         "snapshot_price_lines": k.SNAPSHOT_PRICE_LINES_SQL,
         "lowest_prices": k.LOWEST_PRICES_SQL,
