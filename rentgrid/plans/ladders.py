@@ -46,7 +46,7 @@ def fit_price_ladders(spark: SparkSession, data_dir: str, out_path: str | None =
     bounds, points = _bounds(spark, data_dir)
     result = ld.fit_price_ladders(bounds.persist(), points)
     if out_path is not None:
-        sinks.write_report(result, out_path, fmt="csv")
+        sinks.write_report(result, out_path, fmt="csv", order=["cat_brand", "sub_category", "mkt_price"])
     return result
 
 

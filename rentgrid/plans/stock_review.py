@@ -29,7 +29,8 @@ def stock_review(spark: SparkSession, data_dir: str, out_path: str | None = None
     z = stock.standardize_features(stock.months_of_stock(Tables(spark, data_dir).inventory))
     clustered = stock.cluster_stock(z)
     if out_path is not None:
-        sinks.write_report(clustered, out_path, by=["market", "category_name"], fmt="csv")
+        sinks.write_report(clustered, out_path, by=["market", "category_name"], fmt="csv",
+                           order=["cluster_label", "variant_sku"])
     return clustered
 
 
