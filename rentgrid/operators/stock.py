@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.config import BIRCH_THRESHOLD, NO_DEMAND_MONTHS, STOCK_FEATURES
-from rentgrid.session import bounded_broadcast
+from rentgrid.session import bounded_broadcast, cut_lineage
 
 SEGMENT = ("market", "category_name", "subcategory_name")
 SEGMENT_TABLE_MAX_ROWS = 1_000_000
@@ -203,8 +203,13 @@ def label_nearest(z: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def cluster_stock(z: DataFrame, threshold: float = BIRCH_THRESHOLD, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Standardised variants with their BIRCH cluster label within the segment."""
-    return label_nearest(z, cluster_centres(z, threshold, rows_per_bucket))
+    """Standardised variants with their BIRCH cluster label within the segment.
+
+    The centres (a few rows per segment) are written once to the checkpoint
+    folder, so the two grouped Python passes run once, and the size check of
+    the broadcast and the labelling read the stored centres.
+    """
+    return label_nearest(z, cut_lineage(cluster_centres(z, threshold, rows_per_bucket)))
 
 
 def cluster_profile(clustered: DataFrame) -> DataFrame:

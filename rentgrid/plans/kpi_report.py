@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.operators import history, kpi
+from rentgrid.session import cut_lineage
 from rentgrid.sources.tables import Tables
 
 
@@ -96,7 +97,9 @@ def kpi_report(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
     """The whole report: per period, store and product the price, discount and order KPIs of
     every plan with the dominant plan, and for the current periods the change against the prior
     period of each order and discount KPI."""
-    tagged = tagged_input(spark, data_dir, end).persist()
+    # Eight aggregations read the tagged daily rows; they are written once to the
+    # checkpoint folder instead of being recomputed or pinned in executor memory.
+    tagged = cut_lineage(tagged_input(spark, data_dir, end))
     table = kpi.sku_kpi_table(tagged)
     deltas = kpi.compare_periods(table)
     current = F.when(F.col("window") == "7", "cur7").otherwise("cur28")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import ladder as ld
+from rentgrid.session import cut_lineage
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
 
@@ -44,7 +45,7 @@ def run_best_ladder(spark, data_dir):
 def fit_price_ladders(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """One ladder per segment and market price; published to ``out_path`` when given."""
     bounds, points = _bounds(spark, data_dir)
-    result = ld.fit_price_ladders(bounds.persist(), points)
+    result = ld.fit_price_ladders(cut_lineage(bounds), points)
     if out_path is not None:
         sinks.write_report(result, out_path, fmt="csv", order=["cat_brand", "sub_category", "mkt_price"])
     return result

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentgrid.operators import market as mk
 from rentgrid.operators import market_history as mh
 from rentgrid.operators.outliers import flag_price_outliers, inliers
-from rentgrid.session import output_root
+from rentgrid.session import cut_lineage, output_root
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
 
@@ -93,9 +93,12 @@ def run_flag_price_outliers(spark, data_dir):
 def daily_market_prices(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """The stored market rows of every landed crawl day; written to ``history_path`` when given."""
     t = Tables(spark, data_dir)
-    offers = mk.flatten_offers(t.offer_pages).persist()
+    # Parsed once: the offers feed both the trusted estimates and the named-site prices.
+    offers = cut_lineage(mk.flatten_offers(t.offer_pages))
     trusted = mk.trusted_offers(offers, t.site_trust, t.product_catalog)
-    kept = inliers(flag_price_outliers(trusted))
+    # The outlier model is the costly step: its inliers are written once to the
+    # checkpoint folder and every estimate reads them from there.
+    kept = cut_lineage(inliers(flag_price_outliers(trusted)))
     rows = mk.market_estimates(kept, mk.in_stock(offers))
     if history_path is not None:
         sinks.write_market_history(rows, history_path)
@@ -116,7 +119,7 @@ def market_prices_top_sites(spark: SparkSession, data_dir: str, day=None) -> Dat
     pages = t.offer_pages.where(F.col("crawl_date") == F.lit(day))
     offers = mk.flatten_offers(pages)
     trusted = mk.trusted_offers(offers, t.site_trust, t.product_catalog)
-    kept = inliers(flag_price_outliers(trusted))
+    kept = cut_lineage(inliers(flag_price_outliers(trusted)))
     prices = mk.top_site_prices(kept)
     named = mk.named_site_prices(offers).drop("crawl_date")
     return prices.join(named, "product_code", "left").withColumn("crawl_date", F.lit(day))
