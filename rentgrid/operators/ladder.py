@@ -36,6 +36,8 @@ from rentgrid.session import bounded_broadcast
 
 INSURANCE_MAX_ROWS = 100_000
 LADDER_MAX_POINTS = 100_000
+# (market price, plan) pairs of the scenario grid.
+GRID_MAX_ROWS = 100_000
 SEGMENT_KEYS = ("cat_brand", "category", "sub_category", "brand")
 SCENARIO = (*SEGMENT_KEYS, "mkt_price")
 MONEY = "decimal(12,2)"
@@ -119,7 +121,9 @@ def snap_bounds(costs: DataFrame, ladder: Column) -> DataFrame:
 
     The maximum snaps down (never below the floor price); lower and ideal snap
     up, capped at the maximum; upper snaps down and is clamped between lower
-    and maximum.
+    and maximum. The bounds depend only on the market price and the plan, so
+    they are snapped once per (market price, plan) pair of the grid and joined
+    back to every segment from a small broadcast table.
     """
     m = F.col("mkt_price").cast("decimal(12,2)")
     value = {k: (m * _per_plan(v)) for k, v in LADDER_SHARES.items()}
@@ -131,16 +135,17 @@ def snap_bounds(costs: DataFrame, ladder: Column) -> DataFrame:
         return F.array_min(F.filter(ladder, lambda p: p >= v))
 
     floor = F.lit(LADDER_FLOOR_PRICE).cast(MONEY)
+    grid = costs.select("mkt_price", "plan").distinct()
     p_max = F.greatest(F.coalesce(down(value["maximum"]), floor), floor)
-    out = costs.withColumn("p_max", p_max)
-    out = out.withColumn("p_lower", F.least(F.coalesce(up(value["lower"]), F.col("p_max")), F.col("p_max")))
-    out = out.withColumn("p_ideal", F.least(F.coalesce(up(value["ideal"]), F.col("p_max")), F.col("p_max")))
+    snapped = grid.withColumn("p_max", p_max)
+    snapped = snapped.withColumn("p_lower", F.least(F.coalesce(up(value["lower"]), F.col("p_max")), F.col("p_max")))
+    snapped = snapped.withColumn("p_ideal", F.least(F.coalesce(up(value["ideal"]), F.col("p_max")), F.col("p_max")))
     upper = F.greatest(F.coalesce(down(value["upper"]), floor), F.col("p_lower"))
-    out = out.withColumn("p_upper", F.least(upper, F.col("p_max")))
-    return out.select(
-        *costs.columns,
-        *[F.col(c).cast(MONEY).alias(c) for c in ("p_lower", "p_ideal", "p_upper", "p_max")],
-    )
+    snapped = snapped.withColumn("p_upper", F.least(upper, F.col("p_max"))).select(
+        "mkt_price", "plan", *[F.col(c).cast(MONEY).alias(c) for c in ("p_lower", "p_ideal", "p_upper", "p_max")])
+    snapped = bounded_broadcast(snapped, GRID_MAX_ROWS)
+    return costs.join(snapped, ["mkt_price", "plan"], "inner").select(
+        *costs.columns, "p_lower", "p_ideal", "p_upper", "p_max")
 
 
 def net_margin(cost: Column, price: Column, plan: Column) -> Column:
