@@ -106,3 +106,20 @@ def median_high(snapshots: DataFrame, as_of, days: int = LOWEST_PRICE_DAYS) -> D
     return lines.groupBy("store_parent", "product_sku", "plan").agg(
         F.median(F.col("high").cast("double")).alias("median_high")
     )
+
+
+def trailing_anchors(snapshots: DataFrame, as_of, days: int = LOWEST_PRICE_DAYS) -> DataFrame:
+    """Lowest active, lowest high and median high price per store, product and plan over the
+    trailing window, from one scan and one aggregation.
+
+    Equal to :func:`lowest_prices` and :func:`median_high` side by side: a cell
+    parses to both prices or to neither, so both exist for the same keys, and
+    copies (removed first) change neither minimum.
+    """
+    recent = distinct_snapshots(_window(snapshots, as_of, days))
+    lines = unpivot_snapshot_cells(recent).where(F.col("active").isNotNull())
+    return lines.groupBy("store_parent", "product_sku", "plan").agg(
+        F.min("active").alias("min_active"),
+        F.min("high").alias("min_high"),
+        F.median(F.col("high").cast("double")).alias("median_high"),
+    )

@@ -318,6 +318,9 @@ def all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = rq.unpivot_prices(arrayed)
     snaps = t.price_snapshots
     as_of = default_as_of(snaps)
+    # Both history checks read one small table of trailing anchors per store, product and plan.
+    anchors = cut_lineage(history.trailing_anchors(snaps, as_of))
+    keys = ["store_parent", "product_sku", "plan"]
     parts = [
         checks.required_fields(clean),
         checks.taxonomy(spark, clean, t.plan_rules),
@@ -334,8 +337,8 @@ def all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         checks.bulky_premium(arrayed),
         checks.margin_columns(spark, t.price_requests),
         checks.discount_coverage(arrayed),
-        checks.median_anchor(lines, history.median_high(snaps, as_of)),
-        checks.lowest_anchor(lines, history.lowest_prices(snaps, as_of)),
+        checks.median_anchor(lines, anchors.select(*keys, "median_high")),
+        checks.lowest_anchor(lines, anchors.select(*keys, "min_active", "min_high")),
     ]
     return checks.union_findings(parts)
 

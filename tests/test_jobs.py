@@ -216,3 +216,14 @@ def test_publish_writes_batches_and_audit_once_per_run(spark, sf0001, scratch_di
     audit = spark.read.parquet(os.path.join(scratch_dir, "audit", "price_changes"))
     assert audit.count() == 150
     assert {r.scheduled_for for r in audit.collect()} == {dt.datetime(2026, 12, 1, 8, 0), dt.datetime(2026, 12, 1, 8, 0, 10)}
+
+
+def test_trailing_anchors_equal_lowest_prices_and_median_high(spark, odd_dir):
+    from rentgrid.operators import history
+    snaps = Tables(spark, odd_dir).price_snapshots
+    as_of = snaps.agg(F.max("snapshot_date")).first()[0]
+    keys = ["store_parent", "product_sku", "plan"]
+    both = history.lowest_prices(snaps, as_of).join(history.median_high(snaps, as_of), keys, "full")
+    one = history.trailing_anchors(snaps, as_of)
+    cols = [*keys, "min_active", "min_high", "median_high"]
+    assert sorted(tuple(r) for r in both.select(*cols).collect()) == sorted(tuple(r) for r in one.select(*cols).collect())
