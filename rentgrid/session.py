@@ -29,22 +29,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names, or a fresh local one.
+    """The shared checkpoint folder that the cluster names in ``spark.checkpoint.dir``.
 
-    A cluster sets ``spark.checkpoint.dir`` to shared storage; only a session
-    without it (a test or a laptop) gets a new temporary folder.
+    Only a session on a local master may leave it unset and then gets a new temporary folder; on a
+    cluster, executors could not see each other's local files, so the job stops instead.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    local = tempfile.mkdtemp(prefix="rentgrid-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    current = context.getCheckpointDir()
+    if not current:
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = configured or tempfile.mkdtemp(prefix="rentgrid-ckpt-")
+        context.setCheckpointDir(configured)
+    return configured or context.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

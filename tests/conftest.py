@@ -29,9 +29,6 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="rentgrid-tests")
     session.sparkContext.setLogLevel("ERROR")
-    scratch = tempfile.mkdtemp(prefix="rentgrid-test-ckpt-")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     session.conf.set("spark.rentgrid.output.dir", tempfile.mkdtemp(prefix="rentgrid-test-out-"))
     yield session
     session.stop()
