@@ -16,6 +16,8 @@ MOST_COPIES = 2
 #: Bits of the document hash settled by each histogram. Four of them tell all but equal rows apart.
 BITS = 12
 LEVELS = 4
+#: Most sources whose plan (some 60 bytes each) is sent to every executor instead of shuffling texts.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -47,24 +49,30 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return rows.select("source", "source_size", F.least("limit", level * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """Words that the mix takes from every row.
-
-    Returns ``id_col``, ``mark`` (a hash of the text), ``size``, ``source_size``, ``target`` and
-    ``taken``. A source whose target is above its size gives all its rows once and repeats some. Which
-    rows are taken (again) depends only on a hash of id and text: those below the source's threshold.
-    Histograms of words by hash bucket find the threshold; each next one looks only at the bucket in
-    which the budget ends. The last bucket is taken if that comes nearer to the target. Null texts
-    have no words, rows without a source are a source of their own, and repeated rows go together.
-    """
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("mark"),
+def _described(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> list[Column]:
+    return [
         F.col(source_col).cast("string").alias("source"),
         F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - BITS * LEVELS).alias("hash"),
         word_count(F.col(text_col).cast("string")).alias("size"),
-    )
-    rows = cut_lineage(rows)
+    ]
+
+
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` with the plan of their source and ``copies``, the times the mix takes each row."""
+    small = plan.count() <= BROADCAST_SOURCES
+    plan = plan.withColumnRenamed("source", "name")
+    joined = rows.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("name")))
+    return joined.withColumn("copies", (F.col("rounds") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)).cast("int"))
+
+
+def mixing_plan(rows: DataFrame, **options) -> DataFrame:
+    """How to reach each source's target from its rows' ``size`` and ``hash``.
+
+    Returns ``source``, ``source_size``, ``target``, ``rounds`` (times that all rows are taken) and
+    ``threshold`` (rows with a smaller hash are taken once more). Histograms of words by hash bucket
+    find the threshold; each next one looks only at the bucket in which the budget ends. The last
+    bucket is taken if that comes nearer to the target.
+    """
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), **options)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = cut_lineage(
@@ -93,13 +101,30 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             start = start + F.when(F.col("edge.words") < 2 * rest, width).otherwise(0)
         kept = [c for c in plan.columns if c not in ("budget", "threshold")]
         plan = cut_lineage(found.select(*kept, rest.alias("budget"), start.cast("long").alias("threshold")))
-    plan = plan.withColumnRenamed("source", "name")
-    taken = F.col("size") * (F.col("rounds") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0))
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).select(
-        F.col("id").alias(id_col), "mark", "size", "source_size", "target", taken.cast("long").alias("taken")
-    )
+    return plan.drop("budget")
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """Words that the mix takes from every row.
+
+    Returns ``id_col``, ``size``, ``source_size``, ``target`` and ``taken``. A source whose target is
+    above its size gives all its rows once and repeats some. Which rows are taken (again) depends only
+    on a hash of id and text. Null texts have no words, rows without a source are a source of their
+    own, repeated rows go together, and other columns are ignored.
+    """
+    rows = cut_lineage(docs.select(F.col(id_col).alias("id"), *_described(docs, id_col, text_col, source_col)))
+    taken = (F.col("size") * F.col("copies")).cast("long")
+    return _with_plan(rows, mixing_plan(rows, **options)).select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"))
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them; rows without words are taken with the rest."""
+    described = _described(docs, id_col, text_col, source_col)
+    plan = mixing_plan(cut_lineage(docs.select(*described)), **options)
+    rows = _with_plan(docs.select(F.struct("*").alias("row"), *described), plan)
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from every document, with its source's size and target."""
-    return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("mark")
+    return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -237,6 +237,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each component, the one with the smallest id, and all rows without an id."""
+    kept = near_duplicates(docs, id_col, text_col).filter("kept").select(id_col)
+    named = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    return named.select(docs.columns).unionByName(docs.filter(F.col(id_col).isNull()))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document, and the one document of each to keep."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -32,6 +32,12 @@ def learnable(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 != 0, F.lit(False))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score ``GOOD_SCORE`` or more after learning from ``labels``."""
+    score = quality_score(F.col(text_col), fit_quality(docs, labels, id_col, text_col))
+    return docs.select(F.struct("*").alias("row"), score.alias("score")).filter(F.col("score") >= GOOD_SCORE).select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
