@@ -15,7 +15,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Learn ``label_col`` (0 or 1) from the texts of the labelled documents."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
-    return fit_classifier(rows, known, length=512, step=448, widths=(2, 4, 6), most_texts=12_000, windows_per_text=3)
+    return fit_classifier(rows, known, length=512, step=448, widths=(3, 5, 8), most_texts=12_000, windows_per_text=3)
 
 
 def quality_score(text: Column, model: TextClassifier) -> Column:
