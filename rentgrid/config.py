@@ -81,13 +81,11 @@ MARKET_LOOKBACK_DAYS = 30
 RETAILER_PATTERNS: tuple[str, str] = ("amazon", "mediamarkt")
 OUTLIER_TREES = 50
 OUTLIER_CONTAMINATION = 0.25
-OUTLIER_SAMPLE = 256
 TOP_SITES = 10
 TOP_SITE_DEVIATION = 0.10
 
 # Stock review (BIRCH).
 BIRCH_THRESHOLD = 2.0
-BIRCH_BRANCHING = 100
 STOCK_FEATURES: tuple[str, ...] = (
     "months_of_stock", "avg_days_in_stock", "incoming_qty",
     "created_subs_last_4weeks", "stock_on_hand",

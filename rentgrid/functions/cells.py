@@ -110,5 +110,5 @@ def allowed_plans(text: Column) -> Column:
 
 
 def round_half_up(x: Column, digits: int = 2) -> Column:
-    """Round a double half up through decimal, the same way on every engine."""
-    return F.round(x.cast("decimal(38,10)"), digits).cast("double")
+    """Round a double half up through decimal; a value within 1e-8 of the midpoint counts as on it."""
+    return F.round(F.round(x.cast("decimal(38,12)"), 8) + F.lit("0.00000001").cast("decimal(9,8)") * F.signum(x).cast("int"), digits).cast("double")

@@ -21,8 +21,7 @@ from rentgrid.config import (
     SKU_MARKER,
     STORES,
 )
-from rentgrid.operators.requests import RULE_TABLE_MAX_ROWS, expand_plan_rules
-from rentgrid.session import bounded_broadcast
+from rentgrid.operators.requests import expand_plan_rules
 
 FINDING_SCHEMA = "row_id bigint, sku string, store string, plan int, rule string, severity string"
 FINDING_COLUMNS = ("row_id", "sku", "store", "plan", "rule", "severity")
@@ -77,8 +76,8 @@ def taxonomy(spark: SparkSession, clean: DataFrame, rules: DataFrame) -> DataFra
     """Errors for categories and subcategories the plan rules do not know, tested separately."""
     cats = rules.select(F.lower(F.trim("category")).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     subs = rules.select(F.lower(F.trim("subcategory")).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    cats = bounded_broadcast(cats.withColumn("_cat_known", F.lit(True)), RULE_TABLE_MAX_ROWS)
-    subs = bounded_broadcast(subs.withColumn("_sub_known", F.lit(True)), RULE_TABLE_MAX_ROWS)
+    cats = cats.withColumn("_cat_known", F.lit(True))
+    subs = subs.withColumn("_sub_known", F.lit(True))
     rows = clean.where(F.col("category").isNotNull() | F.col("subcategory").isNotNull())
     rows = rows.withColumn("_c", F.lower(F.trim("category"))).withColumn("_s", F.lower(F.trim("subcategory")))
     rows = rows.join(cats, rows["_c"] == cats["_v"], "left").drop("_v")
@@ -102,9 +101,7 @@ def unknown_targets(targets: DataFrame, partners: tuple[str, ...] = PARTNERS) ->
 
 def missing_rules(spark: SparkSession, targets: DataFrame, rules: DataFrame) -> DataFrame:
     """Warnings for request-store pairs that no plan rule covers and that would drop out."""
-    expanded = bounded_broadcast(
-        expand_plan_rules(spark, rules).select("category", "subcategory", "store", "bulky"), RULE_TABLE_MAX_ROWS
-    )
+    expanded = expand_plan_rules(spark, rules).select("category", "subcategory", "store", "bulky")
     known = targets.where(
         F.col("store").isin(*STORES) & F.col("category").isNotNull() & F.col("subcategory").isNotNull()
     )

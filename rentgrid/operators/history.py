@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.config import HIGHEST_PRICE_DAYS, LOWEST_PRICE_DAYS, PLANS
@@ -123,3 +123,28 @@ def trailing_anchors(snapshots: DataFrame, as_of, days: int = LOWEST_PRICE_DAYS)
         F.min("high").alias("min_high"),
         F.median(F.col("high").cast("double")).alias("median_high"),
     )
+
+
+def discount_history_audit(snapshots: DataFrame, days: int = LOWEST_PRICE_DAYS) -> DataFrame:
+    """Verdict on every discount that went live: does it undercut recent prices?
+
+    A discount goes live when its cell differs from the store's cell before it. After a regular price
+    the struck-through price may not exceed the lowest active one of the ``days`` days before; after
+    another discount the active price has to fall. Copies of a row change nothing.
+    """
+    lines = unpivot_snapshot_cells(distinct_snapshots(snapshots)).where(F.col("active").isNotNull())
+    key = ["store_parent", "product_sku", "plan"]
+    in_order = Window.partitionBy(*key).orderBy("snapshot_date", "cell")
+    recent = Window.partitionBy(*key).orderBy(F.unix_date("snapshot_date")).rangeBetween(-days, -1)
+    discounted = F.col("high") > F.col("active")
+    judged = lines.withColumns({
+        "before": F.lag(F.struct("cell", "active", discounted.alias("discounted"))).over(in_order),
+        "min_active": F.min("active").over(recent),
+    })
+    verdict = (
+        F.when(F.col("before.discounted"), F.when(F.col("active") < F.col("before.active"), "ok").otherwise("not_below_old_low"))
+        .when(F.col("min_active").isNull(), "no_history")
+        .when(F.col("high") <= F.col("min_active"), "ok").otherwise("high_above_30d_low")
+    )
+    live = judged.where(discounted & (F.col("before").isNull() | (F.col("before.cell") != F.col("cell"))))
+    return live.select(*key, "snapshot_date", "cell", "active", "high", "min_active", verdict.alias("verdict"))

@@ -1,10 +1,8 @@
-"""Price intake: turn a new-product margin sheet or approved optimiser
-recommendations into a batch of price requests for the repricing job.
+"""Price intake: turn a new-product margin sheet or approved optimiser recommendations into a batch
+of price requests for the repricing job.
 
-Both flows end in the request layout (``row_id``, ``sku``, taxonomy, ``bulky``,
-``store_code``, ``new``, ``rrp``, six plan cells, old prices, tag) and report
-their own findings in the common findings layout. Every step is a projection
-or a join on the SKU, so the flows scale with the sheet like any other table.
+Each flow first gives requests of its own and its findings; :func:`request_layout` then adds what a
+request sheet has besides. Every step is a projection, or a join or aggregation on the SKU.
 """
 
 from __future__ import annotations
@@ -19,250 +17,140 @@ from rentgrid.config import (
     PLANS,
     PURCHASE_SHARE_FLOOR_PCT,
 )
-from rentgrid.functions.cells import blank_to_null, integer_text, price_cell
-from rentgrid.operators.checks import FINDING_SCHEMA
+from rentgrid.functions.cells import PRICE_TYPE, integer_text, plain_number, price_cell
+from rentgrid.functions.schedule import sku_tokens
+from rentgrid.operators.batches import sequence_numbers
 
 PLAN_CELLS = tuple(f"plan{p}" for p in PLANS)
-# Market list that every US row of the margin sheet targets.
-US_MARKETS = "US+B2B_US"
-RECOMMENDATION_TAG_PREFIX = "pricing engine"
+REQUEST_COLUMNS = ("sku", "category", "subcategory", "bulky", "store_code", "newness", "rrp", *PLAN_CELLS)
 
 
-def clean_number(text: Column, dtype: str = "double") -> Column:
-    """A sheet number: ``%``, ``€`` and ``$`` stripped, a decimal comma read as a point.
+def sheet_price(text: Column, dtype: str = PRICE_TYPE) -> Column:
+    """A dot-decimal amount with or without € or $. Other text, such as ``€1,299``, is null."""
+    return plain_number(F.regexp_replace(text, "[€$]", ""), dtype)
 
-    ``#N/A`` and any other text that is not a number become null.
-    """
-    t = F.regexp_replace(F.trim(text.cast("string")), r"[%€$\s]", "")
-    t = F.when(t.rlike(r"^[+-]?[0-9]+,[0-9]+$"), F.replace(t, F.lit(","), F.lit("."))).otherwise(t)
-    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast(dtype))
-
-
-def _finding(row_id: Column, sku: Column, rule: str, severity: str, plan: Column | None = None) -> list[Column]:
-    return [
-        row_id.cast("bigint").alias("row_id"), sku.cast("string").alias("sku"),
-        F.lit(None).cast("string").alias("store"),
-        (plan if plan is not None else F.lit(None)).cast("int").alias("plan"),
-        F.lit(rule).alias("rule"), F.lit(severity).alias("severity"),
-    ]
-
-
-# New-product margin sheet ---------------------------------------------------
-
-def clean_margin_sheet(sheet: DataFrame, market: str = "EU") -> DataFrame:
-    """Typed margin sheet: text trimmed, numbers cleaned, one price, purchase share and
-    gross margin per plan. US sheets carry no bulky flag and always target ``US+B2B_US``."""
-    us = market.upper() == "US"
-    cols = [
-        F.col("row_id").cast("bigint").alias("row_id"),
-        blank_to_null(F.col("sku")).alias("sku"),
-        blank_to_null(F.col("name")).alias("name"),
-        blank_to_null(F.col("category")).alias("category"),
-        blank_to_null(F.col("subcategory")).alias("subcategory"),
-        blank_to_null(F.col("brand")).alias("brand"),
-        (F.lit(None).cast("int") if us else integer_text(F.col("bulky"))).alias("bulky"),
-        (F.lit(US_MARKETS) if us else blank_to_null(F.col("markets"))).alias("markets"),
-        clean_number(F.col("avg_pp"), "decimal(12,2)").alias("purchase_price"),
-        clean_number(F.col("rrp"), "decimal(12,2)").alias("rrp"),
-    ]
-    for p in PLANS:
-        cols += [
-            clean_number(F.col(f"price_{p}"), "decimal(12,2)").alias(f"price_{p}"),
-            clean_number(F.col(f"pp_pct_{p}")).alias(f"pp_pct_{p}"),
-            clean_number(F.col(f"gm_pct_{p}")).alias(f"gm_pct_{p}"),
-        ]
-    return sheet.select(*cols)
 
+def sheet_percent(text: Column) -> Column:
+    """A dot-decimal percentage with or without a percent sign at its end, else null."""
+    return plain_number(F.regexp_replace(F.trim(text), r"\s*%$", ""), "double")
 
-def select_skus(sheet: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Sheet rows whose SKU was requested (exact match)."""
-    keys = wanted.select(F.trim("sku").alias("_wanted")).distinct()
-    return sheet.join(keys, sheet["sku"] == keys["_wanted"], "left_semi")
 
+def wanted_skus(requested: DataFrame) -> DataFrame:
+    """Each SKU of the typed request lines (``skus``) and how often it is named."""
+    return requested.select(F.explode(sku_tokens(F.col("skus"))).alias("sku")).groupBy("sku").agg(F.count("*").alias("times"))
 
-def reconcile_skus(sheet: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Findings for the SKU request list: requested but absent from the sheet is an
-    error; a SKU requested more than once is a warning."""
-    asked = wanted.select(F.trim("sku").alias("sku")).where(F.col("sku") != "")
-    counts = asked.groupBy("sku").agg(F.count(F.lit(1)).alias("_n"))
-    present = sheet.select(F.col("sku").alias("_found")).distinct()
-    missing = counts.join(present, counts["sku"] == present["_found"], "left_anti")
-    repeated = counts.where(F.col("_n") > 1)
-    return missing.select(*_finding(F.lit(None), F.col("sku"), "sku_not_in_sheet", "error")).unionByName(
-        repeated.select(*_finding(F.lit(None), F.col("sku"), "sku_requested_twice", "warning")))
+
+def requested_rows(sheet: DataFrame, requested: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The margin-sheet rows that are asked for, with ``flag``: their bulky flag, if need be from
+    the catalog's size listing, and ``imputed``."""
+    sizes = catalog.select(F.col("product_sku").alias("sku"), F.lower(F.trim("size")).alias("size"))
+    rows = sheet.join(wanted_skus(requested), "sku", "left_semi").join(sizes, "sku", "left")
+    own = integer_text(F.col("bulky"))
+    listed = F.when(F.col("size") == "bulky", 1).otherwise(0)
+    return rows.withColumns({"imputed": own.isNull(), "flag": F.coalesce(own, listed)})
 
 
 def derive_store_list(markets: Column, sku: Column) -> Column:
-    """Store list text for a market list such as ``DE+AT+B2B``.
+    """Store list for a market list such as ``DE+AT+B2B``.
 
-    A lone ``B2B`` targets ``b2b_de``; beside other markets it is skipped. A
-    business SKU also targets ``b2b_<market>`` for each market, except markets
-    that already are business tokens, which are never prefixed again.
+    A lone ``B2B`` is the German business store; beside other markets it says nothing. A business
+    SKU also goes to the business store of each market that is not one itself.
     """
-    tokens = F.filter(F.transform(F.split(markets, r"\+"), lambda t: F.trim(t)), lambda t: t != "")
-    n = F.size(tokens)
-    kept = F.filter(tokens, lambda t: ~((F.upper(t) == "B2B") & (n > 1)))
+    tokens = F.transform(F.split(markets, r"\+"), lambda t: F.trim(t))
     business = F.coalesce(sku.contains(BUSINESS_SKU_MARKER), F.lit(False))
 
-    def per_token(t: Column) -> Column:
-        is_b2b = F.upper(t).startswith("B2B")
-        alone = F.array(F.when(F.upper(t) == "B2B", F.lit("b2b_de")).otherwise(t))
-        with_business = F.array(t, F.concat(F.lit("b2b_"), t))
-        return F.when(F.upper(t) == "B2B", alone).when(business & ~is_b2b, with_business).otherwise(F.array(t))
-
-    return F.when(markets.isNotNull(), F.array_join(F.flatten(F.transform(kept, per_token)), "+"))
+    def stores(t: Column) -> Column:
+        return F.when(business & ~F.upper(t).startswith("B2B_"), F.array(t, F.concat(F.lit("b2b_"), t))).otherwise(F.array(t))
 
+    named = F.filter(tokens, lambda t: (t != "") & (F.upper(t) != "B2B"))
+    only_business = (F.size(named) == 0) & F.exists(tokens, lambda t: F.upper(t) == "B2B")
+    return F.when(only_business, "b2b_de").when(markets.isNotNull(), F.array_join(F.flatten(F.transform(named, stores)), "+"))
 
-def impute_sheet_bulky(sheet: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fill a missing bulky flag from the product's size listing: ``Bulky`` gives 1, else 0.
 
-    Returns the filled sheet and one warning per filled row.
-    """
-    sizes = catalog.select(F.col("product_sku").alias("_sku"), F.lower(F.trim("size")).alias("_size"))
-    j = sheet.join(sizes, sheet["sku"] == sizes["_sku"], "left")
-    missing = F.col("bulky").isNull()
-    filled = j.withColumns({
-        "bulky_imputed": missing,
-        "bulky": F.when(missing, F.when(F.col("_size") == "bulky", 1).otherwise(0)).otherwise(F.col("bulky")),
-    }).drop("_sku", "_size")
-    warnings = filled.where(F.col("bulky_imputed")).select(
-        *_finding(F.col("row_id"), F.col("sku"), "bulky_imputed", "warning"))
-    return filled, warnings
-
-
-def margin_sheet_findings(sheet: DataFrame) -> DataFrame:
-    """Per row and plan: gross margin under the minimum or in the low band (warnings),
-    purchase share under the plan's floor (warning); per row a bulky flag that is
-    not 0 or 1 (error)."""
-    low_pct, min_pct = GROSS_MARGIN_LOW * 100, GROSS_MARGIN_MINIMUM * 100
-    checks = []
-    for p in PLANS:
-        gm, pp = F.col(f"gm_pct_{p}"), F.col(f"pp_pct_{p}")
-        checks += [
-            F.when(gm < min_pct, F.struct(F.lit(p).alias("plan"), F.lit("gross_margin_below_minimum").alias("rule"),
-                                          F.lit("warning").alias("severity"))),
-            F.when((gm >= min_pct) & (gm < low_pct),
-                   F.struct(F.lit(p).alias("plan"), F.lit("gross_margin_low").alias("rule"),
-                            F.lit("warning").alias("severity"))),
-            F.when(pp < F.lit(PURCHASE_SHARE_FLOOR_PCT[p]),
-                   F.struct(F.lit(p).alias("plan"), F.lit("purchase_share_below_floor").alias("rule"),
-                            F.lit("warning").alias("severity"))),
-        ]
-    checks.append(F.when(~F.coalesce(F.col("bulky").isin(0, 1), F.lit(False)),
-                         F.struct(F.lit(None).cast("int").alias("plan"), F.lit("bulky_not_binary").alias("rule"),
-                                  F.lit("error").alias("severity"))))
-    hits = sheet.select("row_id", "sku", F.explode(F.array_compact(F.array(*checks))).alias("f"))
-    return hits.select(*_finding(F.col("row_id"), F.col("sku"), "", "")[:3],
-                       F.col("f.plan").cast("int").alias("plan"), F.col("f.rule"), F.col("f.severity"))
+def new_sku_requests(rows: DataFrame) -> DataFrame:
+    """Price requests for the rows of :func:`requested_rows`."""
+    none = F.lit(None).cast(PRICE_TYPE)
+    return rows.select(
+        "sku", F.col("category_level_1").alias("category"), F.col("category_level_2").alias("subcategory"), F.col("flag").alias("bulky"),
+        derive_store_list(F.col("internationals"), F.col("sku")).alias("store_code"), F.lit("NEW").alias("newness"),
+        plain_number(F.col("rrp"), "double").alias("rrp"),
+        *[price_cell(sheet_price(F.col(f"new_price_{p}")), none).alias(f"plan{p}") for p in PLANS],
+    )
 
 
 def new_sku_summary(sheet: DataFrame) -> DataFrame:
-    """Per SKU and plan: price, purchase-price share and gross margin, with the SKU's attributes."""
-    plans = F.array(*[F.struct(F.lit(p).alias("plan"), F.col(f"price_{p}").alias("price"),
-                               F.col(f"pp_pct_{p}").alias("pp_pct"), F.col(f"gm_pct_{p}").alias("gm_pct"))
-                      for p in PLANS])
-    return sheet.select("sku", "category", "subcategory", "bulky", "purchase_price", "rrp", F.inline(plans))
-
-
-def new_sku_requests(sheet: DataFrame) -> DataFrame:
-    """The request layout for new products: ``new = 'NEW'``, no old prices, no tag."""
-    none_dec = F.lit(None).cast("decimal(12,2)")
-    cells = {f"plan{p}": price_cell(F.col(f"price_{p}"), F.lit(None).cast("decimal(12,2)")) for p in PLANS}
-    return sheet.select(
-        "row_id", "sku", "category", "subcategory",
-        F.col("bulky").cast("string").alias("bulky"),
-        derive_store_list(F.col("markets"), F.col("sku")).alias("store_code"),
-        F.lit(None).cast("string").alias("partner_name"),
-        F.lit("NEW").alias("new"),
-        F.lit(None).cast("string").alias("months_old"),
-        F.col("rrp").cast("string").alias("rrp"),
-        *[v.alias(k) for k, v in cells.items()],
-        *[none_dec.alias(f"old_low_plan{p}") for p in PLANS],
-        *[none_dec.alias(f"old_high_plan{p}") for p in PLANS],
-        F.lit(None).cast("string").alias("price_change_tag"),
-    )
+    """Price, purchase-price share and gross margin of every sheet row and plan, for review."""
+    plans = F.array(*[
+        F.struct(F.lit(p).alias("plan"), sheet_price(F.col(f"new_price_{p}")).alias("price"), sheet_percent(F.col(f"pp_pct_{p}")).alias("pp_pct"),
+                 sheet_percent(F.col(f"margin_pct_{p}")).alias("margin_pct")) for p in PLANS])
+    return sheet.select("sku", "name", "category_level_1", "category_level_2", sheet_price(F.col("avg_pp")).alias("purchase_price"), F.inline(plans))
 
 
-# Optimiser recommendations --------------------------------------------------
+def _found(test: Column, rule: str, observed: Column, severity: str = "warning", plan: int | None = None) -> Column:
+    fields = F.struct(F.lit(plan).cast("int").alias("plan"), F.lit(rule).alias("rule"), F.lit(severity).alias("severity"), observed.cast("double").alias("observed"))
+    return F.when(test, fields)
 
-def approved_recommendations(recommendations: DataFrame, approvals: DataFrame) -> DataFrame:
-    """Every approval row (a right join on SKU) that says ``Yes``.
 
-    An approved SKU without a recommendation keeps null prices; the unpriced
-    filter drops and counts it later.
-    """
-    appr = approvals.select(F.col("row_id").cast("bigint").alias("row_id"), F.trim("sku").alias("sku"),
-                            F.trim("to_upload").alias("to_upload"))
-    j = recommendations.join(appr, recommendations["product_sku"] == appr["sku"], "right")
-    return j.where(F.col("to_upload") == "Yes").drop("product_sku", "to_upload")
+def _findings(rows: DataFrame, flow: str, tests: list[Column]) -> DataFrame:
+    return rows.select(F.lit(flow).alias("flow"), "sku", F.inline(F.array_compact(F.array(*tests))))
 
 
-def recommendation_cells(recs: DataFrame) -> DataFrame:
-    """Six plan cells from each plan's low and high recommendation (``low`` or ``low,high``)."""
-    return recs.select("row_id", "sku", *[
-        price_cell(F.col(f"subscription_{p}_months_low").cast("decimal(12,2)"),
-                   F.col(f"subscription_{p}_months_high").cast("decimal(12,2)")).alias(f"plan{p}")
-        for p in PLANS
-    ])
+def new_sku_findings(sheet: DataFrame, requested: DataFrame, rows: DataFrame) -> DataFrame:
+    """What is wrong or doubtful about the requested SKUs and their sheet rows, one row each."""
+    none, flag = F.lit(None), F.col("flag")
+    known = sheet.select("sku").distinct().withColumn("known", F.lit(True))
+    asked = wanted_skus(requested).join(known, "sku", "left")
+    tests = [_found(F.col("imputed"), "bulky_imputed", flag), _found(~F.col("imputed") & ~flag.isin(0, 1), "bulky_invalid", flag, "error")]
+    least, low = 100 * GROSS_MARGIN_MINIMUM, 100 * GROSS_MARGIN_LOW
+    for p in PLANS:
+        margin, share = sheet_percent(F.col(f"margin_pct_{p}")), sheet_percent(F.col(f"pp_pct_{p}"))
+        tests += [
+            _found(margin < least, "margin_below_minimum", margin, plan=p),
+            _found((margin >= least) & (margin < low), "margin_low", margin, plan=p),
+            _found(share < PURCHASE_SHARE_FLOOR_PCT[p], "purchase_share_low", share, plan=p),
+        ]
+    return _findings(asked, "new_sku", [
+        _found(F.col("known").isNull(), "sku_absent", none, "error"), _found(F.col("times") > 1, "sku_repeated", F.col("times")),
+    ]).unionByName(_findings(rows, "new_sku", tests))
 
 
-def resolve_rrp(skus: DataFrame, crawled: DataFrame, retailer: DataFrame, catalog: DataFrame) -> DataFrame:
-    """RRP per SKU: the lowest of the crawled market price, the retailer's price and the
-    back-office RRP; else the purchase price; else -1, flagged in ``rrp_missing``.
+def approved_recommendations(recommendations: DataFrame, catalog: DataFrame, consensus: DataFrame) -> DataFrame:
+    """Approved recommendations with the catalog's attributes, plan cells and resolved RRP.
 
-    Each lookup keeps one price per SKU before the join.
+    The RRP is the lowest of the market's, the retailer's and the own list price, else the purchase
+    price, else null.
     """
-    fin = catalog.select(F.col("product_sku").alias("_sku"), F.col("bo_rrp").cast("double").alias("rrp_bo"),
-                         F.col("purchase_price").cast("double").alias("purchase_price"))
-    j = (skus.join(crawled, "sku", "left").join(retailer, "sku", "left")
-         .join(fin, skus["sku"] == fin["_sku"], "left").drop("_sku"))
-    best = F.least("rrp_scr", "rrp_mm", "rrp_bo")
-    rrp = F.coalesce(best, F.col("purchase_price"))
-    return j.withColumns({
-        "rrp_missing": rrp.isNull(),
-        "rrp": F.coalesce(rrp, F.lit(-1.0)).cast("decimal(12,2)"),
-    })
-
-
-def enrich_products(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Store list, category and subcategory of each SKU from the catalog."""
-    cat = catalog.select(
-        F.col("product_sku").alias("_sku"),
-        derive_store_list(blank_to_null(F.col("stores")), F.col("product_sku")).alias("store_code"),
-        F.col("category_name").alias("category"),
-        F.col("subcategory_name").alias("subcategory"),
-    )
-    return df.join(cat, df["sku"] == cat["_sku"], "left").drop("_sku")
-
-
-def recommendation_requests(resolved: DataFrame, run_ts) -> DataFrame:
-    """The request layout for approved recommendations: bulky 0, tag and reason stamped
-    with the run time (``pricing engine yy-MM-dd-HHmm``)."""
-    tag = F.concat(F.lit(RECOMMENDATION_TAG_PREFIX + " "), F.date_format(F.lit(run_ts).cast("timestamp"), "yy-MM-dd-HHmm"))
-    none_dec = F.lit(None).cast("decimal(12,2)")
-    return resolved.select(
-        "row_id", "sku", "category", "subcategory",
-        F.lit("0").alias("bulky"), "store_code",
-        F.lit(None).cast("string").alias("partner_name"),
-        F.lit(None).cast("string").alias("new"),
-        F.lit(None).cast("string").alias("months_old"),
-        F.col("rrp").cast("string").alias("rrp"),
-        *PLAN_CELLS,
-        *[none_dec.alias(f"old_low_plan{p}") for p in PLANS],
-        *[none_dec.alias(f"old_high_plan{p}") for p in PLANS],
-        tag.alias("price_change_tag"),
-        tag.alias("price_change_reason"),
-    )
+    market = consensus.groupBy(F.col("product_code").alias("sku")).agg(F.min("final_price").alias("market_rrp"))
+    listed = catalog.select(F.col("product_sku").alias("sku"), "category_name", "subcategory_name", "stores", "bo_rrp", "purchase_price")
+    approved = recommendations.where(F.col("to_upload") == "Yes").withColumnRenamed("product_sku", "sku")
+    rows = approved.join(listed, "sku", "left").join(market, "sku", "left")
+    lowest = F.least("market_rrp", F.col("retailer_price").cast("double"), F.col("bo_rrp").cast("double"))
+    cells = {f"plan{p}": price_cell(F.col(f"low_{p}"), F.col(f"high_{p}")) for p in PLANS}
+    return rows.withColumns({"rrp": F.coalesce(lowest, F.col("purchase_price").cast("double")), **cells})
+
+
+def has_price() -> Column:
+    return F.coalesce(*PLAN_CELLS).isNotNull()
+
+
+def recommendation_requests(rows: DataFrame, run_ts) -> DataFrame:
+    """Price requests for the approved rows that have a price; the tag names the run's time."""
+    tag = F.concat(F.lit("recommended "), F.date_format(F.lit(run_ts).cast("timestamp"), "yyyy-MM-dd HH:mm"))
+    return rows.where(has_price()).select(
+        "sku", F.col("category_name").alias("category"), F.col("subcategory_name").alias("subcategory"), F.lit(0).alias("bulky"),
+        F.col("stores").alias("store_code"), F.coalesce("rrp", F.lit(-1.0)).alias("rrp"), *PLAN_CELLS, tag.alias("price_change_tag"))
 
 
-def recommendation_findings(resolved: DataFrame, requests: DataFrame) -> DataFrame:
-    """Warnings: an RRP that could not be resolved (-1 used); approved rows without any price."""
-    no_rrp = resolved.where(F.col("rrp_missing")).select(
-        *_finding(F.col("row_id"), F.col("sku"), "rrp_unresolved", "warning"))
-    unpriced = requests.where(F.coalesce(*[F.col(c) for c in PLAN_CELLS]).isNull()).select(
-        *_finding(F.col("row_id"), F.col("sku"), "unpriced_request", "warning"))
-    return no_rrp.unionByName(unpriced)
+def recommendation_findings(rows: DataFrame) -> DataFrame:
+    """Approved products without any price, and those whose RRP could not be resolved."""
+    none = F.lit(None)
+    return _findings(rows, "recommendation", [_found(~has_price(), "unpriced_approval", none), _found(F.col("rrp").isNull(), "rrp_unresolved", none)])
 
 
-def empty_intake_findings(spark) -> DataFrame:
-    return spark.createDataFrame([], FINDING_SCHEMA)
+def request_layout(requests: DataFrame) -> DataFrame:
+    """Intake requests as rows of a request sheet, numbered by SKU, without old prices."""
+    rows = sequence_numbers(requests, ["sku"], name="row_id")
+    text = {c: F.col(c).cast("string") for c in ("bulky", "rrp")}
+    missing = {c: F.lit(None).cast("string") for c in ("partner_name", "months_old", "newness", "price_change_tag") if c not in requests.columns}
+    old = {f"old_{side}_plan{p}": F.lit(None).cast("decimal(12,2)") for side in ("low", "high") for p in PLANS}
+    return rows.withColumns({"row_id": F.col("row_id").cast("bigint"), **text, **missing, **old}).withColumnRenamed("newness", "new")

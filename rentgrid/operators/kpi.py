@@ -36,6 +36,17 @@ def utc_date(df: DataFrame, name: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(name)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def created_between(subscriptions: DataFrame, since=None, until=None) -> DataFrame:
+    """Orders created from ``since`` to before ``until`` (UTC dates), by a comparison that reaches the scan."""
+    zoned = not isinstance(subscriptions.schema["created_date"].dataType, TimestampNTZType)
+    for day, test in ((since, "__ge__"), (until, "__lt__")):
+        if day is not None:
+            text = f"{as_date(day)} 00:00:00" + ("+00:00" if zoned else "")
+            bound = F.lit(text).cast("timestamp" if zoned else "timestamp_ntz")
+            subscriptions = subscriptions.where(getattr(F.col("created_date"), test)(bound))
+    return subscriptions
+
+
 def active_orders(subscriptions: DataFrame) -> DataFrame:
     """Active orders, each subscription once, with its UTC order date.
 
@@ -75,19 +86,14 @@ def daily_prices_orders(snapshots: DataFrame, subscriptions: DataFrame, catalog:
     the orders read.
     """
     snaps = snapshots
-    subs = subscriptions
     if since is not None:
         snaps = snaps.where(F.col("snapshot_date") >= F.lit(as_date(since)))
     if until is not None:
         snaps = snaps.where(F.col("snapshot_date") < F.lit(as_date(until)))
     snaps = distinct_snapshots(snaps)
     cat = catalog.select("product_sku", *CATALOG_COLUMNS)
-    orders = daily_plan_orders(subs)
-    if since is not None:
-        orders = orders.where(F.col("order_date") >= F.lit(as_date(since)))
-    if until is not None:
-        orders = orders.where(F.col("order_date") < F.lit(as_date(until)))
-    orders = orders.repartition("product_sku")
+    # Copies of an order are equal in every column, so the dates may be filtered before copies go.
+    orders = daily_plan_orders(created_between(subscriptions, since, until)).repartition("product_sku")
     joined = snaps.join(cat, "product_sku", "inner").join(
         orders,
         (snaps["snapshot_date"] == orders["order_date"])
@@ -111,6 +117,16 @@ def report_input(snapshots: DataFrame, subscriptions: DataFrame, catalog: DataFr
                                since=end_d - dt.timedelta(days=longest), until=end_d)
 
 
+def price_input(snapshots: DataFrame, catalog: DataFrame, end) -> DataFrame:
+    """The report input without orders, for KPIs that only prices decide."""
+    end_d = as_date(end)
+    longest = max(back + length for _, back, length in KPI_PERIODS)
+    day = F.col("snapshot_date")
+    recent = snapshots.where((day >= F.lit(end_d - dt.timedelta(days=longest))) & (day < F.lit(end_d)))
+    listed = distinct_snapshots(recent).join(catalog.select("product_sku"), "product_sku", "left_semi")
+    return listed.withColumns({c: F.lit(None).cast("bigint") for c in ORDER_COLUMNS})
+
+
 def tag_periods(daily: DataFrame, end) -> DataFrame:
     """One row per input row and report period containing its day, with the period bounds."""
     end_d = as_date(end)
@@ -278,27 +294,32 @@ def time_weighted_price(sessions: DataFrame) -> DataFrame:
     )
 
 
+def with_deltas(kpis: DataFrame, keys, measures, pairs=PERIOD_PAIRS) -> DataFrame:
+    """``kpis`` with ``window`` and, in the rows of current periods, ``delta_X`` and ``pct_delta_X``.
+
+    Each key has at most one row per period. Current and prior row meet in one window of two rows, so
+    nothing is joined or computed twice, and null keys match each other. A difference of less than a
+    billionth counts as none.
+    """
+    windows = [F.when(F.col("period").isin(cur, prev), F.lit(window)) for window, cur, prev in pairs]
+    current = F.col("period").isin(*[cur for _, cur, _ in pairs])
+    rows = kpis.withColumns({"window": F.coalesce(*windows), "is_current": current})
+    both = Window.partitionBy("window", *keys).orderBy("is_current")
+    deltas = {}
+    for m in measures:
+        value = F.col(m).cast("double")
+        before = F.lag(value).over(both)
+        delta = F.when(F.abs(value - before) < 1e-9, 0.0).otherwise(value - before)
+        deltas[f"delta_{m}"] = F.when(F.col("is_current"), delta)
+        deltas[f"pct_delta_{m}"] = F.when(F.col("is_current") & (F.abs(before) >= 1e-9), F.lit(100.0) * delta / before)
+    return rows.withColumns(deltas)
+
+
 def compare_periods(kpis: DataFrame, keys=("store_parent", "product_sku"),
                     measures=SKU_KPI_COLUMNS, pairs=PERIOD_PAIRS) -> DataFrame:
     """Each current period against its prior one: ``delta_X`` and ``pct_delta_X`` per measure."""
-    out = None
-    for window, cur, prev in pairs:
-        c = kpis.where(F.col("period") == cur).alias("c")
-        p = kpis.where(F.col("period") == prev).alias("p")
-        cond = None
-        for k in keys:
-            e = F.col(f"c.{k}") == F.col(f"p.{k}")
-            cond = e if cond is None else cond & e
-        j = c.join(p, cond, "left")
-        cols = [F.lit(window).alias("window"), *[F.col(f"c.{k}").alias(k) for k in keys]]
-        for m in measures:
-            cur_v, prev_v = F.col(f"c.{m}").cast("double"), F.col(f"p.{m}").cast("double")
-            delta = cur_v - prev_v
-            cols.append(delta.alias(f"delta_{m}"))
-            cols.append(F.when(prev_v != 0, F.lit(100.0) * delta / prev_v).alias(f"pct_delta_{m}"))
-        part = j.select(*cols)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return with_deltas(kpis, keys, measures, pairs).where("is_current").select(
+        "window", *keys, *[f"{kind}_{m}" for m in measures for kind in ("delta", "pct_delta")])
 
 
 def dataset_profile(tagged: DataFrame) -> DataFrame:
@@ -313,6 +334,42 @@ def dataset_profile(tagged: DataFrame) -> DataFrame:
     )
 
 
+def _most_ordered(tie: Column) -> Column:
+    """Plan with the most orders of a row; among equals the longest (``tie`` 1) or shortest (-1)."""
+    best = F.array_max(F.array(*[F.struct(F.col(f"m{p}_orders").alias("n"), (tie * p).alias("plan")) for p in PLANS]))
+    return F.when(best["n"] == 0, F.lit("no_orders")).otherwise(F.abs(best["plan"]).cast("string"))
+
+
+PRICE_KPI_COLUMNS = tuple(f"m{p}_{x}" for p in PLANS for x in ("coeff", "avg_price_over_days"))
+
+
+def report_table(tagged: DataFrame) -> DataFrame:
+    """The whole report: rows of products, subcategories and categories (``level``) per period and store.
+
+    Product rows have price, discount and order KPIs; the others sum up discounts and orders. Every
+    row of a current period also has the change of each of its KPIs against the prior period.
+    """
+    products = sku_kpi_table(tagged).withColumn("level", F.lit("sku"))
+    tie = F.when(F.col("level") == "category", -1).otherwise(1)
+    groups = category_discount_kpis(tagged).withColumn("mode_rental_plan", _most_ordered(tie))
+    rows = products.unionByName(groups, allowMissingColumns=True)
+    keys = ["store_parent", "level", "category_name", "subcategory_name", "product_sku"]
+    measures = (*SKU_KPI_COLUMNS, "saturation_pct", *PRICE_KPI_COLUMNS)
+    return with_deltas(rows, keys, measures).select(
+        "period", *keys, "mode_rental_plan", *measures, *[f"{kind}_{m}" for m in measures for kind in ("delta", "pct_delta")])
+
+
+def price_period_deltas(sessions: DataFrame) -> DataFrame:
+    """Change of average price and price variation against the prior period, per store, product and plan.
+
+    A variation below a billionth is the rounding of equal prices and counts as none.
+    """
+    keys = ["period", "store_parent", "product_sku", "plan"]
+    coeff = F.when(F.abs("coeff") < 1e-9, 0.0).otherwise(F.col("coeff"))
+    kpis = price_variation(sessions).withColumn("coeff", coeff).join(time_weighted_price(sessions), keys)
+    return compare_periods(kpis, keys[1:], ("coeff", "avg_price_over_days"))
+
+
 def sku_kpi_table(tagged: DataFrame) -> DataFrame:
     """The report's product table: per period, store and product the session KPIs of every plan,
     the order and discount KPIs and the dominant plan.
@@ -343,9 +400,7 @@ def sku_kpi_table(tagged: DataFrame) -> DataFrame:
         F.first("category_name").alias("category_name"), F.first("subcategory_name").alias("subcategory_name"),
         *_discount_aggs(),
     )
-    best = F.array_max(F.array(*[F.struct(F.col(f"m{p}_orders").alias("n"), F.lit(p).alias("plan")) for p in PLANS]))
-    dominant = F.when(best["n"] == 0, F.lit("no_orders")).otherwise(best["plan"].cast("string"))
-    orders = _avg_discount(daily).withColumn("mode_rental_plan", dominant)
+    orders = _avg_discount(daily).withColumn("mode_rental_plan", _most_ordered(F.lit(1)))
     return orders.select(
         *keys, "category_name", "subcategory_name", *SKU_KPI_COLUMNS, "mode_rental_plan"
     ).join(plan_kpis, keys, "full")

@@ -32,14 +32,11 @@ from rentgrid.config import (
     NET_MARGIN_BASE,
     PLANS,
 )
-from rentgrid.session import bounded_broadcast
 
-INSURANCE_MAX_ROWS = 100_000
-LADDER_MAX_POINTS = 100_000
-# (market price, plan) pairs of the scenario grid.
-GRID_MAX_ROWS = 100_000
 SEGMENT_KEYS = ("cat_brand", "category", "sub_category", "brand")
 SCENARIO = (*SEGMENT_KEYS, "mkt_price")
+# A loss is decided per segment key, sub-category and market price, whatever category or brand a row names.
+LOSS_KEYS = ("cat_brand", "sub_category", "mkt_price")
 MONEY = "decimal(12,2)"
 
 
@@ -76,15 +73,12 @@ def scenario_costs(segments: DataFrame, insurance: DataFrame) -> DataFrame:
         "*",
         F.explode(F.array(*[F.lit(m) for m in market_price_grid()])).alias("mkt_price"),
     ).select("*", F.explode(F.array(*[F.lit(p) for p in PLANS])).alias("plan"))
-    bands = bounded_broadcast(
-        insurance.select(
+    bands = insurance.select(
             F.col("category").alias("_ins_category"),
             F.col("price_from").cast("double").alias("price_from"),
             F.col("price_to").cast("double").alias("price_to"),
             F.col("value").cast("double").alias("insurance"),
-        ),
-        INSURANCE_MAX_ROWS,
-    )
+        )
     j = grid.join(
         bands,
         (grid["category"] == bands["_ins_category"])
@@ -107,11 +101,8 @@ def scenario_costs(segments: DataFrame, insurance: DataFrame) -> DataFrame:
     )
 
 
-def ladder_array(points: DataFrame, max_points: int = LADDER_MAX_POINTS) -> Column:
-    """The permitted price points as a sorted literal array (a small, checked lookup table)."""
-    n = points.limit(max_points + 1).count()
-    if n > max_points:
-        raise ValueError(f"price ladder holds more than {max_points} points")
+def ladder_array(points: DataFrame) -> Column:
+    """The permitted price points, a fixed short list, as a sorted literal array."""
     prices = sorted({r[0] for r in points.select(F.col("price").cast(MONEY)).collect() if r[0] is not None})
     return F.array(*[F.lit(p).cast(MONEY) for p in prices])
 
@@ -143,7 +134,7 @@ def snap_bounds(costs: DataFrame, ladder: Column) -> DataFrame:
     upper = F.greatest(F.coalesce(down(value["upper"]), floor), F.col("p_lower"))
     snapped = snapped.withColumn("p_upper", F.least(upper, F.col("p_max"))).select(
         "mkt_price", "plan", *[F.col(c).cast(MONEY).alias(c) for c in ("p_lower", "p_ideal", "p_upper", "p_max")])
-    snapped = bounded_broadcast(snapped, GRID_MAX_ROWS)
+    snapped = snapped
     return costs.join(snapped, ["mkt_price", "plan"], "inner").select(
         *costs.columns, "p_lower", "p_ideal", "p_upper", "p_max")
 
@@ -158,13 +149,13 @@ def fallback_flags(bounds: DataFrame) -> DataFrame:
     ok = bounds.where(F.col("status") == "ok")
     m = net_margin(F.col("total_cost"), F.col("p_max"), F.col("plan"))
     short = F.col("plan").isin(1, 3, 6, 12)
-    return ok.groupBy(*SCENARIO).agg(F.bool_or(short & (m < 0)).alias("falls_back"))
+    return ok.groupBy(*LOSS_KEYS).agg(F.bool_or(short & (m < 0)).alias("falls_back"))
 
 
 def loss_fallback(bounds: DataFrame) -> DataFrame:
     """Scenarios that lose money at their maximum prices: every plan takes its maximum."""
     flags = fallback_flags(bounds).where("falls_back")
-    j = bounds.where(F.col("status") == "ok").join(flags, list(SCENARIO), "left_semi")
+    j = bounds.where(F.col("status") == "ok").join(flags, list(LOSS_KEYS), "left_semi")
     return j.select(
         *SCENARIO, "plan", F.col("p_max").alias("price"),
         _per_plan(LADDER_SHARES["maximum"]).cast("double").alias("share"),
@@ -179,7 +170,7 @@ def margin_candidates(bounds: DataFrame, ladder: Column) -> DataFrame:
     highest point of the range is a candidate.
     """
     flags = fallback_flags(bounds).where(~F.col("falls_back"))
-    ok = bounds.where(F.col("status") == "ok").join(flags, list(SCENARIO), "left_semi")
+    ok = bounds.where(F.col("status") == "ok").join(flags, list(LOSS_KEYS), "left_semi")
     space = F.filter(ladder, lambda p: (p >= F.col("p_lower")) & (p <= F.col("p_max")))
     cost, plan = F.col("total_cost"), F.col("plan").cast("double")
     scored = F.transform(space, lambda p: F.struct(p.alias("price"), (F.lit(float(NET_MARGIN_BASE)) - cost / (p.cast("double") * plan)).alias("margin")))
@@ -271,7 +262,7 @@ def fit_price_ladders(bounds: DataFrame, ladder: Column) -> DataFrame:
         F.max(F.when(F.col("status") != "ok", 1)).alias("_invalid"),
         *[F.first(F.when(F.col("plan") == p, F.col("total_cost")), ignorenulls=True).alias(f"cost_{p}m") for p in PLANS],
         *[F.first(F.when(F.col("plan") == p, F.col("p_max")), ignorenulls=True).alias(f"max_{p}m") for p in PLANS],
-    ).join(flags, list(SCENARIO), "left")
+    ).join(flags, list(LOSS_KEYS), "left")
     solved = best_ladder(margin_candidates(bounds, ladder))
     j = scen.join(solved, list(SCENARIO), "left")
     fallback = F.coalesce(F.col("falls_back"), F.lit(False))

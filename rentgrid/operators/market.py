@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.config import RETAILER_PATTERNS, TOP_SITE_DEVIATION, TOP_SITES
 from rentgrid.functions.cells import plain_number, round_half_up
-from rentgrid.session import bounded_broadcast
 
-TRUST_TABLE_MAX_ROWS = 1_000_000
-TOP_SITE_TABLE_MAX_ROWS = 1_000_000
 EM_DASH = "—"
 
 PAGE_SCHEMA = (
@@ -139,8 +136,8 @@ def trusted_offers(offers: DataFrame, site_trust: DataFrame, catalog: DataFrame)
     Offers of a category that the trust table does not list are dropped;
     a site without a trust value gets 1.
     """
-    trust = bounded_broadcast(trust_lookup(site_trust), TRUST_TABLE_MAX_ROWS)
-    cats = bounded_broadcast(trust.select("_cat").distinct(), TRUST_TABLE_MAX_ROWS)
+    trust = trust_lookup(site_trust)
+    cats = trust.select("_cat").distinct()
     o = in_stock(offers).withColumn("_cat", F.lower(F.trim("category_name"))).withColumn(
         "_site", F.lower(F.trim("site")))
     o = o.join(cats, "_cat", "left_semi")
@@ -272,27 +269,33 @@ def site_frequency(offers: DataFrame) -> DataFrame:
     return j.select("category_name", "site", F.coalesce("n_offers", F.lit(0)).cast("bigint").alias("n_offers"))
 
 
-def top_sites(frequency: DataFrame, k: int = TOP_SITES) -> DataFrame:
+def top_sites(frequency: DataFrame, k: int = TOP_SITES, group: tuple[str, ...] = ("category_name",)) -> DataFrame:
     """The ``k`` most frequent sites per category (count > 0), ties by site name."""
-    w = Window.partitionBy("category_name").orderBy(F.desc("n_offers"), F.asc("site"))
+    w = Window.partitionBy(*group).orderBy(F.desc("n_offers"), F.asc("site"))
     return frequency.where(F.col("n_offers") > 0).withColumn("_rank", F.row_number().over(w)).where(
         F.col("_rank") <= k).drop("_rank")
 
 
-def top_site_prices(offers: DataFrame, k: int = TOP_SITES, deviation: float = TOP_SITE_DEVIATION) -> DataFrame:
-    """Mean price, preferring the category's top sites when their mean is ``deviation`` or more off."""
-    tops = bounded_broadcast(top_sites(site_frequency(offers), k).select(
-        "category_name", "site", F.lit(True).alias("_top")), TOP_SITE_TABLE_MAX_ROWS)
-    j = offers.join(tops, ["category_name", "site"], "left")
+def top_site_prices(offers: DataFrame, k: int = TOP_SITES, deviation: float = TOP_SITE_DEVIATION, by_day: bool = False) -> DataFrame:
+    """Mean price, preferring the category's top sites when their mean is ``deviation`` or more off.
+
+    With ``by_day``, sites are ranked and prices averaged for each crawl day on its own. Only sites
+    with offers can be among the top, so the zero-filled frequency table is not needed.
+    """
+    day = ("crawl_date",) if by_day else ()
+    group = (*day, "category_name")
+    frequency = offers.groupBy(*group, "site").agg(F.count(F.lit(1)).alias("n_offers"))
+    tops = top_sites(frequency, k, group).select(*group, "site", F.lit(True).alias("_top"))
+    j = offers.join(tops, [*group, "site"], "left")
     top = F.col("_top").isNotNull()
-    agg = j.groupBy("product_code").agg(
+    agg = j.groupBy(*day, "product_code").agg(
         F.avg("price").alias("mean_price"),
         F.avg(F.when(top, F.col("price"))).alias("top_mean"),
         F.count_if(top).alias("top_count"),
     )
     use_top = (F.col("top_count") > 0) & (F.abs(F.col("top_mean") - F.col("mean_price")) >= F.lit(deviation) * F.col("mean_price"))
     return agg.select(
-        "product_code", "mean_price", "top_mean", "top_count",
+        *day, "product_code", "mean_price", "top_mean", "top_count",
         F.when(use_top, F.col("top_mean")).otherwise(F.col("mean_price")).alias("final_price"),
     )
 
@@ -319,10 +322,10 @@ def market_estimates(inliers: DataFrame, in_stock_offers: DataFrame) -> DataFram
     price, trust = F.col("price"), F.col("trust")
     positive = price > 0
     per_product = inliers.groupBy(*OFFER_KEYS).agg(
-        F.first("category_name").alias("category_name"),
-        F.first("name", ignorenulls=True).alias("name"),
-        F.first("brand_name", ignorenulls=True).alias("brand_name"),
-        F.first("inhouse_price", ignorenulls=True).alias("inhouse_market_price"),
+        F.min("category_name").alias("category_name"),
+        F.min("name").alias("name"),
+        F.min("brand_name").alias("brand_name"),
+        F.min("inhouse_price").alias("inhouse_market_price"),
         F.median(price).alias("median_price"),
         F.avg(price).alias("mean_price"),
         F.count(F.lit(1)).alias("number_sites"),
@@ -344,9 +347,8 @@ def market_estimates(inliers: DataFrame, in_stock_offers: DataFrame) -> DataFram
     ideal = F.when(F.size(inside) > 0, F.aggregate(inside, F.lit(0.0), lambda acc, p: acc + p) / F.size(inside))
     estimates = ranged.withColumn("_ideal", ideal)
 
-    categories = per_product.groupBy("crawl_date", "category_name").agg(
-        (F.sum("trust_sum") / F.sum("number_sites")).alias("category_mean"))
-    categories = bounded_broadcast(categories, TRUST_TABLE_MAX_ROWS)
+    categories = inliers.groupBy("crawl_date", "category_name").agg(F.avg(trust).alias("category_mean"))
+    categories = categories
     j = estimates.join(categories, ["crawl_date", "category_name"], "left")
     j = j.join(named_site_prices(in_stock_offers), list(OFFER_KEYS), "left")
     return j.select(

@@ -18,10 +18,8 @@ from rentgrid.functions.cells import (
     plain_number,
     price_parts,
 )
-from rentgrid.session import bounded_broadcast
 
 PLAN_COLUMNS = tuple(f"plan{p}" for p in PLANS)
-RULE_TABLE_MAX_ROWS = 100_000
 
 CLEAN_COLUMNS = (
     "row_id", "sku", "category", "subcategory", "bulky", "store_code",
@@ -130,7 +128,7 @@ def expand_plan_rules(spark: SparkSession, rules: DataFrame) -> DataFrame:
 
 def attach_plan_rules(spark: SparkSession, targets: DataFrame, rules: DataFrame) -> DataFrame:
     """Inner join of request targets to the expanded plan rules."""
-    expanded = bounded_broadcast(expand_plan_rules(spark, rules), RULE_TABLE_MAX_ROWS)
+    expanded = expand_plan_rules(spark, rules)
     return targets.join(expanded, ["category", "subcategory", "store", "bulky"], "inner")
 
 

@@ -5,12 +5,10 @@ Features are z-scored within a segment, then clustered with BIRCH (Zhang,
 Ramakrishnan and Livny, 1996) with a distance threshold and no final merge, so
 the data decides the number of clusters.
 
-Clustering runs in two grouped passes so that a segment of any size splits
-across tasks: each (segment, hash bucket) of at most ``rows_per_bucket``
-variants builds BIRCH subclusters (count, linear sum, sum of squares), then
-each segment merges the subcluster summaries under the same threshold. Every
-variant is finally labelled with its nearest cluster centre, on the JVM, from
-a small broadcast table of centres.
+Each segment is first summed up by small fixed cells in z-space, so what is
+clustered depends on how varied a segment is and not on its number of rows.
+The cells (count, linear sum, sum of squares) are then absorbed into clusters,
+and every variant is labelled with its nearest cluster centre, on the JVM.
 """
 
 from __future__ import annotations
@@ -21,11 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.config import BIRCH_THRESHOLD, NO_DEMAND_MONTHS, STOCK_FEATURES
-from rentgrid.session import bounded_broadcast, cut_lineage
+from rentgrid.operators.quantiles import exact_quantiles
+from rentgrid.session import cut_lineage
 
 SEGMENT = ("market", "category_name", "subcategory_name")
-SEGMENT_TABLE_MAX_ROWS = 1_000_000
-ROWS_PER_BUCKET = 200_000
+#: Side of a cell in standard deviations: well inside the radius of a cluster.
+CELL = BIRCH_THRESHOLD / 4
 
 
 def months_of_stock(inventory: DataFrame) -> DataFrame:
@@ -73,13 +72,10 @@ def standardize_features(mos: DataFrame) -> DataFrame:
     return j.withColumns(z).drop(*[c for c in j.columns if c.startswith("_mean_") or c.startswith("_sd_")])
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "left",
-                   broadcast_max_rows: int | None = SEGMENT_TABLE_MAX_ROWS) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "left") -> DataFrame:
     """Join on ``keys`` where null equals null (a null subcategory is a segment too)."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
-    if broadcast_max_rows is not None:
-        renamed = bounded_broadcast(renamed, broadcast_max_rows)
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
@@ -146,38 +142,26 @@ SUMMARY_SCHEMA = (
 )
 
 
-def _summaries(pdf: pd.DataFrame, threshold: float, from_points: bool) -> pd.DataFrame:
-    seg = pdf[list(SEGMENT)].iloc[0].tolist() if len(pdf) else [None] * 3
-    if from_points:
-        pdf = pdf.sort_values("variant_sku", kind="mergesort")
-        x = pdf[list(Z)].to_numpy(dtype=float)
-        subs = birch_subclusters(x, threshold)
-        firsts = pdf["variant_sku"].to_numpy()
-    else:
-        pdf = pdf.sort_values("first_variant", kind="mergesort")
-        ls = pdf[[f"ls_{i}" for i in range(len(Z))]].to_numpy(dtype=float)
-        subs = birch_subclusters(ls, threshold, pdf["n"].to_numpy(dtype=float), pdf["ss"].to_numpy(dtype=float))
-        firsts = pdf["first_variant"].to_numpy()
-    rows = []
-    for s in subs:
-        row = {"market": seg[0], "category_name": seg[1], "subcategory_name": seg[2],
-               "first_variant": min(firsts[m] for m in s["members"]), "n": float(s["n"]), "ss": float(s["ss"])}
-        row.update({f"ls_{i}": float(v) for i, v in enumerate(s["ls"])})
-        rows.append(row)
-    cols = ["market", "category_name", "subcategory_name", "first_variant", "n", "ss", *[f"ls_{i}" for i in range(len(Z))]]
-    return pd.DataFrame(rows, columns=cols)
-
-
-def cluster_centres(z: DataFrame, threshold: float = BIRCH_THRESHOLD, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """BIRCH cluster centres per segment, numbered from 0 by their smallest variant."""
-    sizes = z.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
-    sized = join_null_safe(z, sizes, SEGMENT)
-    buckets = F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(1))
-    sized = sized.withColumn("_bucket", F.pmod(F.xxhash64("variant_sku"), buckets))
-    first = sized.select(*SEGMENT, "_bucket", "variant_sku", *Z).groupBy(*SEGMENT, "_bucket").applyInPandas(
-        lambda pdf: _summaries(pdf, threshold, True), schema=SUMMARY_SCHEMA
-    )
-    merged = first.groupBy(*SEGMENT).applyInPandas(lambda pdf: _summaries(pdf, threshold, False), schema=SUMMARY_SCHEMA)
+def _merge_cells(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """The clusters of one segment's cells, taken in order of their first variant."""
+    pdf = pdf.sort_values("first_variant", kind="mergesort")
+    sums = [f"ls_{i}" for i in range(len(Z))]
+    clusters = birch_subclusters(pdf[sums].to_numpy(dtype=float), threshold, pdf["n"].to_numpy(dtype=float), pdf["ss"].to_numpy(dtype=float))
+    firsts = pdf["first_variant"].to_numpy()
+    return pd.DataFrame([
+        {**pdf[list(SEGMENT)].iloc[0], "first_variant": min(firsts[m] for m in c["members"]), "n": float(c["n"]), "ss": float(c["ss"]),
+         **dict(zip(sums, c["ls"].astype(float)))} for c in clusters])
+
+
+def cluster_centres(z: DataFrame, threshold: float = BIRCH_THRESHOLD) -> DataFrame:
+    """Cluster centres per segment, numbered from 0 by their smallest variant."""
+    cell = [F.floor(F.col(c) / CELL).alias(f"_cell_{i}") for i, c in enumerate(Z)]
+    square = sum((F.col(c) * F.col(c) for c in Z[1:]), F.col(Z[0]) * F.col(Z[0]))
+    cells = z.groupBy(*SEGMENT, *cell).agg(
+        F.min("variant_sku").alias("first_variant"), F.count("*").cast("double").alias("n"), F.sum(square).alias("ss"),
+        *[F.sum(c).alias(f"ls_{i}") for i, c in enumerate(Z)])
+    cells = cells.select(*SEGMENT, "first_variant", "n", "ss", *[f"ls_{i}" for i in range(len(Z))])
+    merged = cells.groupBy(*SEGMENT).applyInPandas(lambda pdf: _merge_cells(pdf, threshold), schema=SUMMARY_SCHEMA)
     w = Window.partitionBy(*SEGMENT).orderBy("first_variant")
     numbered = merged.withColumn("cluster_label", (F.row_number().over(w) - 1).cast("int"))
     return numbered.select(
@@ -202,30 +186,26 @@ def label_nearest(z: DataFrame, centres: DataFrame) -> DataFrame:
     return j.withColumn("cluster_label", nearest["label"]).drop("_centres")
 
 
-def cluster_stock(z: DataFrame, threshold: float = BIRCH_THRESHOLD, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Standardised variants with their BIRCH cluster label within the segment.
+def cluster_stock(z: DataFrame, threshold: float = BIRCH_THRESHOLD) -> DataFrame:
+    """Standardised variants with their cluster label within the segment.
 
     The centres (a few rows per segment) are written once to the checkpoint
-    folder, so the two grouped Python passes run once, and the size check of
-    the broadcast and the labelling read the stored centres.
+    folder, so the clustering does not run again for the labels.
     """
-    return label_nearest(z, cut_lineage(cluster_centres(z, threshold, rows_per_bucket)))
+    return label_nearest(z, cut_lineage(cluster_centres(z, threshold)))
 
 
 def cluster_profile(clustered: DataFrame) -> DataFrame:
-    """Size of each cluster and per feature its count, mean, deviation, minimum, median and maximum.
-
-    The median is a mergeable quantile sketch (relative rank error 1e-4), so a
-    very large cluster is summarised without gathering its values on one task.
-    """
+    """Size of each cluster and per feature its count, mean, deviation, minimum, median and maximum."""
     keys = [*SEGMENT, "cluster_label"]
     feats = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in STOCK_FEATURES])
     long = clustered.select(*keys, F.inline(feats))
     size = clustered.groupBy(*keys).agg(F.count(F.lit(1)).alias("cluster_size"))
     prof = long.groupBy(*keys, "feature").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"), F.percentile_approx("value", 0.5, 10000).alias("median"), F.max("value").alias("max"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    return join_null_safe(prof, size, keys, broadcast_max_rows=None).select(
+    prof = join_null_safe(prof, exact_quantiles(long, [*keys, "feature"], "value", {"median": 0.5}), [*keys, "feature"])
+    return join_null_safe(prof, size, keys).select(
         *keys, "cluster_size", "feature", "count", "mean", "sd", "min", "median", "max"
     )

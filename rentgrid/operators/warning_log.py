@@ -1,8 +1,6 @@
 """Warning messages split into lines with the SKUs and store codes they name.
 
-A message may list several lines; a line that names neither a SKU nor a store
-is a heading, and becomes the prefix of the lines after it within the same
-message. Each message is one small group, ordered by line number.
+A line that names neither is a heading and belongs before the lines after it in the same message.
 """
 
 from __future__ import annotations
@@ -10,25 +8,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentgrid.config import STORES
+from rentgrid.config import BUSINESS_SKU_MARKER, STORES
 
-# Business SKUs inside warning text.
-SKU_IN_TEXT = r"\b(GRB\S+)\b"
+WORD = r"[\p{L}\p{N}_]"
+#: From the marker to the next white space, without trailing punctuation.
+SKU_IN_TEXT = rf"(?<!{WORD})({BUSINESS_SKU_MARKER}\S*{WORD})"
+STORE_IN_TEXT = rf"(?<!{WORD})(" + "|".join(sorted(STORES, key=len, reverse=True)) + rf")(?!{WORD})"
 
 
-def parse_warning_log(messages: DataFrame, message_id: str = "message_id", text: str = "message") -> DataFrame:
-    """One row per non-blank line: ``line_no``, ``line``, ``skus``, ``stores`` and the heading ``prefix``."""
-    store_pattern = r"\b(" + "|".join(sorted(STORES, key=len, reverse=True)) + r")\b"
-    lines = messages.select(
-        F.col(message_id).alias("message_id"),
-        F.posexplode(F.split(F.col(text), r"\r?\n")).alias("line_no", "line"),
-    ).withColumn("line", F.trim("line")).where(F.col("line") != "")
+def warning_log_lines(messages: DataFrame) -> DataFrame:
+    """One row per message and line, with the line's SKUs and stores and the heading in front of it.
+
+    Lines count from 1, empty ones included; a null message has none. Single quotes are removed.
+    """
+    text = F.replace(F.col("message"), F.lit("'"), F.lit(""))
+    lines = messages.where(F.col("message").isNotNull()).select(
+        "message_id", "logged_at", "user_name", "module", F.posexplode(F.split(text, "\n")).alias("place", "text"))
     found = lines.withColumns({
-        "skus": F.array_distinct(F.regexp_extract_all("line", F.lit(SKU_IN_TEXT), 1)),
-        "stores": F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(store_pattern), 1)),
+        "product_sku": F.array_join(F.regexp_extract_all("text", F.lit(SKU_IN_TEXT), 1), " "),
+        "store_code": F.array_join(F.regexp_extract_all("text", F.lit(STORE_IN_TEXT), 1), " "),
     })
-    heading = (F.size("skus") == 0) & (F.size("stores") == 0)
-    w = Window.partitionBy("message_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    with_prefix = found.withColumn("_heading", F.when(heading, F.col("line")))
-    return with_prefix.withColumn("prefix", F.last("_heading", ignorenulls=True).over(w)).where(~heading).select(
-        "message_id", "line_no", "line", "skus", "stores", "prefix")
+    is_heading = (F.col("product_sku") == "") & (F.col("store_code") == "")
+    earlier = Window.partitionBy("message_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    heading = F.last(F.when(is_heading, F.col("text")), ignorenulls=True).over(earlier)
+    warning = F.when(is_heading, F.col("text")).otherwise(F.concat(F.coalesce(heading, F.lit("")), F.col("text")))
+    return found.select(
+        "message_id", (F.col("place") + 1).alias("line"), "logged_at", "user_name", "module", "product_sku", "store_code",
+        warning.alias("warning"))

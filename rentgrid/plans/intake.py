@@ -1,81 +1,71 @@
-"""Intake jobs: new products from a margin sheet, and approved optimiser
-recommendations, each turned into price requests and run through the repricing
-job. The result is the repricing result with the intake findings added."""
+"""Intake jobs over the stored tables: new products from a margin sheet, and approved optimiser
+recommendations, each turned into price requests and run through the repricing job."""
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgrid.config import MARKET_LOOKBACK_DAYS
 from rentgrid.operators import intake as it
-from rentgrid.operators import market_history as mh
-from rentgrid.operators.checks import union_findings
-from rentgrid.operators.review import summarize_findings
-from rentgrid.plans.repricing import RepriceResult, reprice
+from rentgrid.operators.market_history import market_consensus
+from rentgrid.plans.repricing import STORE_UPLOAD_COLUMNS, reprice
 from rentgrid.session import cut_lineage
+from rentgrid.sources.tables import Tables
 
+log = logging.getLogger(__name__)
 
-def _with_findings(result: RepriceResult, extra: list[DataFrame], catalog: DataFrame) -> RepriceResult:
-    findings = union_findings([*extra, result.findings])
-    return RepriceResult(lines=result.lines, findings=findings, summary=summarize_findings(findings, catalog),
-                         upload=result.upload, requests=result.requests)
-
-
-def price_new_skus(spark: SparkSession, sheet: DataFrame, wanted: DataFrame, catalog: DataFrame,
-                   rules: DataFrame, market: str = "EU", snapshots: DataFrame | None = None,
-                   start=None) -> RepriceResult:
-    """Validate the requested rows of a new-product margin sheet and reprice them.
-
-    Cleans the sheet, keeps the requested SKUs (reporting absent and repeated
-    requests), fills missing bulky flags from the catalog's size listing,
-    checks gross margins, purchase shares and bulky flags, derives each row's
-    store list and runs the repricing job on the resulting requests.
-    """
-    clean = it.clean_margin_sheet(sheet, market)
-    reconciled = it.reconcile_skus(clean, wanted)
-    selected = it.select_skus(clean, wanted)
-    filled, bulky_warnings = it.impute_sheet_bulky(selected, catalog)
-    sheet_findings = it.margin_sheet_findings(filled)
-    # The request batch feeds every check and the upload; it is written once to
-    # the checkpoint folder instead of re-deriving it from the sheet per branch.
-    requests = cut_lineage(it.new_sku_requests(filled))
-    result = reprice(spark, requests, rules, snapshots, catalog, start=start)
-    return _with_findings(result, [reconciled, bulky_warnings, sheet_findings], catalog)
-
-
-def market_rrp_sources(history: DataFrame, as_of=None, days: int = MARKET_LOOKBACK_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Two market prices per SKU from stored market history: the trailing consensus
-    price, and the newest retailer price within the same days."""
-    end = mh.newest_crawl_date(history) if as_of is None else as_of
-    consensus = mh.market_consensus(history, end, days).groupBy(F.col("product_code").alias("sku")).agg(
-        F.min("final_price").alias("rrp_scr"))
-    if end is None:
-        recent = history.limit(0)
-    else:
-        end_d = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
-        recent = history.where((F.col("crawl_date") >= F.lit(end_d - dt.timedelta(days=days)))
-                               & (F.col("crawl_date") <= F.lit(end_d)))
-    retailer = recent.where(F.col("retailer2_price").isNotNull()).groupBy(F.col("product_code").alias("sku")).agg(
-        F.max_by(F.col("retailer2_price").cast("double"), F.col("crawl_date")).alias("rrp_mm"))
-    return consensus, retailer
-
-
-def apply_recommendations(spark: SparkSession, recommendations: DataFrame, approvals: DataFrame,
-                          catalog: DataFrame, history: DataFrame, rules: DataFrame, run_ts,
-                          as_of=None, snapshots: DataFrame | None = None, start=None) -> RepriceResult:
-    """Turn approved recommendations into requests with a resolved RRP and reprice them.
-
-    Approved rows without any price are dropped before repricing and reported.
-    """
-    approved = it.approved_recommendations(recommendations, approvals)
-    cells = it.recommendation_cells(approved)
-    crawled, retailer = market_rrp_sources(history, as_of)
-    resolved = it.enrich_products(it.resolve_rrp(cells, crawled, retailer, catalog), catalog)
-    requests = it.recommendation_requests(resolved, run_ts)
-    intake_findings = it.recommendation_findings(resolved, requests)
-    priced = cut_lineage(requests.where(F.coalesce(*[F.col(c) for c in it.PLAN_CELLS]).isNotNull()))
-    result = reprice(spark, priced, rules, snapshots, catalog, start=start)
-    return _with_findings(result, [intake_findings], catalog)
+
+def _requested(t: Tables) -> DataFrame:
+    return it.requested_rows(t.margin_sheet, t.requested_skus, t.product_catalog)
+
+
+def _approved(t: Tables) -> DataFrame:
+    return it.approved_recommendations(t.recommendations, t.product_catalog, market_consensus(t.market_history))
+
+
+def run_new_sku_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review table of the margin sheet: price, purchase share and margin per SKU and plan."""
+    return it.new_sku_summary(Tables(spark, data_dir).margin_sheet)
+
+
+def run_new_sku_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price requests for the requested products of the margin sheet."""
+    return it.new_sku_requests(_requested(Tables(spark, data_dir))).select(*it.REQUEST_COLUMNS)
+
+
+def recommendation_requests(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
+    """Price requests for approved recommendations; warns of approvals without any price."""
+    approved = cut_lineage(_approved(Tables(spark, data_dir)))
+    dropped = approved.where(~it.has_price()).count()
+    if dropped:
+        log.warning("%d approved recommendations have no price and were dropped", dropped)
+    return it.recommendation_requests(approved, run_ts or F.current_timestamp())
+
+
+def run_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendation_requests(spark, data_dir)
+
+
+def run_intake_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finding of both intakes, before their requests go to repricing."""
+    t = Tables(spark, data_dir)
+    new = it.new_sku_findings(t.margin_sheet, t.requested_skus, _requested(t))
+    return new.unionByName(it.recommendation_findings(_approved(t)))
+
+
+def _reprice(spark: SparkSession, t: Tables, requests: DataFrame, history: DataFrame | None) -> DataFrame:
+    sheet = cut_lineage(it.request_layout(requests))
+    return reprice(spark, sheet, t.plan_rules, history, t.product_catalog).upload.select(*STORE_UPLOAD_COLUMNS)
+
+
+def run_price_new_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload rows of the requested new products, which have no price history to check."""
+    return _reprice(spark, Tables(spark, data_dir), run_new_sku_requests(spark, data_dir), None)
+
+
+def run_apply_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload rows of the approved recommendations."""
+    t = Tables(spark, data_dir)
+    return _reprice(spark, t, recommendation_requests(spark, data_dir), t.price_snapshots)

@@ -77,12 +77,29 @@ def run_price_sessions(spark, data_dir):
     return kpi.price_sessions(tagged_input(spark, data_dir))
 
 
+def priced_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price sessions of the report periods, read without any orders."""
+    t = Tables(spark, data_dir)
+    end = report_end(t.price_snapshots)
+    return kpi.price_sessions(kpi.tag_periods(kpi.price_input(t.price_snapshots, t.product_catalog, end), end))
+
+
 def run_price_variation(spark, data_dir):
-    return kpi.price_variation(kpi.price_sessions(tagged_input(spark, data_dir)))
+    return kpi.price_variation(priced_sessions(spark, data_dir))
 
 
 def run_time_weighted_price(spark, data_dir):
-    return kpi.time_weighted_price(kpi.price_sessions(tagged_input(spark, data_dir)))
+    return kpi.time_weighted_price(priced_sessions(spark, data_dir))
+
+
+def run_price_period_deltas(spark, data_dir):
+    """How average prices and their variation moved from the prior period, per store, product and plan."""
+    return kpi.price_period_deltas(cut_lineage(priced_sessions(spark, data_dir)))
+
+
+def run_discount_history_audit(spark, data_dir):
+    """Every discount that went live, judged by whether it undercut recent prices."""
+    return history.discount_history_audit(Tables(spark, data_dir).price_snapshots)
 
 
 def run_kpi_period_deltas(spark, data_dir):
@@ -94,17 +111,11 @@ def run_dataset_profile(spark, data_dir):
 
 
 def kpi_report(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
-    """The whole report: per period, store and product the price, discount and order KPIs of
-    every plan with the dominant plan, and for the current periods the change against the prior
-    period of each order and discount KPI."""
-    # Eight aggregations read the tagged daily rows; they are written once to the
+    """The whole report: price, discount and order KPIs of products, subcategories and categories
+    for every period and store, with the change of each against the prior period."""
+    # Several aggregations read the tagged daily rows; they are written once to the
     # checkpoint folder instead of being recomputed or pinned in executor memory.
-    tagged = cut_lineage(tagged_input(spark, data_dir, end))
-    table = kpi.sku_kpi_table(tagged)
-    deltas = kpi.compare_periods(table)
-    current = F.when(F.col("window") == "7", "cur7").otherwise("cur28")
-    deltas = deltas.withColumn("period", current).drop("window")
-    return table.join(deltas, ["period", "store_parent", "product_sku"], "left")
+    return kpi.report_table(cut_lineage(tagged_input(spark, data_dir, end)))
 
 
 def run_kpi_report(spark, data_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentgrid.operators import market as mk
 from rentgrid.operators import market_history as mh
 from rentgrid.operators.outliers import flag_price_outliers, inliers
-from rentgrid.session import cut_lineage, output_root
+from rentgrid.session import cut_lineage, output_folder
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
 
@@ -106,23 +106,34 @@ def daily_market_prices(spark: SparkSession, data_dir: str, history_path: str |
 
 
 def run_daily_market_prices(spark, data_dir):
-    return daily_market_prices(spark, data_dir)
+    """Estimate and store every landed crawl day, then return the stored rows."""
+    path = output_folder(spark, data_dir, "daily_market_prices")
+    rows = daily_market_prices(spark, data_dir, path)
+    return sinks.read_market_history(spark, path).select(*rows.columns)
 
 
-def market_prices_top_sites(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    """The older job: after outlier removal, prefer each category's most frequent sites.
+def run_market_estimates_from_offers(spark, data_dir):
+    """The same estimates over all trusted offers, without outlier removal."""
+    t = Tables(spark, data_dir)
+    offers = cut_lineage(mk.flatten_offers(t.offer_pages))
+    trusted = cut_lineage(mk.trusted_offers(offers, t.site_trust, t.product_catalog))
+    rows = mk.market_estimates(trusted, mk.in_stock(offers))
+    rows = rows.withColumn("inhouse_price", F.col("inhouse_market_price").cast("double"))
+    return rows.select(
+        "crawl_date", "product_code", "name", "brand_name", "category_name", "inhouse_price", "number_sites", "trust_sum",
+        "category_mean_rank", "reliability_score", *mh.ESTIMATE_COLUMNS[:4], "range_lo", "range_hi", *mh.ESTIMATE_COLUMNS[4:])
+
+
+def market_prices_top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older job: after outlier removal, prefer each category's most frequent sites of the day.
 
-    Adds the brand and retailer prices from all in-stock offers of the day.
+    Covers every landed crawl day and adds the brand and retailer prices from all in-stock offers.
     """
     t = Tables(spark, data_dir)
-    day = day if day is not None else newest_page_day(t.offer_pages)
-    pages = t.offer_pages.where(F.col("crawl_date") == F.lit(day))
-    offers = mk.flatten_offers(pages)
+    offers = cut_lineage(mk.flatten_offers(t.offer_pages))
     trusted = mk.trusted_offers(offers, t.site_trust, t.product_catalog)
     kept = cut_lineage(inliers(flag_price_outliers(trusted)))
-    prices = mk.top_site_prices(kept)
-    named = mk.named_site_prices(offers).drop("crawl_date")
-    return prices.join(named, "product_code", "left").withColumn("crawl_date", F.lit(day))
+    return mk.top_site_prices(kept, by_day=True).join(mk.named_site_prices(offers), list(mk.OFFER_KEYS), "left")
 
 
 def run_market_prices_top_sites(spark, data_dir):
@@ -138,7 +149,7 @@ def market_consensus(spark: SparkSession, data_dir: str, as_of=None, out_path: s
 
 
 def run_market_consensus(spark, data_dir):
-    return market_consensus(spark, data_dir, out_path=f"{output_root(spark)}/market_consensus")
+    return market_consensus(spark, data_dir, out_path=output_folder(spark, data_dir, "market_consensus"))
 
 
 def run_latest_crawl(spark, data_dir):
@@ -151,7 +162,7 @@ def run_duplicate_history_rows(spark, data_dir):
 
 def store_market_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the market history by crawl day and return the stored table read back."""
-    path = path or f"{output_root(spark)}/market_history"
+    path = path or output_folder(spark, data_dir, "market_history")
     history = Tables(spark, data_dir).market_history
     sinks.write_market_history(history, path)
     stored = spark.read.parquet(path)

@@ -25,16 +25,11 @@ from rentgrid.operators import checks, history, review
 from rentgrid.operators import requests as rq
 from rentgrid.operators.batches import assign_batches, schedule_batches, sequence_numbers
 from rentgrid.operators.exclusions import campaign_conflicts, exclude_ab_targets
-from rentgrid.session import cut_lineage, output_root
+from rentgrid.operators.warning_log import warning_log_lines
+from rentgrid.session import cut_lineage, output_folder
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
 
-# Upload order of store targets: the store-code order of the publishing tool.
-UPLOAD_STORE_ORDER = (
-    "de", "at", "nl", "es", "us", "business_us", "business", "business_at", "business_nl", "business_es",
-)
-
-
 def default_as_of(snapshots: DataFrame):
     """The newest snapshot day: the default reference date of history checks."""
     return snapshots.agg(F.max("snapshot_date")).first()[0]
@@ -51,18 +46,14 @@ class RepriceResult:
     requests: DataFrame
 
 
-def _lines(spark: SparkSession, requests: DataFrame, rules: DataFrame, partners: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    clean = rq.clean_requests(requests)
-    priced = clean.where(F.coalesce(*[F.col(c) for c in rq.PLAN_COLUMNS]).isNotNull())
-    targets = rq.assign_partner_store(priced) if partners else rq.expand_stores(priced)
-    arrayed = rq.with_line_array(rq.attach_plan_rules(spark, targets, rules))
-    return clean, targets, arrayed
-
+def _findings(spark: SparkSession, raw: DataFrame, clean: DataFrame, targets: DataFrame, arrayed: DataFrame,
+              rules: DataFrame, snapshots: DataFrame | None, as_of=None, partners: tuple[str, ...] = PARTNERS) -> DataFrame:
+    """The findings of all checks in one table.
 
-def line_findings(spark: SparkSession, clean: DataFrame, targets: DataFrame, arrayed: DataFrame,
-                  lines: DataFrame, rules: DataFrame, medians: DataFrame, raw: DataFrame,
-                  partners: tuple[str, ...] = PARTNERS, optional_checks: bool = False) -> DataFrame:
-    """All findings of one run in one table; the optional checks are off by default."""
+    Without ``snapshots`` the checks against recent prices are left out. Both of them read one table
+    of trailing anchors, built only for products that have a line to check.
+    """
+    lines = rq.unpivot_prices(arrayed)
     parts = [
         checks.required_fields(clean),
         checks.taxonomy(spark, clean, rules),
@@ -76,50 +67,51 @@ def line_findings(spark: SparkSession, clean: DataFrame, targets: DataFrame, arr
         checks.charm_prices(lines),
         checks.minimum_prices(lines),
         checks.change_tags(clean),
+        checks.bulky_premium(arrayed),
         checks.margin_columns(spark, raw),
+        checks.discount_coverage(arrayed),
     ]
-    if medians is not None:
-        parts.append(checks.median_anchor(lines, medians))
-    unpriced = rq.unpriced_requests(clean)
-    parts.append(unpriced.select(*checks.finding("unpriced_request", "warning")))
-    if optional_checks:
-        parts += [checks.bulky_premium(arrayed), checks.discount_coverage(arrayed)]
+    if snapshots is not None:
+        as_of = as_of if as_of is not None else default_as_of(snapshots)
+        priced = lines.where("is_discount").select(F.col("sku").alias("product_sku")).distinct()
+        anchors = cut_lineage(history.trailing_anchors(snapshots.join(priced, "product_sku", "left_semi"), as_of))
+        keys = ["store_parent", "product_sku", "plan"]
+        parts += [
+            checks.median_anchor(lines, anchors.select(*keys, "median_high")),
+            checks.lowest_anchor(lines, anchors.select(*keys, "min_active", "min_high")),
+        ]
     return checks.union_findings(parts)
 
 
 def upload_rows(arrayed: DataFrame, partners: bool, start=None) -> DataFrame:
     """Upload layout: one row per request and store, cells of disallowed plans blanked,
-    numbered in upload order, cut into batches of 100 and scheduled 10 s apart."""
+    numbered by store code and request (partners: by request), cut into batches of 100 and scheduled 10 s apart."""
     cells = {
         f"plan{p}": F.when(F.array_contains("allowed_plans", F.lit(p)), F.col(f"lines")[i]["cell"])
         for i, p in enumerate(PLANS)
     }
-    rank = F.lit(len(UPLOAD_STORE_ORDER))
-    for i, s in reversed(list(enumerate(UPLOAD_STORE_ORDER))):
-        rank = F.when(F.col("store") == s, F.lit(i)).otherwise(rank)
     base = arrayed.select(
         "row_id", "sku", "store", "partner_name", F.col("new").alias("newness") if "new" in arrayed.columns
         else F.lit(None).cast("string").alias("newness"),
         *[v.alias(k) for k, v in cells.items()], "price_change_tag",
         *[F.col(c) for c in MARGIN_COLUMNS if c in arrayed.columns],
-        rank.alias("_store_rank"),
     )
-    order = ["row_id"] if partners else ["_store_rank", "row_id"]
+    order = ["row_id"] if partners else ["store", "row_id"]
     numbered = sequence_numbers(base, order)
     batched = assign_batches(numbered, "position", UPLOAD_BATCH_ROWS, first=0)
     scheduled = schedule_batches(batched, start, UPLOAD_BATCH_STEP_SECONDS)
-    return scheduled.withColumnRenamed("store", "store_code").drop("_store_rank")
+    return scheduled.withColumnRenamed("store", "store_code")
 
 
 def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshots: DataFrame | None,
             catalog: DataFrame, partners: bool = False, as_of=None, start=None,
-            partner_names: tuple[str, ...] = PARTNERS, optional_checks: bool = False,
-            ab_groups: DataFrame | None = None, campaigns: DataFrame | None = None,
+            partner_names: tuple[str, ...] = PARTNERS, ab_groups: DataFrame | None = None, campaigns: DataFrame | None = None,
             campaign_action: str = "remove") -> RepriceResult:
     """Validate and lay out one batch of price requests for store or partner targets.
 
-    Without ``snapshots`` (new products have no price history) the median
-    anchor check is left out. SKUs in the target group of ``ab_groups`` are
+    Without ``snapshots`` (new products have no price history) the checks
+    against recent prices are left out. Requests without any price are reported
+    and not uploaded; their targets are checked all the same. SKUs in the target group of ``ab_groups`` are
     held back; SKUs in live ``campaigns`` are removed, kept or cancel the
     batch (``campaign_action``); both are reported as ``info`` findings.
     """
@@ -131,28 +123,20 @@ def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshot
         requests, conflicts = campaign_conflicts(requests, campaigns, campaign_action)
         held_back.append(conflicts.select(*checks.finding(f"campaign_{campaign_action}", "info")))
     raw = requests
-    target_rows = rq.clean_requests(requests).where(
-        F.col("partner_name").isNotNull() if partners else F.col("partner_name").isNull()
-    )
-    clean, targets, arrayed = _lines(spark, requests, rules, partners)
+    clean = rq.clean_requests(requests)
     clean = clean.where(F.col("partner_name").isNotNull() if partners else F.col("partner_name").isNull())
-    if partners:
-        valid = targets.where(F.trim("partner_name").isin(*partner_names))
-        arrayed = arrayed.join(valid.select("row_id"), "row_id", "left_semi")
-    arrayed = cut_lineage(arrayed)
-    lines = rq.unpivot_prices(arrayed)
-    medians = None
-    if snapshots is not None:
-        if as_of is None:
-            as_of = default_as_of(snapshots)
-        medians = history.median_high(snapshots, as_of)
-    findings = line_findings(spark, clean, targets, arrayed, lines, rules, medians, raw,
-                             partner_names, optional_checks)
-    if held_back:
-        findings = checks.union_findings([findings, *held_back])
+    targets = rq.assign_partner_store(clean) if partners else rq.expand_stores(clean)
+    # Every check and the upload read the request-store rows; they are written once.
+    arrayed = cut_lineage(rq.with_line_array(rq.attach_plan_rules(spark, targets, rules)))
+    findings = _findings(spark, raw, clean, targets, arrayed, rules, snapshots, as_of, partner_names)
+    unpriced = rq.unpriced_requests(clean).select(*checks.finding("unpriced_request", "warning"))
+    findings = checks.union_findings([findings, unpriced, *held_back])
     summary = review.summarize_findings(findings, catalog)
-    upload = upload_rows(arrayed, partners, start)
-    return RepriceResult(lines=lines, findings=findings, summary=summary, upload=upload, requests=target_rows)
+    offered = arrayed.where(F.coalesce(*[F.col(c) for c in rq.PLAN_COLUMNS]).isNotNull())
+    if partners:
+        offered = offered.where(F.trim("partner_name").isin(*partner_names))
+    return RepriceResult(lines=rq.unpivot_prices(offered), findings=findings, summary=summary,
+                         upload=upload_rows(offered, partners, start), requests=clean)
 
 
 STORE_UPLOAD_COLUMNS = (
@@ -173,8 +157,8 @@ def publish(result: RepriceResult, out_dir: str, run_id: str, user: str, logged_
     """Write upload batch files and the audit tables of one run.
 
     Refuses, writing nothing, while any error exists or warnings are not
-    acknowledged. A rerun with the same ``run_id`` and ``label`` replaces its
-    files and audit rows.
+    acknowledged. A rerun with the same ``run_id`` replaces all its files and
+    audit rows.
     """
     counts = {r["severity"]: r["n"] for r in result.findings.groupBy("severity").agg(F.count(F.lit(1)).alias("n")).collect()}
     if counts.get("error", 0):
@@ -183,12 +167,11 @@ def publish(result: RepriceResult, out_dir: str, run_id: str, user: str, logged_
         raise PublishRefused(f"{counts['warning']} warnings not acknowledged; nothing written")
     upload = result.upload
     layout = [c for c in upload.columns if c not in MARGIN_COLUMNS]
-    sinks.write_upload_batches(upload.select(*layout), f"{out_dir}/uploads/run_id={run_id}", label)
-    sinks.append_audit(sinks.price_change_rows(upload, run_id, user, logged_at), f"{out_dir}/audit/price_changes")
-    if all(c in upload.columns for c in MARGIN_COLUMNS):
-        sinks.append_audit(sinks.margin_rows(upload, run_id, user, logged_at), f"{out_dir}/audit/margins")
-    sinks.append_audit(sinks.warning_rows(result.findings, run_id, user, logged_at, acknowledge_warnings),
-                       f"{out_dir}/audit/warnings")
+    sinks.write_upload_batches(upload.select(*layout), f"{out_dir}/uploads", run_id, label)
+    sinks.write_run(sinks.price_change_rows(upload, run_id, user, logged_at), f"{out_dir}/audit/price_changes", run_id)
+    sinks.write_run(sinks.margin_rows(upload, run_id, user, logged_at), f"{out_dir}/audit/margins", run_id)
+    sinks.write_run(sinks.warning_rows(result.findings, run_id, user, logged_at, acknowledge_warnings),
+                    f"{out_dir}/audit/warnings", run_id)
 
 
 # Jobs over the stored tables ------------------------------------------------
@@ -307,40 +290,9 @@ def run_discount_classification(spark, data_dir):
 
 
 def all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finding of store and partner requests: the union of all checks.
-
-    The request-store rows with their plan rules feed a dozen checks; they are
-    written once to the checkpoint folder so each check reads them instead of
-    re-deriving them from the sheet.
-    """
+    """Every finding of store and partner requests: the union of all checks."""
     t, clean, targets, arrayed, _ = _all_lines(spark, data_dir)
-    arrayed = cut_lineage(arrayed)
-    lines = rq.unpivot_prices(arrayed)
-    snaps = t.price_snapshots
-    as_of = default_as_of(snaps)
-    # Both history checks read one small table of trailing anchors per store, product and plan.
-    anchors = cut_lineage(history.trailing_anchors(snaps, as_of))
-    keys = ["store_parent", "product_sku", "plan"]
-    parts = [
-        checks.required_fields(clean),
-        checks.taxonomy(spark, clean, t.plan_rules),
-        checks.unknown_targets(targets),
-        checks.missing_rules(spark, targets, t.plan_rules),
-        checks.missing_prices(lines),
-        checks.discount_cells(lines),
-        checks.active_hierarchy(arrayed),
-        checks.high_hierarchy(arrayed),
-        checks.rrp_band(lines),
-        checks.charm_prices(lines),
-        checks.minimum_prices(lines),
-        checks.change_tags(clean),
-        checks.bulky_premium(arrayed),
-        checks.margin_columns(spark, t.price_requests),
-        checks.discount_coverage(arrayed),
-        checks.median_anchor(lines, anchors.select(*keys, "median_high")),
-        checks.lowest_anchor(lines, anchors.select(*keys, "min_active", "min_high")),
-    ]
-    return checks.union_findings(parts)
+    return _findings(spark, t.price_requests, clean, targets, cut_lineage(arrayed), t.plan_rules, t.price_snapshots)
 
 
 def run_findings_summary(spark, data_dir):
@@ -371,16 +323,15 @@ def reprice_and_publish(spark: SparkSession, data_dir: str, partners: bool, out_
                         acknowledge_warnings: bool = False) -> tuple[RepriceResult, bool]:
     """Reprice the stored request sheet, store the run's findings table and try to publish.
 
-    The findings are always written (partitioned by run id, replaced on a
+    The findings are always written (a folder for each run id, replaced on a
     rerun). Publishing writes batch files and audit rows only when no error
     exists and warnings are acknowledged; the flag says whether it did.
     """
-    out_dir = out_dir or f"{output_root(spark)}/{'partner' if partners else 'store'}_prices"
+    out_dir = out_dir or output_folder(spark, data_dir, "partner_prices" if partners else "store_prices")
     result = _reprice_tables(spark, data_dir, partners=partners, start=start)
-    findings_path = f"{out_dir}/findings"
-    sinks.write_report(result.findings.withColumn("run_id", F.lit(run_id)), findings_path, by=["run_id"])
     # Later steps read the stored findings instead of running every check again.
-    stored = spark.read.parquet(findings_path).where(F.col("run_id") == run_id).select(*result.findings.columns)
+    sinks.write_run(result.findings, f"{out_dir}/findings", run_id)
+    stored = sinks.read_run(spark, f"{out_dir}/findings", run_id, result.findings.schema)
     result = RepriceResult(lines=result.lines, findings=stored, summary=review.summarize_findings(stored, _catalog(spark, data_dir)),
                            upload=result.upload, requests=result.requests)
     try:
@@ -405,23 +356,43 @@ def run_reprice_partner_prices(spark, data_dir):
     return result.upload.select(*PARTNER_UPLOAD_COLUMNS)
 
 
+def _audit(spark: SparkSession, data_dir: str, rows_of, name: str, run_id: str, user: str, logged_at, start, out_path: str | None) -> DataFrame:
+    """Store audit rows of both repricing jobs' uploads as one run and return them as stored."""
+    t = Tables(spark, data_dir)
+    store, partner = (
+        reprice(spark, t.price_requests, t.plan_rules, None, t.product_catalog, partners=p, start=start).upload for p in (False, True))
+    rows = rows_of(store.withColumn("partner_name", F.lit(None).cast("string")), run_id, user, logged_at)
+    rows = rows.unionByName(rows_of(partner, run_id, user, logged_at))
+    path = out_path or output_folder(spark, data_dir, f"audit/{name}")
+    sinks.write_run(rows, path, run_id)
+    return sinks.read_run(spark, path, run_id, rows.schema)
+
+
 def price_change_log(spark, data_dir, run_id: str = "run", user: str = "pricing", logged_at=None, start=None,
                      out_path: str | None = None) -> DataFrame:
-    """Audit rows of both repricing jobs' upload rows for one run, appended to the
-    audit table (partitioned by run id, so a rerun of the run id replaces them)."""
-    store = _reprice_tables(spark, data_dir, partners=False, start=start).upload
-    partner = _reprice_tables(spark, data_dir, partners=True, start=start).upload
-    rows = sinks.price_change_rows(store.withColumn("partner_name", F.lit(None).cast("string")), run_id, user, logged_at)
-    rows = rows.unionByName(sinks.price_change_rows(partner, run_id, user, logged_at))
-    path = out_path or f"{output_root(spark)}/audit/price_changes"
-    sinks.append_audit(rows, path)
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*rows.columns)
+    """Audit rows of every price change that both repricing jobs upload; a rerun replaces its run."""
+    return _audit(spark, data_dir, sinks.price_change_rows, "price_changes", run_id, user, logged_at, start, out_path)
+
+
+def margin_change_log(spark, data_dir, run_id: str = "run", user: str = "pricing", logged_at=None, start=None,
+                      out_path: str | None = None) -> DataFrame:
+    """The expected margins behind the same price changes; a rerun replaces its run."""
+    return _audit(spark, data_dir, sinks.margin_rows, "margins", run_id, user, logged_at, start, out_path)
 
 
 def run_price_change_log(spark, data_dir):
     return price_change_log(spark, data_dir)
 
 
+def run_margin_change_log(spark, data_dir):
+    return margin_change_log(spark, data_dir)
+
+
+def run_warning_log_lines(spark, data_dir):
+    """Logged warnings by line, with the SKUs and stores that each names."""
+    return warning_log_lines(Tables(spark, data_dir).warning_log)
+
+
 def impute_bulky(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fill a missing bulky flag from the product's size listing (exact SKU match)."""
     sizes = catalog.select(F.col("product_sku").alias("_sku"), F.lower(F.trim("size")).alias("_size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import stock
-from rentgrid.session import output_root
+from rentgrid.session import output_folder
 from rentgrid.sources import sinks
 from rentgrid.sources.tables import Tables
 
@@ -35,7 +35,7 @@ def stock_review(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 
 def run_stock_review(spark, data_dir):
-    return stock_review(spark, data_dir, out_path=f"{output_root(spark)}/stock_review")
+    return stock_review(spark, data_dir, out_path=output_folder(spark, data_dir, "stock_review"))
 
 
 def run_cluster_profile(spark, data_dir):

@@ -5,14 +5,10 @@ from __future__ import annotations
 
 from rentgrid.plans.repricing_sql import PARTNER_NAMES, PRICE_LINES_BASE
 
-# Upload order of store targets: the store-code order of the publishing tool.
-_STORE_RANK = ", ".join(f"('{s}', {i})" for i, s in enumerate(
-    ("de", "at", "nl", "es", "us", "business_us", "business", "business_at", "business_nl", "business_es")))
 _CELLS = ",\n    ".join(f"max(CASE WHEN plan = {p} AND allowed THEN cell END) AS plan{p}" for p in (1, 3, 6, 12, 18, 24))
 _PLAN_COLS = ", ".join(f"u.plan{p}" for p in (1, 3, 6, 12, 18, 24))
 
 UPLOAD_CTE = f"""{PRICE_LINES_BASE},
-store_rank(store, rk) AS (VALUES {_STORE_RANK}),
 priced AS (
   SELECT row_id FROM clean WHERE COALESCE(plan1, plan3, plan6, plan12, plan18, plan24) IS NOT NULL
 ),
@@ -23,12 +19,11 @@ upload_cells AS (
 ),
 upload AS (
   SELECT u.row_id, c.sku, c.partner_name, u.store AS store_code, NULLIF(trim(pr.new), '') AS newness, {_PLAN_COLS},
-    c.price_change_tag, c.partner_name IS NOT NULL AS is_partner, COALESCE(sr.rk, 10) AS rk
+    c.price_change_tag, c.partner_name IS NOT NULL AS is_partner
   FROM upload_cells u JOIN clean c USING (row_id) JOIN price_requests pr USING (row_id)
-  LEFT JOIN store_rank sr ON sr.store = u.store
 ),
 store_upload AS (
-  SELECT *, CAST(floor((row_number() OVER (ORDER BY rk, row_id) - 1) / 100) AS INTEGER) AS batch,
+  SELECT *, CAST(floor((row_number() OVER (ORDER BY store_code, row_id) - 1) / 100) AS INTEGER) AS batch,
     CAST(NULL AS TIMESTAMP) AS scheduled_for
   FROM upload WHERE NOT is_partner
 ),

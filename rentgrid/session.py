@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "rentgrid") -> SparkSession:
@@ -51,18 +51,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned as it is and the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def output_root(spark: SparkSession) -> str:
     """Where jobs publish when no path is given: ``spark.rentgrid.output.dir`` if set,
     else a folder under the checkpoint folder."""
     configured = spark.conf.get("spark.rentgrid.output.dir", None)
     return configured or f"{checkpoint_dir(spark).rstrip('/')}/rentgrid-output"
+
+
+def output_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A job's output folder for one data folder, so that two data folders never share results."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}-{tag}"

@@ -12,6 +12,7 @@ TABLES = (
     "product_catalog", "price_requests", "plan_rules", "price_snapshots",
     "subscriptions", "offer_pages", "site_trust", "market_history", "inventory",
     "ladder_segments", "insurance_bands", "ladder_points",
+    "margin_sheet", "requested_skus", "recommendations", "warning_log",
 )
 
 

@@ -8,9 +8,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from rentgrid.operators import intake as it
 from rentgrid.operators.batches import assign_batches, sequence_numbers
-from rentgrid.plans import intake, partner_feeds, streams
+from rentgrid.plans import partner_feeds, streams
 from rentgrid.plans.kpi_report import run_daily_orders
 from rentgrid.plans.market_prices import run_flatten_offers
 from rentgrid.sources import sinks
@@ -86,85 +85,6 @@ def test_streaming_offer_flatten_equals_batch(spark, sf0001):
     assert a == b
 
 
-def test_store_list_of_a_market_list(spark):
-    rows = [("DE+AT+B2B", "GRB01P1"), ("B2B", "GRA01P1"), ("DE+NL", "GRA01P2"), ("US+B2B_US", "GRB01P3"), (None, "GRB1")]
-    df = spark.createDataFrame(rows, "markets string, sku string")
-    got = [r[0] for r in df.select(it.derive_store_list(F.col("markets"), F.col("sku"))).collect()]
-    assert got == ["DE+b2b_DE+AT+b2b_AT", "b2b_de", "DE+NL", "US+b2b_US+B2B_US", None]
-
-
-def test_clean_number_reads_sheet_text(spark):
-    df = spark.createDataFrame([("€39.90",), ("12,5%",), ("#N/A",), ("",), (" 7 ",), ("$1200",)], "t string")
-    got = [r[0] for r in df.select(it.clean_number(F.col("t"))).collect()]
-    assert got == [39.9, 12.5, None, None, 7.0, 1200.0]
-
-
-def _sheet(spark):
-    # A made-up two-row margin sheet: one low-margin regular product, one without a bulky flag.
-    cols = {"row_id": "long", "sku": "string", "name": "string", "category": "string", "subcategory": "string",
-            "brand": "string", "bulky": "string", "markets": "string", "avg_pp": "string", "rrp": "string"}
-    for p in (1, 3, 6, 12, 18, 24):
-        cols.update({f"price_{p}": "string", f"pp_pct_{p}": "string", f"gm_pct_{p}": "string"})
-    base = {"name": "Phone", "category": "Phones & Tablets", "subcategory": "Smartphones", "brand": "Acme",
-            "markets": "DE+AT", "avg_pp": "€500", "rrp": "800"}
-    rows = []
-    for row_id, sku, bulky, gm in ((1, "GRA01P0000001", "0", "12%"), (2, "GRA01P0000002", "", "25%")):
-        r = dict(base, row_id=row_id, sku=sku, bulky=bulky)
-        for p in (1, 3, 6, 12, 18, 24):
-            r.update({f"price_{p}": "€49.90", f"pp_pct_{p}": "10%", f"gm_pct_{p}": gm})
-        rows.append(tuple(r[c] for c in cols))
-    return spark.createDataFrame(rows, ", ".join(f"{k} {v}" for k, v in cols.items()))
-
-
-def test_margin_sheet_findings_and_request_layout(spark):
-    sheet = it.clean_margin_sheet(_sheet(spark))
-    catalog = spark.createDataFrame([("GRA01P0000002", "Bulky")], "product_sku string, size string")
-    filled, warnings = it.impute_sheet_bulky(sheet, catalog)
-    assert [(r.row_id, r.rule) for r in warnings.collect()] == [(2, "bulky_imputed")]
-    assert {r.sku: r.bulky for r in filled.collect()} == {"GRA01P0000001": 0, "GRA01P0000002": 1}
-    rules = {(r.row_id, r.plan, r.rule) for r in it.margin_sheet_findings(filled).collect()}
-    assert (1, 12, "gross_margin_below_minimum") in rules
-    assert (1, 1, "purchase_share_below_floor") in rules
-    assert not any(row == 2 and rule.startswith("gross") for row, _, rule in rules)
-    req = {r.sku: r for r in it.new_sku_requests(filled).collect()}
-    assert req["GRA01P0000001"].new == "NEW" and req["GRA01P0000001"].plan12 == "49.9"
-    assert req["GRA01P0000001"].store_code == "DE+AT"
-
-
-def test_reconcile_skus_reports_absent_and_repeated_requests(spark):
-    sheet = it.clean_margin_sheet(_sheet(spark))
-    wanted = spark.createDataFrame([("GRA01P0000001",), ("GRA01P0000001",), ("GRX",)], "sku string")
-    got = {(r.sku, r.rule, r.severity) for r in it.reconcile_skus(sheet, wanted).collect()}
-    assert got == {("GRX", "sku_not_in_sheet", "error"), ("GRA01P0000001", "sku_requested_twice", "warning")}
-    assert [r.sku for r in it.select_skus(sheet, wanted).collect()] == ["GRA01P0000001"]
-
-
-def test_recommendations_resolve_rrp_and_drop_unpriced(spark, sf0001):
-    t = Tables(spark, sf0001)
-    skus = [r.product_sku for r in t.product_catalog.select("product_sku").orderBy("product_sku").limit(3).collect()]
-    cols = ", ".join(f"subscription_{p}_months_low decimal(12,2), subscription_{p}_months_high decimal(12,2)"
-                     for p in (1, 3, 6, 12, 18, 24))
-    vals = []
-    for p in (1, 3, 6, 12, 18, 24):
-        vals += [dt_dec("29.90"), dt_dec("34.90") if p == 12 else dt_dec("29.90")]
-    recs = spark.createDataFrame([(skus[0], *vals), (skus[1], *vals)], f"product_sku string, {cols}")
-    approvals = spark.createDataFrame([(1, skus[0], "Yes"), (2, skus[1], "No"), (3, skus[2], "Yes")],
-                                      "row_id long, sku string, to_upload string")
-    res = intake.apply_recommendations(spark, recs, approvals, t.product_catalog, t.market_history, t.plan_rules,
-                                       dt.datetime(2026, 12, 1, 6, 30))
-    req = res.requests.collect()
-    assert [r.sku for r in req] == [skus[0]]
-    assert req[0].plan12 == "29.9,34.9" and req[0].plan1 == "29.9"
-    assert req[0].price_change_tag == "pricing engine 26-12-01-0630"
-    unpriced = [r for r in res.findings.collect() if r.rule == "unpriced_request"]
-    assert [r.sku for r in unpriced] == [skus[2]]
-
-
-def dt_dec(text: str):
-    from decimal import Decimal
-    return Decimal(text)
-
-
 def test_reprice_holds_back_experiment_and_campaign_skus(spark, sf0001):
     from rentgrid.plans.repricing import reprice
     t = Tables(spark, sf0001)

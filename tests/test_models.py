@@ -81,15 +81,15 @@ def test_stock_clusters_separate_blobs_and_survive_repartitioning(spark):
     assert labels["u000"] == 0
 
 
-def test_stock_clusters_split_buckets_like_one_pass(spark):
+def test_stock_clusters_do_not_depend_on_the_size_of_the_table(spark):
     rng = np.random.default_rng(9)
     points = [("EU", "audio", "headphones", f"v{i:04d}", *(rng.normal(0, 0.1, len(stock.Z)) + (i % 2) * 20).tolist())
               for i in range(120)]
-    z = _z_frame(spark, points)
-    one = {r.variant_sku: r.cluster_label for r in stock.cluster_stock(z).collect()}
-    many = {r.variant_sku: r.cluster_label for r in stock.cluster_stock(z, rows_per_bucket=25).collect()}
-    assert one == many
-    assert set(one.values()) == {0, 1}
+    more = [("EU", f"other{i % 7}", "headphones", f"w{i:05d}", *rng.normal(0, 3, len(stock.Z)).tolist()) for i in range(5000)]
+    alone = {r.variant_sku: r.cluster_label for r in stock.cluster_stock(_z_frame(spark, points)).collect()}
+    among = {r.variant_sku: r.cluster_label for r in stock.cluster_stock(_z_frame(spark, points + more)).collect()}
+    assert alone == {k: among[k] for k in alone}
+    assert set(alone.values()) == {0, 1}
 
 
 def _brute_force(cands: dict[int, list[Decimal]], mkt: Decimal):

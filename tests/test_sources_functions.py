@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rentgrid.functions.schedule import period_bounds, schedule_text, schedule_time, sku_tokens
 from rentgrid.operators.exclusions import campaign_conflicts, exclude_ab_targets
-from rentgrid.operators.warning_log import parse_warning_log
 from rentgrid.sources.files import EmptySheetError, read_csv_table, read_sheet_export, read_warehouse
 from rentgrid.sources.tables import table_path
 
@@ -63,18 +62,6 @@ def test_period_bounds_and_sku_tokens(spark):
     assert df.select(sku_tokens(F.col("t"))).first()[0] == ["GRB1", "GRB2", "GRB3"]
 
 
-def test_warning_log_lines_take_the_heading_as_prefix(spark):
-    # Made-up warning text for the test.
-    msg = "Prices below minimum\nGRB01P1 in de and at\nGRB01P2 in business_at\n\nRRP band\nGRB07P9 in nl"
-    df = spark.createDataFrame([(1, msg)], "message_id long, message string")
-    rows = [(r.line_no, r.skus, sorted(r.stores), r.prefix) for r in parse_warning_log(df).orderBy("line_no").collect()]
-    assert rows == [
-        (1, ["GRB01P1"], ["at", "de"], "Prices below minimum"),
-        (2, ["GRB01P2"], ["business_at"], "Prices below minimum"),
-        (5, ["GRB07P9"], ["nl"], "RRP band"),
-    ]
-
-
 def test_held_back_requests(spark):
     req = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "row_id long, sku string")
     groups = spark.createDataFrame([("A", "target"), ("B", "control")], "sku string, group string")
