@@ -73,11 +73,10 @@ LOSS_FALLBACK_LADDERS_SQL = f"""
 WITH {BOUNDS_CTE},
 ok AS (SELECT *, 0.957 - total_cost / (CAST(p_max AS DOUBLE) * plan) AS margin FROM bounded WHERE status = 'ok'),
 falls AS (
-  SELECT cat_brand, category, sub_category, brand, mkt_price FROM ok
+  SELECT cat_brand, sub_category, mkt_price FROM ok
   GROUP BY ALL HAVING bool_or(plan IN (1, 3, 6, 12) AND margin < 0)
 )
 SELECT o.cat_brand, o.sub_category, o.mkt_price, o.plan, CAST(o.p_max AS DECIMAL(12,2)) AS price,
   CAST({_shares("maximum").replace("plan", "o.plan")} AS DOUBLE) AS share, o.margin
-FROM ok o JOIN falls f ON f.cat_brand = o.cat_brand AND f.category = o.category
-  AND f.sub_category = o.sub_category AND f.brand = o.brand AND f.mkt_price = o.mkt_price
+FROM ok o JOIN falls f ON f.cat_brand = o.cat_brand AND f.sub_category = o.sub_category AND f.mkt_price = o.mkt_price
 """
