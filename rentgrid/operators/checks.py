@@ -47,14 +47,16 @@ def union_findings(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _rule_rows(df: DataFrame, checks: list[tuple[Column, str]], severity: str,
-               store: Column | None = None, plan: Column | None = None) -> DataFrame:
+# What fails, the rule's name and its severity.
+Rule = tuple[Column, str, str]
+
+
+def _rule_rows(df: DataFrame, rules: list[Rule], store: Column | None = None, plan: Column | None = None) -> DataFrame:
     """One finding per row and failed rule, from one pass over ``df``."""
-    failed = F.filter(
-        F.array(*[F.when(cond, F.lit(rule)) for cond, rule in checks]), lambda r: r.isNotNull()
-    )
-    exploded = df.select("*", F.explode(failed).alias("_rule"))
-    return exploded.select(*finding(F.col("_rule"), severity, store, plan))
+    failed = F.array_compact(F.array(*[
+        F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(severity).alias("severity"))) for test, rule, severity in rules]))
+    columns = finding("", "", store, plan)[:4]
+    return df.select(*columns, F.inline(failed))
 
 
 # Request-level checks -------------------------------------------------------
@@ -63,13 +65,13 @@ def required_fields(clean: DataFrame) -> DataFrame:
     """Errors for fields a price change needs: SKU with its marker, taxonomy, bulky 0/1, RRP."""
     sku, rrp, bulky = F.col("sku"), F.col("rrp"), F.col("bulky")
     checks = [
-        (sku.isNull() | ~sku.contains(SKU_MARKER), "sku_missing"),
-        (F.col("category").isNull(), "category_missing"),
-        (F.col("subcategory").isNull(), "subcategory_missing"),
-        (bulky.isNull() | ~bulky.isin(0, 1), "bulky_invalid"),
-        (rrp.isNull() | (rrp == 0), "rrp_missing"),
+        (sku.isNull() | ~sku.contains(SKU_MARKER), "sku_missing", "error"),
+        (F.col("category").isNull(), "category_missing", "error"),
+        (F.col("subcategory").isNull(), "subcategory_missing", "error"),
+        (bulky.isNull() | ~bulky.isin(0, 1), "bulky_invalid", "error"),
+        (rrp.isNull() | (rrp == 0), "rrp_missing", "error"),
     ]
-    return _rule_rows(clean, checks, "error")
+    return _rule_rows(clean, checks)
 
 
 def taxonomy(spark: SparkSession, clean: DataFrame, rules: DataFrame) -> DataFrame:
@@ -83,10 +85,10 @@ def taxonomy(spark: SparkSession, clean: DataFrame, rules: DataFrame) -> DataFra
     rows = rows.join(cats, rows["_c"] == cats["_v"], "left").drop("_v")
     rows = rows.join(subs, rows["_s"] == subs["_v"], "left").drop("_v")
     checks = [
-        (F.col("_cat_known").isNull(), "unknown_category"),
-        (F.col("_sub_known").isNull(), "unknown_subcategory"),
+        (F.col("_cat_known").isNull(), "unknown_category", "error"),
+        (F.col("_sub_known").isNull(), "unknown_subcategory", "error"),
     ]
-    return _rule_rows(rows, checks, "error")
+    return _rule_rows(rows, checks)
 
 
 def unknown_targets(targets: DataFrame, partners: tuple[str, ...] = PARTNERS) -> DataFrame:
@@ -124,25 +126,27 @@ def margin_columns(spark: SparkSession, requests: DataFrame) -> DataFrame:
 
 
 # Line-level checks ----------------------------------------------------------
+#
+# The rules of one kind of row are kept as lists, so that a whole review tests all of them in one
+# pass while each check can still be run alone.
 
-def missing_prices(lines: DataFrame) -> DataFrame:
-    """Warnings where an allowed plan has no usable price, which takes it off sale."""
-    bad = lines.where(F.col("allowed") & F.col("active").isNull())
-    return bad.select(*finding("missing_price", "warning", F.col("store"), F.col("plan")))
+def _line_rows(lines: DataFrame, rules: list[Rule]) -> DataFrame:
+    return _rule_rows(lines, rules, F.col("store"), F.col("plan"))
 
 
-def discount_cells(lines: DataFrame) -> DataFrame:
-    """Errors where a discounted cell's active price is not below its high price."""
-    d = lines.where(F.col("allowed") & F.col("is_discount"))
-    checks = [
-        (F.col("active") > F.col("high"), "active_above_high"),
-        (F.col("active") == F.col("high"), "active_equals_high"),
+def _missing_price_rules() -> list[Rule]:
+    return [(F.col("allowed") & F.col("active").isNull(), "missing_price", "warning")]
+
+
+def _discount_cell_rules() -> list[Rule]:
+    shown = F.col("allowed") & F.col("is_discount")
+    return [
+        (shown & (F.col("active") > F.col("high")), "active_above_high", "error"),
+        (shown & (F.col("active") == F.col("high")), "active_equals_high", "error"),
     ]
-    return _rule_rows(d, checks, "error", F.col("store"), F.col("plan"))
 
 
-def rrp_band(lines: DataFrame) -> DataFrame:
-    """Warnings for active prices at or beyond the plan's share-of-RRP band, in exact decimal."""
+def _rrp_band_rules() -> list[Rule]:
     rrp = F.col("rrp").cast("decimal(18,6)")
     low = F.lit(None).cast("decimal(10,4)")
     high = F.lit(None).cast("decimal(10,4)")
@@ -150,65 +154,90 @@ def rrp_band(lines: DataFrame) -> DataFrame:
         low = F.when(F.col("plan") == p, F.lit(lo).cast("decimal(10,4)")).otherwise(low)
         high = F.when(F.col("plan") == p, F.lit(hi).cast("decimal(10,4)")).otherwise(high)
     signed = F.col("active") * F.signum(rrp).cast("int")
-    scale = F.abs(rrp)
-    rows = lines.where(F.col("active").isNotNull() & rrp.isNotNull() & (rrp != 0))
-    checks = [
-        (signed <= scale * low, "rrp_too_cheap"),
-        (signed >= scale * high, "rrp_too_dear"),
+    return [
+        ((rrp != 0) & (signed <= F.abs(rrp) * low), "rrp_too_cheap", "warning"),
+        ((rrp != 0) & (signed >= F.abs(rrp) * high), "rrp_too_dear", "warning"),
     ]
-    return _rule_rows(rows, checks, "warning", F.col("store"), F.col("plan"))
+
+
+def _charm_rules() -> list[Rule]:
+    return [((F.col("active") % 1) != F.lit(CHARM_CENTS), "not_charm", "warning")]
+
+
+def _minimum_rules(floor=MINIMUM_PRICE) -> list[Rule]:
+    return [(F.col("active") < F.lit(floor), "below_minimum", "warning")]
+
+
+def missing_prices(lines: DataFrame) -> DataFrame:
+    """Warnings where an allowed plan has no usable price, which takes it off sale."""
+    return _line_rows(lines, _missing_price_rules())
+
+
+def discount_cells(lines: DataFrame) -> DataFrame:
+    """Errors where a discounted cell's active price is not below its high price."""
+    return _line_rows(lines, _discount_cell_rules())
+
+
+def rrp_band(lines: DataFrame) -> DataFrame:
+    """Warnings for active prices at or beyond the plan's share-of-RRP band, in exact decimal."""
+    return _line_rows(lines, _rrp_band_rules())
 
 
 def charm_prices(lines: DataFrame) -> DataFrame:
     """Warnings for active prices whose cents are not exactly .90."""
-    bad = lines.where(F.col("active").isNotNull() & ((F.col("active") % 1) != F.lit(CHARM_CENTS)))
-    return bad.select(*finding("not_charm", "warning", F.col("store"), F.col("plan")))
+    return _line_rows(lines, _charm_rules())
 
 
 def minimum_prices(lines: DataFrame, floor=MINIMUM_PRICE) -> DataFrame:
     """Warnings for active prices under the minimum monthly price."""
-    bad = lines.where(F.col("active") < F.lit(floor))
-    return bad.select(*finding("below_minimum", "warning", F.col("store"), F.col("plan")))
+    return _line_rows(lines, _minimum_rules(floor))
+
+
+def all_line_checks(lines: DataFrame) -> DataFrame:
+    """All checks of single price lines in one pass."""
+    return _line_rows(lines, [
+        *_missing_price_rules(), *_discount_cell_rules(), *_rrp_band_rules(), *_charm_rules(), *_minimum_rules()])
 
 
-def _adjacent_pairs(arrayed: DataFrame) -> DataFrame:
-    """Each plan beside the next shorter one, from the line array (no shuffle)."""
+def _pair_rows(arrayed: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Rules on each plan beside the next shorter one, from the line array (no shuffle)."""
     pairs = F.array(*[
         F.struct(F.col("lines")[i - 1].alias("short"), F.col("lines")[i].alias("long"))
         for i in range(1, len(PLANS))
     ])
-    return arrayed.select("row_id", "sku", "store", "bulky", F.inline(pairs))
+    rows = arrayed.select("row_id", "sku", "store", F.inline(pairs))
+    return _rule_rows(rows, rules, F.col("store"), F.col("long.plan"))
+
+
+def _active_hierarchy_rules() -> list[Rule]:
+    short, long = F.col("short.active"), F.col("long.active")
+    return [(long > short, "active_hierarchy", "error"), (long == short, "active_hierarchy_equal", "warning")]
+
+
+def _high_hierarchy_rules() -> list[Rule]:
+    short, long, shown = F.col("short.high"), F.col("long.high"), F.col("short.is_discount")
+    return [(shown & (long > short), "high_hierarchy", "error"), (shown & (long == short), "high_hierarchy_equal", "warning")]
 
 
 def active_hierarchy(arrayed: DataFrame) -> DataFrame:
     """Longer plans must be cheaper: error when dearer than the next shorter plan, warning when equal."""
-    pairs = _adjacent_pairs(arrayed).where(F.col("short.active").isNotNull() & F.col("long.active").isNotNull())
-    err = pairs.where(F.col("long.active") > F.col("short.active"))
-    eq = pairs.where(F.col("long.active") == F.col("short.active"))
-    return err.select(*finding("active_hierarchy", "error", F.col("store"), F.col("long.plan"))).unionByName(
-        eq.select(*finding("active_hierarchy_equal", "warning", F.col("store"), F.col("long.plan")))
-    )
+    return _pair_rows(arrayed, _active_hierarchy_rules())
 
 
 def high_hierarchy(arrayed: DataFrame) -> DataFrame:
     """The same on high prices, where the shorter plan is discounted."""
-    pairs = _adjacent_pairs(arrayed).where(
-        F.col("short.is_discount") & F.col("short.high").isNotNull() & F.col("long.high").isNotNull()
-    )
-    err = pairs.where(F.col("long.high") > F.col("short.high"))
-    eq = pairs.where(F.col("long.high") == F.col("short.high"))
-    return err.select(*finding("high_hierarchy", "error", F.col("store"), F.col("long.plan"))).unionByName(
-        eq.select(*finding("high_hierarchy_equal", "warning", F.col("store"), F.col("long.plan")))
-    )
+    return _pair_rows(arrayed, _high_hierarchy_rules())
+
+
+def all_hierarchy_checks(arrayed: DataFrame) -> DataFrame:
+    """Both hierarchy checks in one pass."""
+    return _pair_rows(arrayed, [*_active_hierarchy_rules(), *_high_hierarchy_rules()])
 
 
 def bulky_premium(arrayed: DataFrame) -> DataFrame:
     """Warnings for bulky items whose 1-month price is under three times the 3-month price."""
     one, three = F.col("lines")[0], F.col("lines")[1]
-    bad = arrayed.where(
-        (F.col("bulky") == 1) & one["active"].isNotNull() & three["active"].isNotNull()
-        & (one["active"] < F.lit(3) * three["active"])
-    )
+    bad = arrayed.where((F.col("bulky") == 1) & (one["active"] < F.lit(3) * three["active"]))
     return bad.select(*finding("bulky_premium", "warning", F.col("store"), F.lit(1)))
 
 
@@ -228,27 +257,39 @@ def _history_join(lines: DataFrame, history: DataFrame) -> DataFrame:
     return lines.join(h.withColumn("_has_history", F.lit(True)), ["store", "sku", "plan"], "left")
 
 
+def _discounts_with_history(lines: DataFrame, history: DataFrame) -> DataFrame:
+    return _history_join(lines.where(F.col("allowed") & F.col("is_discount")), history)
+
+
+def _median_rules() -> list[Rule]:
+    return [
+        (F.col("high").cast("double") > F.col("median_high"), "above_median_high", "error"),
+        (F.col("_has_history").isNull(), "no_median_high", "warning"),
+    ]
+
+
+def _lowest_rules() -> list[Rule]:
+    above = F.col("high") > F.col("min_active")
+    return [
+        (above, "high_above_lowest_active", "warning"),
+        (above & (F.col("high") == F.col("min_high")), "high_equals_lowest_high", "warning"),
+        (F.col("_has_history").isNull(), "no_history", "warning"),
+    ]
+
+
 def median_anchor(lines: DataFrame, medians: DataFrame) -> DataFrame:
     """Discounted lines whose high price exceeds the 30-day median high price (every line checked)."""
-    d = _history_join(lines.where(F.col("allowed") & F.col("is_discount")), medians)
-    above = d.where(F.col("high").cast("double") > F.col("median_high"))
-    none = d.where(F.col("_has_history").isNull())
-    return above.select(*finding("above_median_high", "error", F.col("store"), F.col("plan"))).unionByName(
-        none.select(*finding("no_median_high", "warning", F.col("store"), F.col("plan")))
-    )
+    return _line_rows(_discounts_with_history(lines, medians), _median_rules())
 
 
 def lowest_anchor(lines: DataFrame, lowest: DataFrame) -> DataFrame:
     """Discounted lines whose high price exceeds the lowest active price of the last 30 days."""
-    d = _history_join(lines.where(F.col("allowed") & F.col("is_discount")), lowest)
-    above = d.where(F.col("high") > F.col("min_active"))
-    equal_high = above.where(F.col("high") == F.col("min_high"))
-    none = d.where(F.col("_has_history").isNull())
-    return union_findings([
-        above.select(*finding("high_above_lowest_active", "warning", F.col("store"), F.col("plan"))),
-        equal_high.select(*finding("high_equals_lowest_high", "warning", F.col("store"), F.col("plan"))),
-        none.select(*finding("no_history", "warning", F.col("store"), F.col("plan"))),
-    ])
+    return _line_rows(_discounts_with_history(lines, lowest), _lowest_rules())
+
+
+def all_anchor_checks(lines: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Both checks against recent prices, from one join to the trailing anchors."""
+    return _line_rows(_discounts_with_history(lines, anchors), [*_median_rules(), *_lowest_rules()])
 
 
 def classify_discounts(lines: DataFrame, lowest: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from rentgrid.config import (
     NET_MARGIN_BASE,
     PLANS,
 )
+from rentgrid.session import cut_lineage
 
 SEGMENT_KEYS = ("cat_brand", "category", "sub_category", "brand")
 SCENARIO = (*SEGMENT_KEYS, "mkt_price")
@@ -215,7 +216,8 @@ def best_ladder(candidates: DataFrame) -> DataFrame:
     Returns one row per feasible scenario with ``price_{n}m`` columns and the
     objective; scenarios with no feasible combination are absent.
     """
-    c = _distance(candidates).select(*SCENARIO, "plan", "price", "dist")
+    # Each plan's step reads the candidates; they are written once instead of being found six times.
+    c = cut_lineage(_distance(candidates).select(*SCENARIO, "plan", "price", "dist"))
 
     def plan_rows(p: int) -> DataFrame:
         return c.where(F.col("plan") == p).drop("plan")

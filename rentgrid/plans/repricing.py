@@ -50,8 +50,8 @@ def _findings(spark: SparkSession, raw: DataFrame, clean: DataFrame, targets: Da
               rules: DataFrame, snapshots: DataFrame | None, as_of=None, partners: tuple[str, ...] = PARTNERS) -> DataFrame:
     """The findings of all checks in one table.
 
-    Without ``snapshots`` the checks against recent prices are left out. Both of them read one table
-    of trailing anchors, built only for products that have a line to check.
+    Without ``snapshots`` the checks against recent prices are left out. Both of them use one join to
+    the trailing anchors, built only for products that have a line to check.
     """
     lines = rq.unpivot_prices(arrayed)
     parts = [
@@ -59,27 +59,18 @@ def _findings(spark: SparkSession, raw: DataFrame, clean: DataFrame, targets: Da
         checks.taxonomy(spark, clean, rules),
         checks.unknown_targets(targets, partners),
         checks.missing_rules(spark, targets, rules),
-        checks.missing_prices(lines),
-        checks.discount_cells(lines),
-        checks.active_hierarchy(arrayed),
-        checks.high_hierarchy(arrayed),
-        checks.rrp_band(lines),
-        checks.charm_prices(lines),
-        checks.minimum_prices(lines),
         checks.change_tags(clean),
-        checks.bulky_premium(arrayed),
         checks.margin_columns(spark, raw),
+        checks.all_line_checks(lines),
+        checks.all_hierarchy_checks(arrayed),
+        checks.bulky_premium(arrayed),
         checks.discount_coverage(arrayed),
     ]
     if snapshots is not None:
         as_of = as_of if as_of is not None else default_as_of(snapshots)
         priced = lines.where("is_discount").select(F.col("sku").alias("product_sku")).distinct()
-        anchors = cut_lineage(history.trailing_anchors(snapshots.join(priced, "product_sku", "left_semi"), as_of))
-        keys = ["store_parent", "product_sku", "plan"]
-        parts += [
-            checks.median_anchor(lines, anchors.select(*keys, "median_high")),
-            checks.lowest_anchor(lines, anchors.select(*keys, "min_active", "min_high")),
-        ]
+        recent = history.trailing_anchors(snapshots.join(priced, "product_sku", "left_semi"), as_of)
+        parts.append(checks.all_anchor_checks(lines, recent))
     return checks.union_findings(parts)
 
 
@@ -301,7 +292,7 @@ def run_findings_summary(spark, data_dir):
 
 def run_upload_summary(spark, data_dir):
     t = Tables(spark, data_dir)
-    return review.upload_summary(rq.price_lines_full(spark, t.price_requests, t.plan_rules))
+    return review.upload_summary(rq.ruled_requests(spark, t.price_requests, t.plan_rules))
 
 
 def run_sku_store_matrix(spark, data_dir):
