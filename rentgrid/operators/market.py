@@ -262,9 +262,9 @@ def site_frequency(offers: DataFrame) -> DataFrame:
     equi-join on the day of each category with the day's site list.
     """
     counts = offers.groupBy("crawl_date", "category_name", "site").agg(F.count(F.lit(1)).alias("n_offers"))
-    sites = offers.groupBy("crawl_date").agg(F.collect_set("site").alias("_sites"))
+    sites = offers.select("crawl_date", "site").distinct()
     cats = offers.select("crawl_date", "category_name").distinct()
-    grid = cats.join(sites, "crawl_date").select("crawl_date", "category_name", F.explode("_sites").alias("site"))
+    grid = cats.join(sites, "crawl_date")
     j = grid.join(counts, ["crawl_date", "category_name", "site"], "left")
     return j.select("category_name", "site", F.coalesce("n_offers", F.lit(0)).cast("bigint").alias("n_offers"))
 
