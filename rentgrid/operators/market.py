@@ -29,15 +29,12 @@ OFFER_KEYS = ("crawl_date", "product_code")
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Pages with a repeated (crawl day, body) kept once, as after a retried fetch.
+    """Pages with a repeated (crawl day, body) kept once, as after a retried fetch: the first by id.
 
     Bodies are compared through their SHA-256 digest.
     """
-    return (
-        pages.withColumn("_digest", F.sha2(F.col("body"), 256))
-        .dropDuplicates(["crawl_date", "_digest"])
-        .drop("_digest")
-    )
+    copies = pages.groupBy("crawl_date", F.sha2("body", 256).alias("_digest"))
+    return copies.agg(F.min_by(F.struct(*pages.columns), "page_id").alias("page")).select("page.*")
 
 
 def parse_products(pages: DataFrame) -> DataFrame:
