@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentgrid.operators.joins import join_totals
 from rentgrid.session import cut_lineage
 
 
@@ -22,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         around = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.join(around, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = join_totals(both, around, ["a"]).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         around = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(around, "a").select(
+        smaller = join_totals(larger, around, ["a"]).select(
             F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")
         )
         edges = cut_lineage(smaller.select("e.*").filter("a <> b").distinct())

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentgrid.operators.joins import join_totals
 from rentgrid.session import cut_lineage
 
 #: (verdict, host and path): a rule holds for its host and all subdomains, below its path.
@@ -65,12 +66,12 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, s
     backwards = links.select(F.col("to").alias("host"), F.col("host").alias("to"), "links", F.lit("distrust").alias("kind"))
     ways = links.withColumn("kind", F.lit("trust")).unionByName(backwards)
     share = ways.groupBy("host", "kind").agg(F.sum("links").alias("all"))
-    ways = cut_lineage(ways.join(share, ["host", "kind"]).select("host", "kind", "to", (damping * F.col("links") / F.col("all")).alias("share")))
+    ways = cut_lineage(join_totals(ways, share, ["host", "kind"]).select("host", "kind", "to", (damping * F.col("links") / F.col("all")).alias("share")))
     kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("double").alias("score")) for k in ("trust", "distrust")]))
     start = cut_lineage(seeds.select("host", kinds.alias("k")).select("host", "k.*").filter("score > 0"))
     moving, parts = start, [start]
     for step in range(steps if not ways.isEmpty() else 0):
-        moving = moving.join(ways, ["host", "kind"]).groupBy(F.col("to").alias("host"), "kind").agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        moving = join_totals(ways, moving, ["host", "kind"]).groupBy(F.col("to").alias("host"), "kind").agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         moving = cut_lineage(moving)
         parts.append(moving)
     total = reduce(DataFrame.unionByName, parts)
@@ -90,7 +91,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     rows = rows.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     seeds = rows.groupBy("host").agg(F.count_if(F.col("found.verdict") == "allow").alias("trust"), F.count_if(F.col("found.verdict") == "block").alias("distrust"))
     scores = spread_trust(host_links(rows, "html"), seeds)
-    judged = rows.drop("html").join(scores, "host", "left")
+    judged = join_totals(rows.drop("html"), scores, ["host"], "left")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     verdict = F.coalesce("found.verdict", F.when(distrust > trust, "block").otherwise("allow"))
     return judged.select(id_col, "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"), trust.alias("trust"), distrust.alias("distrust"))

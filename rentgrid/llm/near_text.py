@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rentgrid.llm.arrow_text import group_starts, linked_neighbours, slices, text_bytes, whole_groups, without_repeats
 from rentgrid.llm.components import connected_components
 from rentgrid.llm.words import find_words, hash_shingles, hash_words, mix
+from rentgrid.operators.joins import join_totals
 from rentgrid.session import cut_lineage
 
 #: Two texts are near-duplicates when they share at least this percentage of their shingles.
@@ -207,7 +208,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = member.groupBy("band").agg(F.count("*").alias("rows"), F.min("id").alias("hub")).filter("rows > 1")
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
     near = (
-        member.join(shared, "band")
+        join_totals(member, shared, ["band"])
         .join(texts.select("id", "sketch"), "id")
         .select("band", blocks.alias("blocks"), F.pmod(F.xxhash64("id", "band"), blocks).alias("block"), "hub", "id", "sketch")
     )
@@ -219,7 +220,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own)))
     pairs = (
-        family.join(width, "family")
+        join_totals(family, width, ["family"])
         .select("id", "family", own.alias("own"), other.alias("other"))
         .select("id", "family", F.least("own", "other").alias("left_block"), F.greatest("own", "other").alias("right_block"))
     )

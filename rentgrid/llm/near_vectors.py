@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.llm.arrow_text import group_starts, linked_neighbours, whole_groups
 from rentgrid.llm.components import connected_components
+from rentgrid.operators.joins import join_totals
 from rentgrid.session import cut_lineage
 
 SIMILAR = 0.98
@@ -114,7 +115,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     members = cut_lineage(distinct.join(connected_components(pairs).withColumnRenamed("node", "id"), "id").select("id", "component", "copies", "vector"))
 
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    dealt = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = join_totals(members, blocks, ["component"]).withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.select("component", F.least("own", "other").alias("left_block"), F.greatest("own", "other").alias("right_block"), "own", "id", "copies", "vector")
     keys = ["component", "left_block", "right_block"]

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentgrid.operators.joins import join_totals
 from rentgrid.session import cut_lineage
 
 #: Kinds in the order in which spans with one start are listed.
@@ -85,8 +86,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pieces = seen.filter(F.size("candidates") > 0).select(*row, "owner", F.explode("candidates").alias("c")).select(*row, "owner", "c.*")
     owners = pieces.select("value", "owner").distinct().groupBy("value").agg((F.count("*") < EXAMPLE_OWNERS).alias("live"))
     judged = (
-        pieces.drop("owner")
-        .join(owners, "value")
+        join_totals(pieces.drop("owner"), owners, ["value"])
         .filter(F.col("live") | (F.col("kind") < KINDS.index("opaque")))
         .groupBy(F.col("id").alias("found_id"), F.col("mark").alias("found_mark"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "kind", "end", "live"))).alias("found"))
