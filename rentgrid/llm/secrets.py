@@ -1,4 +1,4 @@
-"""Secrets in texts, judged by how many owners and documents of the corpus share each value."""
+"""Secrets in texts, judged by how many repositories and owners of the corpus share each value."""
 
 from __future__ import annotations
 
@@ -16,8 +16,10 @@ from rentgrid.session import cut_lineage
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "opaque")
-#: A value found with at least this many owners is a widely copied example, not a live credential.
+#: A value found with at least this many owners is a widely copied example, not a live credential,
+#: unless one owner has more than this share of the repositories that hold it: then it leaked from there.
 EXAMPLE_OWNERS = 3
+OWN_SHARE = 0.9
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -62,16 +64,29 @@ def _candidates(texts: pa.Array) -> pa.Array:
     )
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
+def live_values(pieces: DataFrame) -> DataFrame:
+    """``value`` and ``live`` from rows of ``value``, ``repository`` and ``owner``.
+
+    A repository belongs to one owner. Repeats go before the shuffle, so a value found everywhere
+    costs no more than the repositories that hold it, and those are counted for each owner first.
+    """
+    by_owner = pieces.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    live = (F.count("*") < EXAMPLE_OWNERS) | (F.max("repositories") > OWN_SHARE * F.sum("repositories"))
+    return by_owner.groupBy("value").agg(live.alias("live"))
+
+
+def scan_secrets(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repository_col: str | None = None
+) -> DataFrame:
     """Secret spans of every row: ``id_col``, ``mark`` (a hash of the text) and ``found``.
 
     ``found`` is an array of (start, kind, end, live), in order of start and kind. Assignments,
     access keys and long hexadecimal strings are always listed. A long random-looking string counts
-    only if fewer than ``EXAMPLE_OWNERS`` owners have it. ``live`` tells whether the value is specific
-    to its owners or a widely copied example.
+    only if it is live. ``live`` tells whether the value is specific to its owners or a widely copied
+    example. Without ``repository_col``, every document is a repository of its own.
 
-    Values are compared by their SHA-256 hashes. Null texts have no spans; a null owner is one owner
-    of its own; repeated rows repeat their result.
+    Values are compared by their SHA-256 hashes. Null texts have no spans; a null owner or
+    repository is one of its own; repeated rows repeat their result.
     """
     row = ["id", "mark"]
     find = F.arrow_udf(_candidates, "array<struct<start:long,kind:int,end:long,value:binary>>").asNondeterministic()
@@ -80,13 +95,14 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             F.col(id_col).alias("id"),
             F.xxhash64(text_col).alias("mark"),
             F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+            F.coalesce(F.col(repository_col or id_col).cast("string"), F.lit("")).alias("repository"),
             find(F.col(text_col).cast("string")).alias("candidates"),
         )
     )
-    pieces = seen.filter(F.size("candidates") > 0).select(*row, "owner", F.explode("candidates").alias("c")).select(*row, "owner", "c.*")
-    owners = pieces.select("value", "owner").distinct().groupBy("value").agg((F.count("*") < EXAMPLE_OWNERS).alias("live"))
+    pieces = seen.filter(F.size("candidates") > 0).select(*row, "owner", "repository", F.explode("candidates").alias("c"))
+    pieces = pieces.select(*row, "owner", "repository", "c.*")
     judged = (
-        join_totals(pieces.drop("owner"), owners, ["value"])
+        join_totals(pieces.drop("owner", "repository"), live_values(pieces), ["value"])
         .filter(F.col("live") | (F.col("kind") < KINDS.index("opaque")))
         .groupBy(F.col("id").alias("found_id"), F.col("mark").alias("found_mark"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "kind", "end", "live"))).alias("found"))
