@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rentgrid.llm import near_text, near_vectors
@@ -135,9 +136,25 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()} == want
 
 
-def test_whole_groups_never_split():
-    import pyarrow as pa
+def test_isolated_pairs_in_a_dense_label_are_found(spark):
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=64)
+    base = centre / np.linalg.norm(centre) * 3 + rng.normal(size=(10_000, 64)) / 8  # cosines of about 0.9
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside = rng.normal(size=(500, 64))
+    aside -= (aside * base[:500]).sum(axis=1)[:, None] * base[:500]
+    near = 0.981 * base[:500] + np.sqrt(1 - 0.981**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    vectors = np.concatenate([base, near])
+    want = {}
+    for a in range(0, len(vectors), 3000):
+        x, y = np.nonzero(vectors[a : a + 3000] @ vectors.T >= near_vectors.SIMILAR)
+        want |= {int(k): int(n) - 1 for k, n in zip(*np.unique(x + a, return_counts=True)) if n > 1}
+    found = link_vectors(spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": np.zeros(len(vectors), int)})))
+    assert len(want) >= 1000
+    assert {r.vec_id: r.n_links for r in found.filter("n_links > 0").collect()} == want
+
 
+def test_whole_groups_never_split():
     keys = np.repeat(np.arange(50), np.random.default_rng(2).integers(1, 40, 50))
     batches = pa.table({"k": keys}).to_batches(max_chunksize=7)
     tables = list(whole_groups(iter(batches), ["k"], rows=30))
