@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,12 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-#: Share of a host's score that its links pass on, and how many links a score travels.
+#: Share of a host's score that its links pass on.
 DAMPING = 0.85
-STEPS = 12
+#: Scores are settled when less than this share of the seeds' total still moves.
+SETTLED = 1e-6
+#: Links and scores in a task: a small graph has few tasks in each of the many steps.
+TASK_ROWS = 100_000
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -58,24 +59,34 @@ def host_links(pages: DataFrame, html_col: str) -> DataFrame:
     return links.filter("host <> to and host <> ''").unionByName(both).groupBy("host", "to").agg(F.sum("links").alias("links"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int | None = None) -> DataFrame:
     """Personalised PageRank from ``seeds`` (``host``, ``trust``, ``distrust``).
 
     Trust follows the links; distrust runs against them, to the hosts that link to blocked ones.
+    Scores travel until they are settled and reach no further host, or over ``steps`` links if given.
     """
     backwards = links.select(F.col("to").alias("host"), F.col("host").alias("to"), "links", F.lit("distrust").alias("kind"))
     ways = links.withColumn("kind", F.lit("trust")).unionByName(backwards)
     share = ways.groupBy("host", "kind").agg(F.sum("links").alias("all"))
     ways = cut_lineage(join_totals(ways, share, ["host", "kind"]).select("host", "kind", "to", (damping * F.col("links") / F.col("all")).alias("share")))
     kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("double").alias("score")) for k in ("trust", "distrust")]))
-    start = cut_lineage(seeds.select("host", kinds.alias("k")).select("host", "k.*").filter("score > 0"))
-    moving, parts = start, [start]
-    for step in range(steps if not ways.isEmpty() else 0):
-        moving = join_totals(ways, moving, ["host", "kind"]).groupBy(F.col("to").alias("host"), "kind").agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        moving = cut_lineage(moving)
-        parts.append(moving)
-    total = reduce(DataFrame.unionByName, parts)
-    return total.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
+    scores = cut_lineage(seeds.select("host", kinds.alias("k")).select("host", "k.*").filter("score > 0").withColumn("moving", F.col("score")))
+    size = F.count("*").alias("hosts"), F.coalesce(F.sum("moving"), F.lit(0.0)).alias("moving")
+    before = start = scores.agg(*size).first()
+    tasks = (ways.count() + start.hosts) // TASK_ROWS + 1
+    ways, scores = cut_lineage(ways.coalesce(tasks)), scores.coalesce(tasks)
+    step = 0
+    while before.moving > 0 and step != steps:
+        passed = join_totals(ways, scores.filter("moving > 0").select("host", "kind", "moving"), ["host", "kind"])
+        passed = passed.select(F.col("to").alias("host"), "kind", (F.col("moving") * F.col("share")).alias("moving"))
+        both = scores.select("host", "kind", "score", F.lit(0.0).alias("moving")).unionByName(passed.select("host", "kind", F.col("moving").alias("score"), "moving"))
+        scores = cut_lineage(both.groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("moving").alias("moving")).coalesce(tasks))
+        now = scores.agg(*size).first()
+        step += 1
+        if steps is None and now.hosts == before.hosts and now.moving < SETTLED * start.moving:
+            break
+        before = now
+    return scores.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

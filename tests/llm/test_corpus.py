@@ -111,6 +111,15 @@ def test_trust_equals_matrix_powers(spark):
     assert {r.host: r.trust for r in found.collect()} == pytest.approx(dict(zip("abc", want)))
 
 
+def test_scores_travel_until_settled(spark):
+    chain = [(f"h{k}", f"h{k + 1}", 1) for k in range(20)]
+    ring = [("a", "b", 1), ("b", "a", 1)]
+    seeds = spark.createDataFrame([("h20", 0, 1), ("a", 1, 0)], "host string, trust long, distrust long")
+    found = {r.host: r for r in spread_trust(spark.createDataFrame(chain + ring, "host string, to string, links long"), seeds).collect()}
+    assert {h: r.distrust for h, r in found.items() if r.distrust} == pytest.approx({f"h{k}": 0.85 ** (20 - k) for k in range(21)})
+    assert (found["a"].trust, found["b"].trust) == pytest.approx((1 / (1 - 0.85**2), 0.85 / (1 - 0.85**2)), rel=1e-4)
+
+
 def test_preference_pairs(spark):
     # Made-up conversations.
     schema = "conv_id long, turn long, role string, text string, prompt string"
