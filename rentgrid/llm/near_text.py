@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.llm.arrow_text import group_starts, linked_neighbours, slices, text_bytes, whole_groups, without_repeats
@@ -20,9 +20,9 @@ SIMILAR_PERCENT = 75
 #: Signature slots, and slots in a band: a pair at the limit misses all 32 bands once in 190,000.
 SLOTS = 128
 BAND = 4
-#: Share of equal slots below which a pair is not followed up: four deviations under the limit.
-LIKELY = 0.6
-#: Rows of a band's group compared with each other in one go; larger groups are dealt into blocks.
+#: Share of equal slots below which a pair is not followed up: five deviations under the limit.
+LIKELY = 0.55
+#: Rows of a band's group compared with each other in one go; larger groups are dealt into blocks that meet in pairs.
 BLOCK_ROWS = 1000
 #: Shingles of a block when a family of similar texts is too large for one task.
 BLOCK_SHINGLES = 2_000_000
@@ -105,8 +105,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that connect the rows of each band group whose sketches agree well enough."""
-    for table in whole_groups(batches, ["band", "block"]):
-        starts = group_starts(table, ["band", "block"])
+    keys = ["band", "left_block", "right_block"]
+    for table in whole_groups(batches, keys):
+        starts = group_starts(table, keys)
         group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, table.num_rows)))
         ids = table.column("id").to_numpy()
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SLOTS)
@@ -117,13 +118,7 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
         left, right = linked_neighbours(group, alike, table.num_rows)
-        # Blocks of one large group meet in its smallest row: families may be too wide, never too narrow.
-        split = np.flatnonzero(table.column("blocks").to_numpy()[starts] > 1)
-        hub = table.column("hub").to_numpy()[starts[split]]
-        linked = np.isin(starts[split], np.concatenate([left, right]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([ids[left], ids[starts[split]][linked]])), pa.array(np.concatenate([ids[right], hub[linked]]))], ["a", "b"]
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
 
 
 def similar_classes(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
@@ -180,6 +175,13 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *a])), pa.array(np.concatenate([none, *b]))], ["a", "b"])
 
 
+def _meet_in_pairs(rows: DataFrame, own: Column) -> DataFrame:
+    """``rows`` once for each pair of blocks with their own block, or once if ``blocks`` is 1."""
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("own"))
+    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(others)))
+    return rows.withColumns({"left_block": F.least("own", "other"), "right_block": F.greatest("own", "other")}).drop("blocks", "own", "other")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -205,25 +207,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = cut_lineage(usable.groupBy(*marks).agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
 
     member = texts.select("id", F.explode("bands").alias("band"))
-    shared = member.groupBy("band").agg(F.count("*").alias("rows"), F.min("id").alias("hub")).filter("rows > 1")
-    blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
-    near = (
-        join_totals(member, shared, ["band"])
-        .join(texts.select("id", "sketch"), "id")
-        .select("band", blocks.alias("blocks"), F.pmod(F.xxhash64("id", "band"), blocks).alias("block"), "hub", "id", "sketch")
-    )
-    likely = near.repartition("band", "block").sortWithinPartitions("band", "block", "id").mapInArrow(_likely_pairs, "a long, b long")
+    shared = member.groupBy("band").agg(F.count("*").alias("rows")).filter("rows > 1")
+    shared = shared.select("band", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
+    near = join_totals(member, shared, ["band"]).join(texts.select("id", "sketch"), "id")
+    near = _meet_in_pairs(near, F.pmod(F.xxhash64("id", "band"), "blocks"))
+    keys = ["band", "left_block", "right_block"]
+    likely = near.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(_likely_pairs, "a long, b long")
     family = connected_components(likely).select(F.col("node").alias("id"), F.col("component").alias("family"))
 
     family = cut_lineage(family.join(texts.select("id", "n_shingles"), "id"))
     width = family.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own)))
-    pairs = (
-        join_totals(family, width, ["family"])
-        .select("id", "family", own.alias("own"), other.alias("other"))
-        .select("id", "family", F.least("own", "other").alias("left_block"), F.greatest("own", "other").alias("right_block"))
-    )
+    pairs = _meet_in_pairs(join_totals(family, width, ["family"]).select("id", "family", "blocks"), F.pmod(F.xxhash64("id"), "blocks"))
     keys = ["family", "left_block", "right_block"]
     links = (
         pairs.join(rows, "id").repartition(*keys).sortWithinPartitions(*keys, "id").select(*keys, "id", "text").mapInArrow(_exact_links, "a long, b long")

@@ -71,6 +71,16 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, rows_in_block, shin
             assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), root[row.doc_id], root[row.doc_id] == row.doc_id)
 
 
+def test_pairs_dealt_into_different_blocks_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "BLOCK_ROWS", 1)
+    rows = []
+    for k in range(2000):  # made-up words; 30 of 40 shingles are shared
+        words = [f"w{k}x{j}" for j in range(44)]
+        rows += [(2 * k, " ".join(words[:39])), (2 * k + 1, " ".join(words[:34] + words[39:]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.doc_id for r in found.filter("component_id <> doc_id - doc_id % 2").collect()] == []
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(5, text), (2, text.upper()), (2, text.upper()), (7, "other"), (8, None), (None, text)], "doc_id long, text string")
