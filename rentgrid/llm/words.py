@@ -11,6 +11,7 @@ import hashlib
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -60,9 +61,9 @@ class Words:
     first: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Byte positions of all words; no word spans two texts."""
-    inside = ~BLANK[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = BLANK) -> Words:
+    """Byte positions of all words; no word spans two texts. ``between`` marks the bytes outside words."""
+    inside = ~between[data]
     edge = np.empty(len(data) + 1, bool)
     edge[0] = edge[-1] = True
     np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
@@ -74,6 +75,15 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts, ends, np.searchsorted(starts, offsets))
 
 
+def word_codes(data: np.ndarray, words: Words, between: np.ndarray = BLANK) -> tuple[np.ndarray, pa.Array]:
+    """A number for each word, equal exactly for equal words, and the distinct words by number."""
+    ends = np.zeros(len(words.start) + 1, np.int64)
+    np.cumsum(words.end - words.start, out=ends[1:])
+    letters = pa.py_buffer(data[~between[data]])
+    found = pa.Array.from_buffers(pa.large_string(), len(words.start), [None, pa.py_buffer(ends), letters]).dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary
+
+
 def hash_words(data: np.ndarray, words: Words, ignore_case: bool) -> np.ndarray:
     """One 64-bit hash for each word; ``ignore_case`` treats A-Z as a-z."""
     up, down = _power_tables()
