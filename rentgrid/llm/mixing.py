@@ -62,7 +62,9 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     small = plan.count() <= BROADCAST_SOURCES
     plan = plan.withColumnRenamed("source", "name")
     joined = rows.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("name")))
-    return joined.withColumn("copies", (F.col("rounds") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)).cast("int"))
+    copies = F.col("rounds") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+    # Rows without words may lie below the threshold of a source that is already taken as often as allowed.
+    return joined.withColumn("copies", F.least(copies, F.ceil(F.col("target") / F.nullif("source_size", F.lit(0)))).cast("int"))
 
 
 def mixing_plan(rows: DataFrame, **options) -> DataFrame:

@@ -29,6 +29,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Long unbroken strings that only the corpus-wide counts can tell from ordinary identifiers.
 OPAQUE = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}(?![A-Za-z0-9_-])")
+#: What every text with a candidate contains.
+POSSIBLE = r"(?i)password|passwd|secret|token|api_?key|[a-z0-9_-]{20}"
 
 
 def _random_looking(value: str) -> bool:
@@ -75,34 +77,44 @@ def live_values(pieces: DataFrame) -> DataFrame:
     return by_owner.groupBy("value").agg(live.alias("live"))
 
 
+def _with_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repository_col: str | None) -> DataFrame:
+    find = F.arrow_udf(_candidates, "array<struct<start:long,kind:int,end:long,value:binary>>").asNondeterministic()
+    return docs.select(
+        F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("mark"),
+        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+        F.coalesce(F.col(repository_col or id_col).cast("string"), F.lit("")).alias("repository"),
+        find(F.col(text_col).cast("string")).alias("candidates"),
+    )
+
+
+def _pieces(seen: DataFrame) -> DataFrame:
+    return seen.filter(F.size("candidates") > 0).select("id", "mark", "owner", "repository", F.explode("candidates").alias("c")).select("id", "mark", "owner", "repository", "c.*")
+
+
 def scan_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repository_col: str | None = None
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repository_col: str | None = None,
+    corpus: DataFrame | None = None,
 ) -> DataFrame:
     """Secret spans of every row: ``id_col``, ``mark`` (a hash of the text) and ``found``.
 
     ``found`` is an array of (start, kind, end, live), in order of start and kind. Assignments,
     access keys and long hexadecimal strings are always listed. A long random-looking string counts
     only if it is live. ``live`` tells whether the value is specific to its owners or a widely copied
-    example. Without ``repository_col``, every document is a repository of its own.
+    example. Without ``repository_col``, every document is a repository of its own. Owners are counted
+    over ``corpus`` if given: the documents from which ``docs`` were chosen, copies included.
 
     Values are compared by their SHA-256 hashes. Null texts have no spans; a null owner or
-    repository is one of its own; repeated rows repeat their result.
+    repository is one of its own; repeated rows repeat their result. Texts of any length are searched
+    whole, and other columns are ignored.
     """
-    row = ["id", "mark"]
-    find = F.arrow_udf(_candidates, "array<struct<start:long,kind:int,end:long,value:binary>>").asNondeterministic()
-    seen = cut_lineage(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.xxhash64(text_col).alias("mark"),
-            F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-            F.coalesce(F.col(repository_col or id_col).cast("string"), F.lit("")).alias("repository"),
-            find(F.col(text_col).cast("string")).alias("candidates"),
-        )
-    )
-    pieces = seen.filter(F.size("candidates") > 0).select(*row, "owner", "repository", F.explode("candidates").alias("c"))
-    pieces = pieces.select(*row, "owner", "repository", "c.*")
+    columns = (id_col, text_col, owner_col, repository_col)
+    seen = cut_lineage(_with_candidates(docs, *columns))
+    pieces = _pieces(seen)
+    live = live_values(pieces if corpus is None else _pieces(_with_candidates(corpus, *columns)))
     judged = (
-        join_totals(pieces.drop("owner", "repository"), live_values(pieces), ["value"])
+        join_totals(pieces.drop("owner", "repository"), live, ["value"], "left")
+        .withColumn("live", F.coalesce("live", F.lit(True)))
         .filter(F.col("live") | (F.col("kind") < KINDS.index("opaque")))
         .groupBy(F.col("id").alias("found_id"), F.col("mark").alias("found_mark"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "kind", "end", "live"))).alias("found"))
@@ -112,9 +124,8 @@ def scan_secrets(
     return seen.join(judged, same, "left").select(F.col("id").alias(id_col), "mark", F.coalesce("found", nothing).alias("found"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and spans of the secrets in every document, with live and widely copied values counted."""
-    found = scan_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
+def summarize_secrets(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """One flat row per row of ``scan_secrets``: spans of each kind counted and listed, live and copied values counted."""
     names = F.array(*[F.lit(k) for k in KINDS])
 
     def listed(spans):
@@ -123,10 +134,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(test):
         return F.size(F.filter("found", test)).cast("long")
 
+    def of_kind(number):
+        return lambda s: s["kind"] == number
+
     plain = F.filter("found", lambda s: s["kind"] < KINDS.index("opaque"))
     return found.select(
-        "doc_id",
-        *[count(lambda s, k=k: s["kind"] == k).alias(f"n_{name}") for k, name in enumerate(KINDS[:3])],
+        id_col,
+        *[count(of_kind(k)).alias(f"n_{name}") for k, name in enumerate(KINDS[:3])],
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),
@@ -134,9 +148,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
-    """``docs`` with live secrets replaced by ``[secret]``; examples, other rows and columns stay."""
-    found = scan_secrets(docs, id_col, text_col, owner_col)
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of the secrets in every document, with live and widely copied values counted."""
+    return summarize_secrets(scan_secrets(spark.read.parquet(f"{data_dir}/documents.parquet")))
+
+
+def redact_secrets(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", corpus: DataFrame | None = None
+) -> DataFrame:
+    """``docs`` with live secrets replaced by ``[secret]``; examples, other rows and columns stay.
+
+    ``corpus`` is that of ``scan_secrets``. Texts that cannot hold a secret are never shuffled.
+    """
+    found = scan_secrets(docs, id_col, text_col, owner_col, corpus=corpus)
     live = (
         found.select(F.col(id_col).alias("id"), "mark", F.filter("found", lambda s: s["live"]).alias("spans"))
         .filter(F.size("spans") > 0)
@@ -155,7 +179,9 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out.append("".join([*parts, text[at:]]) if parts else text)
         return pa.array(out, pa.string())
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_mark"))
+    possible = F.coalesce(F.col(text_col).cast("string").rlike(POSSIBLE), F.lit(False))
+    rows = docs.filter(possible).select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_mark"))
     joined = rows.join(live, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_mark") == F.col("mark")), "left")
     text = F.when(F.col("spans").isNull(), F.col("row")[text_col]).otherwise(clean(F.col("row")[text_col].cast("string"), "spans"))
-    return joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    redacted = joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    return docs.filter(~possible).unionByName(redacted)

@@ -49,6 +49,7 @@ def test_mix_comes_near_its_targets(spark):
     repeated = mix_documents(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
     taken = found[found["size"] > 0].set_index("doc_id")
     assert (taken.taken // taken["size"])[lambda n: n > 0].to_dict() == repeated[repeated.index.isin(taken.index)].to_dict()
+    assert repeated.max() <= 2
     assert mix_sources(docs.limit(0)).count() == 0
 
 
