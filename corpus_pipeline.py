@@ -31,8 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace live credentials in the texts; no document goes."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace live credentials in the texts; no document goes.
+
+    Owners are counted over the whole corpus, because a widely copied example has lost its copies here.
+    """
+    return redact_secrets(docs, corpus=spark.read.parquet(f"{data_dir}/documents.parquet")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +60,9 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents table; returns the packed pieces.
 
-    Each result is written to a new folder beside the checkpoints and read again.
+    Each result is written to a new folder beside the checkpoints and read again. A null text counts as
+    empty, rows without an id or source stay, repeated rows are near-duplicates of each other, extra
+    columns are carried along up to packing, and an empty table gives no pieces.
     """
     folder = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
