@@ -27,7 +27,7 @@ BEST_PER_LANG = 2000
 #: Frequent groups sent to every executor in one go (24 bytes each); more are joined to the blocks instead.
 BROADCAST_GROUPS = 1 << 20
 #: Text bytes in one block of an occurrence relation.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 
 _PIECE_END = np.zeros(256, bool)
 _PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -58,7 +58,7 @@ def _word_relation(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Itera
             size = len(words.start)
             if not size:
                 continue
-            piece = np.cumsum(_PIECE_END[part], dtype=np.int64)[words.start]
+            piece = np.cumsum(_PIECE_END[part], dtype=np.int32)[words.start]
             step = np.ones(size, np.int32)
             step[1:] += piece[1:] != piece[:-1]
             step[words.first[:-1][np.diff(words.first) > 0]] = 2
@@ -209,8 +209,8 @@ def mine_phrases(
             longer = _next_level(relation, levels[-1])
             if size < longest:
                 longer = tables.write(str(size), longer)
+                tables.drop(str(size - 1))
             levels.append(_frequent(longer, least, []))
-            tables.drop(str(size - 1))
             relation = longer
 
     groups = _with_parts(levels)
