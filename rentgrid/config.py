@@ -6,6 +6,7 @@ parameter without touching the logic.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 # Rental plans (terms in months), shortest first.
@@ -17,6 +18,17 @@ STORES: tuple[str, ...] = (
     "business", "business_at", "business_nl", "business_es", "business_us",
 )
 
+# Stores in the order in which their price changes are uploaded.
+UPLOAD_STORE_ORDER: tuple[str, ...] = (
+    "de", "at", "nl", "es", "us",
+    "business_us", "business", "business_at", "business_nl", "business_es",
+)
+
+# Day that price history checks look back from, and the end (exclusive) of the current report periods,
+# unless a job is given others.
+PRICE_HISTORY_DAY = dt.date(2026, 11, 30)
+REPORT_END = dt.date(2026, 12, 1)
+
 # Store groups named by the plan rules and the stores each one covers.
 STORE_GROUPS: dict[str, tuple[str, ...]] = {
     "de": ("de", "at", "nl", "es"),

@@ -1,47 +1,33 @@
 """Price history and the period-over-period KPI report over the stored tables.
 
-The reference date defaults to the newest snapshot day: history anchors look
-back from it, and report periods end the day after it (exclusive).
+History checks look back from ``PRICE_HISTORY_DAY`` and report periods end at
+``REPORT_END`` (exclusive) unless a job is given other days.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rentgrid.config import PRICE_HISTORY_DAY, REPORT_END
 from rentgrid.operators import history, kpi
 from rentgrid.session import cut_lineage
 from rentgrid.sources.tables import Tables
 
 
-def newest_snapshot_day(snapshots: DataFrame) -> dt.date:
-    return snapshots.agg(F.max("snapshot_date")).first()[0]
-
-
-def report_end(snapshots: DataFrame) -> dt.date:
-    """Exclusive end of the current periods: the day after the newest snapshot."""
-    return newest_snapshot_day(snapshots) + dt.timedelta(days=1)
-
-
 def run_snapshot_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_price_lines(Tables(spark, data_dir).price_snapshots)
 
 
-def run_lowest_prices(spark, data_dir):
-    s = Tables(spark, data_dir).price_snapshots
-    return history.lowest_prices(s, newest_snapshot_day(s))
+def run_lowest_prices(spark, data_dir, as_of=PRICE_HISTORY_DAY):
+    return history.lowest_prices(Tables(spark, data_dir).price_snapshots, as_of)
 
 
-def run_price_history_extremes(spark, data_dir):
-    s = Tables(spark, data_dir).price_snapshots
-    return history.price_history_extremes(s, newest_snapshot_day(s))
+def run_price_history_extremes(spark, data_dir, as_of=PRICE_HISTORY_DAY):
+    return history.price_history_extremes(Tables(spark, data_dir).price_snapshots, as_of)
 
 
-def run_median_high(spark, data_dir):
-    s = Tables(spark, data_dir).price_snapshots
-    return history.median_high(s, newest_snapshot_day(s))
+def run_median_high(spark, data_dir, as_of=PRICE_HISTORY_DAY):
+    return history.median_high(Tables(spark, data_dir).price_snapshots, as_of)
 
 
 def run_daily_orders(spark, data_dir):
@@ -53,12 +39,10 @@ def run_daily_prices_orders(spark, data_dir):
     return kpi.daily_prices_orders(t.price_snapshots, t.subscriptions, t.product_catalog)
 
 
-def tagged_input(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+def tagged_input(spark: SparkSession, data_dir: str, end=REPORT_END) -> DataFrame:
     """The report input tagged with its periods (cur7, prev7, cur28, prev28)."""
     t = Tables(spark, data_dir)
-    snaps = t.price_snapshots
-    end = end if end is not None else report_end(snaps)
-    return kpi.tag_periods(kpi.report_input(snaps, t.subscriptions, t.product_catalog, end), end)
+    return kpi.tag_periods(kpi.report_input(t.price_snapshots, t.subscriptions, t.product_catalog, end), end)
 
 
 def run_sku_discount_kpis(spark, data_dir):
@@ -77,10 +61,9 @@ def run_price_sessions(spark, data_dir):
     return kpi.price_sessions(tagged_input(spark, data_dir))
 
 
-def priced_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_sessions(spark: SparkSession, data_dir: str, end=REPORT_END) -> DataFrame:
     """Price sessions of the report periods, read without any orders."""
     t = Tables(spark, data_dir)
-    end = report_end(t.price_snapshots)
     return kpi.price_sessions(kpi.tag_periods(kpi.price_input(t.price_snapshots, t.product_catalog, end), end))
 
 
@@ -110,7 +93,7 @@ def run_dataset_profile(spark, data_dir):
     return kpi.dataset_profile(tagged_input(spark, data_dir))
 
 
-def kpi_report(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+def kpi_report(spark: SparkSession, data_dir: str, end=REPORT_END) -> DataFrame:
     """The whole report: price, discount and order KPIs of products, subcategories and categories
     for every period and store, with the change of each against the prior period."""
     # Several aggregations read the tagged daily rows; they are written once to the

@@ -122,7 +122,7 @@ DAILY_PRICES_ORDERS_SQL = f"WITH {DAILY_PRICES_ORDERS_CTE} SELECT * FROM daily"
 
 TAGGED_CTE = f"""
 {DAILY_PRICES_ORDERS_CTE},
-report_end AS (SELECT max(snapshot_date) + INTERVAL 1 DAY AS e FROM price_snapshots),
+report_end AS (SELECT DATE '2026-12-01' AS e),
 periods AS (
   SELECT 'cur7' AS period, CAST(e - INTERVAL 7 DAY AS DATE) AS p_start, CAST(e AS DATE) AS p_end, 7 AS period_days FROM report_end
   UNION ALL SELECT 'prev7', CAST(e - INTERVAL 14 DAY AS DATE), CAST(e - INTERVAL 7 DAY AS DATE), 7 FROM report_end

@@ -9,7 +9,7 @@ to write while an error exists or a warning is not acknowledged.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from rentgrid.config import (
     MARGIN_COLUMNS,
     PARTNERS,
     PLANS,
+    PRICE_HISTORY_DAY,
     UPLOAD_BATCH_ROWS,
     UPLOAD_BATCH_STEP_SECONDS,
+    UPLOAD_STORE_ORDER,
 )
 from rentgrid.operators import checks, history, review
 from rentgrid.operators import requests as rq
@@ -28,26 +30,33 @@ from rentgrid.operators.exclusions import campaign_conflicts, exclude_ab_targets
 from rentgrid.operators.warning_log import warning_log_lines
 from rentgrid.session import cut_lineage, output_folder
 from rentgrid.sources import sinks
+from rentgrid.sources.releases import Release
 from rentgrid.sources.tables import Tables
 
-def default_as_of(snapshots: DataFrame):
-    """The newest snapshot day: the default reference date of history checks."""
-    return snapshots.agg(F.max("snapshot_date")).first()[0]
+#: Findings that are always listed but keep a batch from being published only if asked for.
+OPTIONAL_RULES = ("partial_discount", "bulky_premium")
 
 
 @dataclass
 class RepriceResult:
-    """Everything one repricing run produces; nothing is written until :func:`publish`."""
+    """Everything one repricing run produces; nothing is written until :func:`publish`.
+
+    ``counts``, ``store_matrix`` and ``statistics`` are the tables to look at before an upload.
+    """
 
     lines: DataFrame
     findings: DataFrame
     summary: DataFrame
     upload: DataFrame
     requests: DataFrame
+    counts: DataFrame
+    store_matrix: DataFrame
+    statistics: DataFrame
 
 
-def _findings(spark: SparkSession, raw: DataFrame, clean: DataFrame, targets: DataFrame, arrayed: DataFrame,
-              rules: DataFrame, snapshots: DataFrame | None, as_of=None, partners: tuple[str, ...] = PARTNERS) -> DataFrame:
+def batch_findings(spark: SparkSession, raw: DataFrame, clean: DataFrame, targets: DataFrame, arrayed: DataFrame,
+                   rules: DataFrame, snapshots: DataFrame | None, as_of=PRICE_HISTORY_DAY,
+                   partners: tuple[str, ...] = PARTNERS) -> DataFrame:
     """The findings of all checks in one table.
 
     Without ``snapshots`` the checks against recent prices are left out. Both of them use one join to
@@ -67,7 +76,6 @@ def _findings(spark: SparkSession, raw: DataFrame, clean: DataFrame, targets: Da
         checks.discount_coverage(arrayed),
     ]
     if snapshots is not None:
-        as_of = as_of if as_of is not None else default_as_of(snapshots)
         priced = lines.where("is_discount").select(F.col("sku").alias("product_sku")).distinct()
         recent = history.trailing_anchors(snapshots.join(priced, "product_sku", "left_semi"), as_of)
         parts.append(checks.all_anchor_checks(lines, recent))
@@ -76,7 +84,7 @@ def _findings(spark: SparkSession, raw: DataFrame, clean: DataFrame, targets: Da
 
 def upload_rows(arrayed: DataFrame, partners: bool, start=None) -> DataFrame:
     """Upload layout: one row per request and store, cells of disallowed plans blanked,
-    numbered by store code and request (partners: by request), cut into batches of 100 and scheduled 10 s apart."""
+    numbered by store and request (partners: by request), cut into batches of 100 and scheduled 10 s apart."""
     cells = {
         f"plan{p}": F.when(F.array_contains("allowed_plans", F.lit(p)), F.col(f"lines")[i]["cell"])
         for i, p in enumerate(PLANS)
@@ -87,7 +95,8 @@ def upload_rows(arrayed: DataFrame, partners: bool, start=None) -> DataFrame:
         *[v.alias(k) for k, v in cells.items()], "price_change_tag",
         *[F.col(c) for c in MARGIN_COLUMNS if c in arrayed.columns],
     )
-    order = ["row_id"] if partners else ["store", "row_id"]
+    place = F.array_position(F.array(*[F.lit(s) for s in UPLOAD_STORE_ORDER]), F.col("store"))
+    order = ["row_id"] if partners else [place, "row_id"]
     numbered = sequence_numbers(base, order)
     batched = assign_batches(numbered, "position", UPLOAD_BATCH_ROWS, first=0)
     scheduled = schedule_batches(batched, start, UPLOAD_BATCH_STEP_SECONDS)
@@ -95,7 +104,7 @@ def upload_rows(arrayed: DataFrame, partners: bool, start=None) -> DataFrame:
 
 
 def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshots: DataFrame | None,
-            catalog: DataFrame, partners: bool = False, as_of=None, start=None,
+            catalog: DataFrame, partners: bool = False, as_of=PRICE_HISTORY_DAY, start=None,
             partner_names: tuple[str, ...] = PARTNERS, ab_groups: DataFrame | None = None, campaigns: DataFrame | None = None,
             campaign_action: str = "remove") -> RepriceResult:
     """Validate and lay out one batch of price requests for store or partner targets.
@@ -119,15 +128,18 @@ def reprice(spark: SparkSession, requests: DataFrame, rules: DataFrame, snapshot
     targets = rq.assign_partner_store(clean) if partners else rq.expand_stores(clean)
     # Every check and the upload read the request-store rows; they are written once.
     arrayed = cut_lineage(rq.with_line_array(rq.attach_plan_rules(spark, targets, rules)))
-    findings = _findings(spark, raw, clean, targets, arrayed, rules, snapshots, as_of, partner_names)
+    findings = batch_findings(spark, raw, clean, targets, arrayed, rules, snapshots, as_of, partner_names)
     unpriced = rq.unpriced_requests(clean).select(*checks.finding("unpriced_request", "warning"))
     findings = checks.union_findings([findings, unpriced, *held_back])
     summary = review.summarize_findings(findings, catalog)
     offered = arrayed.where(F.coalesce(*[F.col(c) for c in rq.PLAN_COLUMNS]).isNotNull())
     if partners:
         offered = offered.where(F.trim("partner_name").isin(*partner_names))
-    return RepriceResult(lines=rq.unpivot_prices(offered), findings=findings, summary=summary,
-                         upload=upload_rows(offered, partners, start), requests=clean)
+    lines = rq.unpivot_prices(offered)
+    return RepriceResult(lines=lines, findings=findings, summary=summary,
+                         upload=upload_rows(offered, partners, start), requests=clean,
+                         counts=review.upload_summary(offered), store_matrix=review.sku_store_matrix(lines),
+                         statistics=review.price_stats(lines))
 
 
 STORE_UPLOAD_COLUMNS = (
@@ -144,25 +156,27 @@ class PublishRefused(RuntimeError):
 
 
 def publish(result: RepriceResult, out_dir: str, run_id: str, user: str, logged_at, label: str,
-            acknowledge_warnings: bool = False) -> None:
-    """Write upload batch files and the audit tables of one run.
+            acknowledge_warnings: bool = False, switched_on: tuple[str, ...] = ()) -> None:
+    """Publish upload batch files and the audit tables of one run, all or none.
 
     Refuses, writing nothing, while any error exists or warnings are not
-    acknowledged. A rerun with the same ``run_id`` replaces all its files and
-    audit rows.
+    acknowledged. Findings of ``OPTIONAL_RULES`` count only if their rule is
+    ``switched_on``. Readers follow the manifest in ``out_dir``: a run that
+    breaks stays invisible, and a rerun with the same ``run_id`` replaces it.
     """
-    counts = {r["severity"]: r["n"] for r in result.findings.groupBy("severity").agg(F.count(F.lit(1)).alias("n")).collect()}
+    silent = [rule for rule in OPTIONAL_RULES if rule not in switched_on]
+    counted = result.findings.where(~F.col("rule").isin(silent))
+    counts = {r["severity"]: r["n"] for r in counted.groupBy("severity").agg(F.count(F.lit(1)).alias("n")).collect()}
     if counts.get("error", 0):
         raise PublishRefused(f"{counts['error']} error findings; nothing written")
     if counts.get("warning", 0) and not acknowledge_warnings:
         raise PublishRefused(f"{counts['warning']} warnings not acknowledged; nothing written")
     upload = result.upload
-    layout = [c for c in upload.columns if c not in MARGIN_COLUMNS]
-    sinks.write_upload_batches(upload.select(*layout), f"{out_dir}/uploads", run_id, label)
-    sinks.write_run(sinks.price_change_rows(upload, run_id, user, logged_at), f"{out_dir}/audit/price_changes", run_id)
-    sinks.write_run(sinks.margin_rows(upload, run_id, user, logged_at), f"{out_dir}/audit/margins", run_id)
-    sinks.write_run(sinks.warning_rows(result.findings, run_id, user, logged_at, acknowledge_warnings),
-                    f"{out_dir}/audit/warnings", run_id)
+    with Release(upload.sparkSession, out_dir, run_id) as run:
+        sinks.write_upload_batches(upload.drop(*MARGIN_COLUMNS), run.folder("uploads"), label)
+        run.write("price_changes", sinks.price_change_rows(upload, run_id, user, logged_at))
+        run.write("margins", sinks.margin_rows(upload, run_id, user, logged_at))
+        run.write("warnings", sinks.warning_rows(result.findings, run_id, user, logged_at, acknowledge_warnings))
 
 
 # Jobs over the stored tables ------------------------------------------------
@@ -265,25 +279,25 @@ def run_discount_coverage_findings(spark, data_dir):
 def run_median_anchor_findings(spark, data_dir):
     t, _, _, _, lines = _all_lines(spark, data_dir)
     snaps = t.price_snapshots
-    return checks.median_anchor(lines, history.median_high(snaps, default_as_of(snaps)))
+    return checks.median_anchor(lines, history.median_high(snaps, PRICE_HISTORY_DAY))
 
 
 def run_lowest_anchor_findings(spark, data_dir):
     t, _, _, _, lines = _all_lines(spark, data_dir)
     snaps = t.price_snapshots
-    return checks.lowest_anchor(lines, history.lowest_prices(snaps, default_as_of(snaps)))
+    return checks.lowest_anchor(lines, history.lowest_prices(snaps, PRICE_HISTORY_DAY))
 
 
 def run_discount_classification(spark, data_dir):
     t, _, _, _, lines = _all_lines(spark, data_dir)
     snaps = t.price_snapshots
-    return checks.classify_discounts(lines, history.lowest_prices(snaps, default_as_of(snaps)))
+    return checks.classify_discounts(lines, history.lowest_prices(snaps, PRICE_HISTORY_DAY))
 
 
 def all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding of store and partner requests: the union of all checks."""
     t, clean, targets, arrayed, _ = _all_lines(spark, data_dir)
-    return _findings(spark, t.price_requests, clean, targets, cut_lineage(arrayed), t.plan_rules, t.price_snapshots)
+    return batch_findings(spark, t.price_requests, clean, targets, cut_lineage(arrayed), t.plan_rules, t.price_snapshots)
 
 
 def run_findings_summary(spark, data_dir):
@@ -323,8 +337,7 @@ def reprice_and_publish(spark: SparkSession, data_dir: str, partners: bool, out_
     # Later steps read the stored findings instead of running every check again.
     sinks.write_run(result.findings, f"{out_dir}/findings", run_id)
     stored = sinks.read_run(spark, f"{out_dir}/findings", run_id, result.findings.schema)
-    result = RepriceResult(lines=result.lines, findings=stored, summary=review.summarize_findings(stored, _catalog(spark, data_dir)),
-                           upload=result.upload, requests=result.requests)
+    result = replace(result, findings=stored, summary=review.summarize_findings(stored, Tables(spark, data_dir).product_catalog))
     try:
         publish(result, out_dir, run_id, user, logged_at, label=f"{run_id}-{user}",
                 acknowledge_warnings=acknowledge_warnings)
@@ -333,10 +346,6 @@ def reprice_and_publish(spark: SparkSession, data_dir: str, partners: bool, out_
         return result, False
 
 
-def _catalog(spark, data_dir):
-    return Tables(spark, data_dir).product_catalog
-
-
 def run_reprice_store_prices(spark, data_dir):
     result, _ = reprice_and_publish(spark, data_dir, partners=False)
     return result.upload.select(*STORE_UPLOAD_COLUMNS)

@@ -36,6 +36,7 @@ def reference_sql() -> dict[str, str]:
         "sku_store_matrix": r.SKU_STORE_MATRIX_SQL,
         "upload_summary": r.UPLOAD_SUMMARY_SQL,
         "price_stats": r.PRICE_STATS_SQL,
+        "publish_clean_requests": u.PUBLISH_CLEAN_REQUESTS_SQL,
         "impute_bulky_flags": r.IMPUTE_BULKY_FLAGS_SQL,
         "margin_column_findings": h.MARGIN_COLUMN_FINDINGS_SQL,
         "median_anchor_findings": h.MEDIAN_ANCHOR_FINDINGS_SQL,

@@ -13,6 +13,7 @@ from rentgrid.plans import partner_feeds, streams
 from rentgrid.plans.kpi_report import run_daily_orders
 from rentgrid.plans.market_prices import run_flatten_offers
 from rentgrid.sources import sinks
+from rentgrid.sources.releases import current_folder, read_released
 from rentgrid.sources.tables import Tables
 
 
@@ -128,12 +129,13 @@ def test_publish_writes_batches_and_audit_once_per_run(spark, sf0001, scratch_di
             publish(res, scratch_dir, "r1", "tester", "2026-12-01 07:00:00", "label")
             raise AssertionError("publishing must wait for warnings to be acknowledged")
         except PublishRefused:
-            assert not os.path.exists(os.path.join(scratch_dir, "uploads"))
+            assert os.listdir(scratch_dir) == []
     for _ in range(2):
         publish(res, scratch_dir, "r1", "tester", "2026-12-01 07:00:00", "label", acknowledge_warnings=True)
-    batch_dirs = glob.glob(os.path.join(scratch_dir, "uploads", "run_id=r1", "upload_label=label", "batch=*"))
+    batch_dirs = glob.glob(os.path.join(current_folder(spark, scratch_dir, "uploads", "r1"), "upload_label=label", "batch=*"))
     assert sorted(os.path.basename(d) for d in batch_dirs) == ["batch=0", "batch=1"]
-    audit = spark.read.parquet(os.path.join(scratch_dir, "audit", "price_changes"))
+    assert all(len(glob.glob(f"{d}/*.csv")) == 1 for d in batch_dirs)
+    audit = read_released(spark, scratch_dir, "price_changes", sinks.price_change_rows(res.upload, "r1", "tester", None).schema)
     assert audit.count() == 150
     assert {r.scheduled_for for r in audit.collect()} == {dt.datetime(2026, 12, 1, 8, 0), dt.datetime(2026, 12, 1, 8, 0, 10)}
 

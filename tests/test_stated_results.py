@@ -14,6 +14,7 @@ from rentgrid.operators.quantiles import exact_quantiles
 from rentgrid.operators.warning_log import warning_log_lines
 from rentgrid.plans import intake, kpi_report, market_prices, repricing
 from rentgrid.sources import sinks
+from rentgrid.sources.releases import Release, current_folder
 
 PLANS = (1, 3, 6, 12, 18, 24)
 DAY = dt.date(2026, 11, 30)
@@ -155,9 +156,10 @@ def test_a_rerun_replaces_its_run_only(spark, scratch_dir):
     assert sinks.read_run(spark, scratch_dir, "0042", rows.schema).collect() == []
     assert {r.run_id for r in sinks.read_run(spark, scratch_dir, "a/b", rows.schema).collect()} == {"a/b"}
     batches = rows.withColumnsRenamed({"k": "position"}).withColumn("batch", F.col("position") % 3).withColumn("sku", F.lit("s"))
-    sinks.write_upload_batches(batches, f"{scratch_dir}/up", "r1", "first")
-    sinks.write_upload_batches(batches.where("batch = 0"), f"{scratch_dir}/up", "r1", "second")
-    assert spark.read.option("header", "true").csv(f"{scratch_dir}/up").count() == 2
+    for label, part in (("first", batches), ("second", batches.where("batch = 0"))):
+        with Release(spark, f"{scratch_dir}/up", "r1") as run:
+            sinks.write_upload_batches(part, run.folder("uploads"), label)
+    assert spark.read.option("header", "true").csv(current_folder(spark, f"{scratch_dir}/up", "uploads", "r1")).count() == 2
 
 
 def test_margin_audit_beside_price_audit(spark, sf0001):
