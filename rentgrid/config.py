@@ -96,8 +96,9 @@ OUTLIER_CONTAMINATION = 0.25
 TOP_SITES = 10
 TOP_SITE_DEVIATION = 0.10
 
-# Stock review (BIRCH).
+# Stock review: largest radius of a cluster, and days of orders that count as demand.
 BIRCH_THRESHOLD = 2.0
+STOCK_DEMAND_DAYS = 28
 STOCK_FEATURES: tuple[str, ...] = (
     "months_of_stock", "avg_days_in_stock", "incoming_qty",
     "created_subs_last_4weeks", "stock_on_hand",

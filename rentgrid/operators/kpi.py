@@ -109,20 +109,23 @@ def daily_prices_orders(snapshots: DataFrame, subscriptions: DataFrame, catalog:
     )
 
 
+def report_days(end) -> tuple[dt.date, dt.date]:
+    """First day of the longest period and the end (exclusive) of the current ones."""
+    end_d = as_date(end)
+    return end_d - dt.timedelta(days=max(back + length for _, back, length in KPI_PERIODS)), end_d
+
+
 def report_input(snapshots: DataFrame, subscriptions: DataFrame, catalog: DataFrame, end) -> DataFrame:
     """The report input restricted to the days any period covers."""
-    end_d = as_date(end)
-    longest = max(back + length for _, back, length in KPI_PERIODS)
-    return daily_prices_orders(snapshots, subscriptions, catalog,
-                               since=end_d - dt.timedelta(days=longest), until=end_d)
+    since, until = report_days(end)
+    return daily_prices_orders(snapshots, subscriptions, catalog, since=since, until=until)
 
 
 def price_input(snapshots: DataFrame, catalog: DataFrame, end) -> DataFrame:
     """The report input without orders, for KPIs that only prices decide."""
-    end_d = as_date(end)
-    longest = max(back + length for _, back, length in KPI_PERIODS)
+    since, until = report_days(end)
     day = F.col("snapshot_date")
-    recent = snapshots.where((day >= F.lit(end_d - dt.timedelta(days=longest))) & (day < F.lit(end_d)))
+    recent = snapshots.where((day >= F.lit(since)) & (day < F.lit(until)))
     listed = distinct_snapshots(recent).join(catalog.select("product_sku"), "product_sku", "left_semi")
     return listed.withColumns({c: F.lit(None).cast("bigint") for c in ORDER_COLUMNS})
 

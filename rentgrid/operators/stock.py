@@ -1,30 +1,38 @@
 """Stock review: segment variants by stock and demand and cluster them.
 
 Variants are grouped into review segments (market, category, subcategory).
-Features are z-scored within a segment, then clustered with BIRCH (Zhang,
-Ramakrishnan and Livny, 1996) with a distance threshold and no final merge, so
-the data decides the number of clusters.
-
-Each segment is first summed up by small fixed cells in z-space, so what is
-clustered depends on how varied a segment is and not on its number of rows.
-The cells (count, linear sum, sum of squares) are then absorbed into clusters,
-and every variant is labelled with its nearest cluster centre, on the JVM.
+Features are z-scored within a segment, then clustered by clustering-feature
+trees with a distance threshold and no final grouping, so the data decides the
+number of clusters.
+
+Large segments are summed up by one tree for each part, and these trees are
+merged in steps. Every variant is then labelled with its nearest cluster centre,
+on the JVM.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentgrid.config import BIRCH_THRESHOLD, NO_DEMAND_MONTHS, STOCK_FEATURES
+from rentgrid.config import BIRCH_THRESHOLD, NO_DEMAND_MONTHS, REPORT_END, STOCK_DEMAND_DAYS, STOCK_FEATURES
+from rentgrid.operators import kpi
+from rentgrid.operators.cf_tree import FeatureTree
+from rentgrid.operators.history import as_date
+from rentgrid.operators.joins import join_one_to_one
 from rentgrid.operators.quantiles import exact_quantiles
 from rentgrid.session import cut_lineage
 
 SEGMENT = ("market", "category_name", "subcategory_name")
-#: Side of a cell in standard deviations: well inside the radius of a cluster.
-CELL = BIRCH_THRESHOLD / 4
+
+
+def _market() -> Column:
+    upcs = F.trim("upcs")
+    return F.when(upcs.isNull() | (upcs == ""), "EU").otherwise("US")
 
 
 def months_of_stock(inventory: DataFrame) -> DataFrame:
@@ -34,18 +42,41 @@ def months_of_stock(inventory: DataFrame) -> DataFrame:
     are left out. Stock with no demand counts as ``NO_DEMAND_MONTHS``; no stock
     and no demand as 0.
     """
-    upcs = F.trim("upcs")
     cat = F.trim("category_name")
     stock = F.coalesce(F.col("stock_on_hand"), F.lit(0.0))
     subs = F.coalesce(F.col("created_subs_last_4weeks"), F.lit(0.0))
     mos = F.when(subs != 0, stock / subs).when(stock > 0, F.lit(NO_DEMAND_MONTHS)).otherwise(F.lit(0.0))
     return inventory.where(cat.isNotNull() & (cat != "")).select(
         "*",
-        F.when(upcs.isNull() | (upcs == ""), "EU").otherwise("US").alias("market"),
+        _market().alias("market"),
         mos.alias("months_of_stock"),
     )
 
 
+def product_stock_cover(inventory: DataFrame, subscriptions: DataFrame, end=REPORT_END) -> DataFrame:
+    """Months of stock per market and product from the orders of the last four weeks before ``end``.
+
+    The stock list names sold quantities of its own; ``order_gap`` tells how far they are from actual
+    orders. Products found on one side only have zeros for the other. Stock without orders counts as
+    ``NO_DEMAND_MONTHS``.
+    """
+    def total(column: str) -> Column:
+        return F.sum(F.coalesce(F.nanvl(F.col(column).cast("double"), F.lit(0.0)), F.lit(0.0)))
+
+    stock = inventory.groupBy(_market().alias("market"), "product_sku").agg(
+        F.count(F.lit(1)).alias("variants"), total("stock_on_hand").alias("stock"), total("incoming_qty").alias("incoming"),
+        total("created_subs_last_4weeks").alias("sheet_orders"))
+    until = as_date(end)
+    recent = kpi.active_orders(kpi.created_between(subscriptions, until - dt.timedelta(days=STOCK_DEMAND_DAYS), until))
+    in_us = F.coalesce(F.col("store_code").isin("us", "business_us"), F.lit(False))
+    demand = recent.groupBy(F.when(in_us, "US").otherwise("EU").alias("market"), "product_sku").agg(F.count(F.lit(1)).alias("orders"))
+    both = join_one_to_one(stock, demand, ["market", "product_sku"], "full").fillna(0)
+    cover = F.when(F.col("orders") > 0, F.col("stock") / F.col("orders")).when(F.col("stock") > 0, F.lit(float(NO_DEMAND_MONTHS))).otherwise(0.0)
+    return both.select(
+        "market", "product_sku", "variants", "stock", "incoming", "sheet_orders", "orders", cover.alias("months_of_stock"),
+        (F.col("orders") - F.col("sheet_orders")).alias("order_gap"))
+
+
 def feature_frame(mos: DataFrame) -> DataFrame:
     """The five clustering features with missing numbers as 0."""
     return mos.withColumns({
@@ -90,84 +121,50 @@ def low_stock_split(mos: DataFrame) -> DataFrame:
     )
 
 
-# BIRCH ----------------------------------------------------------------------
-
-def birch_subclusters(points: np.ndarray, threshold: float,
-                      weights: np.ndarray | None = None, sq: np.ndarray | None = None) -> list[dict]:
-    """Absorb points (or summaries) in order into subclusters of radius at most ``threshold``.
-
-    Each entry of ``points`` is a linear sum with count ``weights`` and sum of
-    squared norms ``sq`` (a plain point has count 1). An entry joins its
-    nearest subcluster when the merged radius stays within the threshold,
-    else it opens a new one.
-    """
-    n_pts = len(points)
-    if weights is None:
-        weights = np.ones(n_pts)
-        sq = np.einsum("ij,ij->i", points, points)
-    counts: list[float] = []
-    sums: list[np.ndarray] = []
-    squares: list[float] = []
-    members: list[list[int]] = []
-    centres = np.empty((0, points.shape[1] if n_pts else 0))
-    t2 = threshold * threshold
-    for i in range(n_pts):
-        ls, n, ss = points[i], weights[i], sq[i]
-        if counts:
-            d = ((centres - ls / n) ** 2).sum(axis=1)
-            j = int(np.argmin(d))
-            new_n = counts[j] + n
-            new_ls = sums[j] + ls
-            new_ss = squares[j] + ss
-            radius2 = new_ss / new_n - float(new_ls @ new_ls) / (new_n * new_n)
-            if radius2 <= t2 + 1e-12:
-                counts[j], sums[j], squares[j] = new_n, new_ls, new_ss
-                centres[j] = new_ls / new_n
-                members[j].append(i)
-                continue
-        counts.append(n)
-        sums.append(ls.copy())
-        squares.append(ss)
-        members.append([i])
-        centres = np.vstack([centres, ls / n]) if len(centres) else (ls / n).reshape(1, -1)
-    return [
-        {"n": counts[k], "ls": sums[k], "ss": squares[k], "members": members[k]} for k in range(len(counts))
-    ]
-
-
 Z = tuple(f"z_{f}" for f in STOCK_FEATURES)
+_SUMS = tuple(f"ls_{i}" for i in range(len(Z)))
 SUMMARY_SCHEMA = (
-    "market string, category_name string, subcategory_name string, first_variant string, "
-    "n double, ss double, " + ", ".join(f"ls_{i} double" for i in range(len(Z)))
+    "market string, category_name string, subcategory_name string, part long, first_variant string, "
+    "n double, ss double, " + ", ".join(f"{c} double" for c in _SUMS)
 )
+#: Variants summed up by one tree, and trees merged into one in each later step.
+PART_ROWS = 20_000
+MERGED_PARTS = 16
 
 
-def _merge_cells(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """The clusters of one segment's cells, taken in order of their first variant."""
+def _one_tree(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """The leaf entries of a tree over one part's features, inserted in order of their first variant."""
     pdf = pdf.sort_values("first_variant", kind="mergesort")
-    sums = [f"ls_{i}" for i in range(len(Z))]
-    clusters = birch_subclusters(pdf[sums].to_numpy(dtype=float), threshold, pdf["n"].to_numpy(dtype=float), pdf["ss"].to_numpy(dtype=float))
-    firsts = pdf["first_variant"].to_numpy()
-    return pd.DataFrame([
-        {**pdf[list(SEGMENT)].iloc[0], "first_variant": min(firsts[m] for m in c["members"]), "n": float(c["n"]), "ss": float(c["ss"]),
-         **dict(zip(sums, c["ls"].astype(float)))} for c in clusters])
+    tree = FeatureTree(len(Z), threshold)
+    for n, sums, squares, first in zip(pdf["n"], pdf[list(_SUMS)].to_numpy(dtype=float), pdf["ss"], pdf["first_variant"]):
+        tree.insert(n, sums, squares, first)
+    n, sums, squares, first = zip(*tree.clusters())
+    out = pd.DataFrame(np.array(sums), columns=list(_SUMS)).assign(first_variant=first, n=n, ss=squares)
+    return out.assign(**{c: pdf[c].iloc[0] for c in (*SEGMENT, "part")})[[*SEGMENT, "part", "first_variant", "n", "ss", *_SUMS]]
 
 
 def cluster_centres(z: DataFrame, threshold: float = BIRCH_THRESHOLD) -> DataFrame:
-    """Cluster centres per segment, numbered from 0 by their smallest variant."""
-    cell = [F.floor(F.col(c) / CELL).alias(f"_cell_{i}") for i, c in enumerate(Z)]
+    """Cluster centres per segment, numbered from 0 by their smallest variant.
+
+    A segment is dealt by SKU to parts of about ``PART_ROWS`` variants with a tree of their own. Trees
+    are then merged, ``MERGED_PARTS`` at a time, until each segment has one; from the second step on,
+    a task holds clusters and no variants.
+    """
+    sizes = cut_lineage(z.groupBy(*SEGMENT).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")))
     square = sum((F.col(c) * F.col(c) for c in Z[1:]), F.col(Z[0]) * F.col(Z[0]))
-    cells = z.groupBy(*SEGMENT, *cell).agg(
-        F.min("variant_sku").alias("first_variant"), F.count("*").cast("double").alias("n"), F.sum(square).alias("ss"),
-        *[F.sum(c).alias(f"ls_{i}") for i, c in enumerate(Z)])
-    cells = cells.select(*SEGMENT, "first_variant", "n", "ss", *[f"ls_{i}" for i in range(len(Z))])
-    merged = cells.groupBy(*SEGMENT).applyInPandas(lambda pdf: _merge_cells(pdf, threshold), schema=SUMMARY_SCHEMA)
+    trees = join_null_safe(z, sizes, SEGMENT).select(
+        *SEGMENT, F.pmod(F.xxhash64("variant_sku"), F.col("parts")).alias("part"), F.col("variant_sku").alias("first_variant"),
+        F.lit(1.0).alias("n"), square.alias("ss"), *[F.col(c).alias(s) for c, s in zip(Z, _SUMS)])
+    parts = sizes.agg(F.max("parts")).first()[0] or 1
+    while True:
+        trees = trees.groupBy(*SEGMENT, "part").applyInPandas(lambda pdf: _one_tree(pdf, threshold), schema=SUMMARY_SCHEMA)
+        if parts <= 1:
+            break
+        trees = trees.withColumn("part", F.floor(F.col("part") / MERGED_PARTS))
+        parts = -(-parts // MERGED_PARTS)
     w = Window.partitionBy(*SEGMENT).orderBy("first_variant")
-    numbered = merged.withColumn("cluster_label", (F.row_number().over(w) - 1).cast("int"))
-    return numbered.select(
-        *SEGMENT, "cluster_label", "n",
-        F.array(*[(F.col(f"ls_{i}") / F.col("n")) for i in range(len(Z))]).alias("centre"),
-    )
+    numbered = trees.withColumn("cluster_label", (F.row_number().over(w) - 1).cast("int"))
+    return numbered.select(*SEGMENT, "cluster_label", "n", F.array(*[F.col(c) / F.col("n") for c in _SUMS]).alias("centre"))
 
 
 def label_nearest(z: DataFrame, centres: DataFrame) -> DataFrame:

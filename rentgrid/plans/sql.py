@@ -58,6 +58,7 @@ def reference_sql() -> dict[str, str]:
         "category_discount_kpis": k.CATEGORY_DISCOUNT_KPIS_SQL,
         "dominant_plan": k.DOMINANT_PLAN_SQL,
         "price_sessions": k.PRICE_SESSIONS_SQL,
+        "streaming_price_sessions": k.PRICE_SESSIONS_SQL,
         "price_variation": k.PRICE_VARIATION_SQL,
         "time_weighted_price": k.TIME_WEIGHTED_PRICE_SQL,
         "dataset_profile": k.DATASET_PROFILE_SQL,
@@ -79,6 +80,7 @@ def reference_sql() -> dict[str, str]:
         "duplicate_history_rows": m.DUPLICATE_HISTORY_ROWS_SQL,
         "months_of_stock": sq.MONTHS_OF_STOCK_SQL,
         "standardize_features": sq.STANDARDIZE_FEATURES_SQL,
+        "product_stock_cover": sq.PRODUCT_STOCK_COVER_SQL,
         "low_stock_split": sq.LOW_STOCK_SPLIT_SQL,
         "ladder_scenario_costs": lq.LADDER_SCENARIO_COSTS_SQL,
         "ladder_price_bounds": lq.LADDER_PRICE_BOUNDS_SQL,

@@ -24,6 +24,12 @@ def run_low_stock_split(spark, data_dir):
     return stock.low_stock_split(stock.months_of_stock(Tables(spark, data_dir).inventory))
 
 
+def run_product_stock_cover(spark, data_dir):
+    """Months of stock per market and product, from actual orders."""
+    t = Tables(spark, data_dir)
+    return stock.product_stock_cover(t.inventory, t.subscriptions)
+
+
 def stock_review(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Cluster every segment's variants; published split by market and category when ``out_path`` is given."""
     z = stock.standardize_features(stock.months_of_stock(Tables(spark, data_dir).inventory))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from rentgrid.plans.kpi_report_sql import DAILY_ORDERS_CTE
+
 MONTHS_OF_STOCK_CTE = """
 mos AS (
   SELECT *,
@@ -41,3 +43,26 @@ LOW_STOCK_SPLIT_SQL = f"""
 WITH {MONTHS_OF_STOCK_CTE}
 SELECT variant_sku, months_of_stock, -1 AS cluster_label FROM mos WHERE months_of_stock < 1
 """
+
+PRODUCT_STOCK_COVER_SQL = f"""
+WITH {DAILY_ORDERS_CTE},
+stock AS (
+  SELECT CASE WHEN COALESCE(trim(upcs), '') = '' THEN 'EU' ELSE 'US' END AS market, product_sku, count(*) AS variants,
+    sum(CASE WHEN isnan(stock_on_hand) THEN 0 ELSE COALESCE(stock_on_hand, 0) END) AS stock,
+    sum(CASE WHEN isnan(incoming_qty) THEN 0 ELSE COALESCE(incoming_qty, 0) END) AS incoming,
+    sum(CASE WHEN isnan(created_subs_last_4weeks) THEN 0 ELSE COALESCE(created_subs_last_4weeks, 0) END) AS sheet_orders
+  FROM inventory GROUP BY ALL
+),
+demand AS (
+  SELECT CASE WHEN store_code IN ('us', 'business_us') THEN 'US' ELSE 'EU' END AS market, product_sku, sum(orders) AS orders
+  FROM daily_orders WHERE order_date >= DATE '2026-11-03' AND order_date < DATE '2026-12-01' GROUP BY ALL
+),
+joined AS (
+  SELECT market, product_sku, COALESCE(variants, 0) AS variants, COALESCE(stock, 0) AS stock, COALESCE(incoming, 0) AS incoming,
+    COALESCE(sheet_orders, 0) AS sheet_orders, CAST(COALESCE(orders, 0) AS BIGINT) AS orders
+  FROM stock FULL JOIN demand USING (market, product_sku)
+)
+SELECT *, CASE WHEN orders > 0 THEN stock / orders WHEN stock > 0 THEN 100.0 ELSE 0.0 END AS months_of_stock,
+  orders - sheet_orders AS order_gap
+FROM joined
+"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from rentgrid.operators.joins import join_totals
+from rentgrid.operators.joins import join_one_to_one, join_totals
 
 #: Makes the sizes of a small test count as large.
 SMALL = {
@@ -41,3 +42,27 @@ def test_rows_of_a_frequent_key_are_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_a_repeated_key_stops_a_one_to_one_join(spark):
+    left = spark.createDataFrame([("EU", "a", 1), ("EU", "b", 2), (None, "a", 3), (None, "a", 4)], "market string, sku string, v int")
+    right = spark.createDataFrame([("EU", "a", 5), ("US", "a", 6)], "market string, sku string, w int")
+    keys = ["market", "sku"]
+    joined = join_one_to_one(left, right, keys, "full")
+    assert sorted((r.v or 0, r.w or 0) for r in joined.collect()) == [(0, 6), (1, 5), (2, 0), (3, 0), (4, 0)]
+    for sides in ((left.union(left), right), (left, right.union(right))):
+        with pytest.raises(Exception, match="repeats market=EU, sku=a"):
+            join_one_to_one(*sides, keys).collect()
+
+
+def test_the_key_test_has_no_scan_or_shuffle_of_its_own(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left, right = (spark.range(100).select(F.col("id").alias("k"), F.rand(1).alias(c)) for c in "ab")
+        joined = join_one_to_one(left, right, ["k"])
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("Exchange") == 2 and plan.count("Range (") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

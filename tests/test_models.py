@@ -12,9 +12,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from rentgrid.config import LADDER_SHARES, LADDER_WEIGHTS, PLANS
+from rentgrid.config import LADDER_SHARES, LADDER_WEIGHTS, PLANS, STOCK_FEATURES
 from rentgrid.operators import ladder as ld
 from rentgrid.operators import stock
+from rentgrid.operators.cf_tree import FeatureTree
 from rentgrid.operators.outliers import flag_price_outliers, isolation_scores
 
 
@@ -81,6 +82,53 @@ def test_stock_clusters_separate_blobs_and_survive_repartitioning(spark):
     assert labels["u000"] == 0
 
 
+def _grown(points, branching=4, threshold=1.0):
+    tree = FeatureTree(points.shape[1], threshold, branching)
+    for k, x in enumerate(points):
+        tree.insert(1.0, x, float(x @ x), k)
+    return tree
+
+
+def test_feature_tree_keeps_its_sums_and_limits():
+    points = np.random.default_rng(6).normal(0, 6, (800, 3))
+    tree = _grown(points)
+    clusters = tree.clusters()
+    assert tree.height() > 3 and sum(n for n, *_ in clusters) == len(points)
+    assert np.allclose(sum(sums for _, sums, _, _ in clusters), points.sum(axis=0))
+    assert all(squares / n - (sums / n) @ (sums / n) <= 1.0 + 1e-9 for n, sums, squares, _ in clusters)
+    depths, nodes = set(), [(tree.root, 1)]
+    while nodes:
+        node, depth = nodes.pop()
+        assert 0 < node.count <= 4
+        for k, child in enumerate(node.children or []):
+            assert np.isclose(node.n[k], child.total()[0]) and np.allclose(node.sums[k], child.total()[1])
+            nodes.append((child, depth + 1))
+        if node.children is None:
+            depths.add(depth)
+    assert depths == {tree.height()}
+
+
+def test_merged_trees_find_the_same_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    points = [("EU", "phones", None, f"v{k:04d}", *(rng.normal(0, 0.1, len(stock.Z)) + 9 * (k % 6)).tolist()) for k in range(600)]
+    z = _z_frame(spark, points)
+    whole = {r.variant_sku: r.cluster_label for r in stock.cluster_stock(z).collect()}
+    monkeypatch.setattr(stock, "PART_ROWS", 20)
+    monkeypatch.setattr(stock, "MERGED_PARTS", 4)
+    assert {r.variant_sku: r.cluster_label for r in stock.cluster_stock(z.repartition(5)).collect()} == whole
+    assert set(whole.values()) == set(range(6)) and all(whole[f"v{k:04d}"] == k % 6 for k in range(600))
+
+
+def test_cluster_profile_of_worked_out_values(spark):
+    rows = [("EU", "c", None, 0, f"v{k}", *[float(k)] * 5) for k in (1, 2, 6)] + [("EU", "c", None, 1, "w", *[None] * 5)]
+    schema = "market string, category_name string, subcategory_name string, cluster_label int, variant_sku string, " + ", ".join(f"{f} double" for f in STOCK_FEATURES)
+    found = {(r.cluster_label, r.feature): tuple(r)[4:5] + tuple(r)[6:] for r in stock.cluster_profile(spark.createDataFrame(rows, schema)).collect()}
+    assert len(found) == 10
+    size, count, mean, sd, low, median, high = found[0, "stock_on_hand"]
+    assert (size, count, mean, low, median, high) == (3, 3, 3.0, 1.0, 2.0, 6.0) and np.isclose(sd, np.std([1, 2, 6], ddof=1))
+    assert found[1, "stock_on_hand"] == (1, 0, None, None, None, None, None)
+
+
 def test_stock_clusters_do_not_depend_on_the_size_of_the_table(spark):
     rng = np.random.default_rng(9)
     points = [("EU", "audio", "headphones", f"v{i:04d}", *(rng.normal(0, 0.1, len(stock.Z)) + (i % 2) * 20).tolist())
