@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.operators import market as mk
 from rentgrid.operators import market_history as mh
+from rentgrid.operators.market_days import estimate_days, estimate_view
 from rentgrid.operators.outliers import flag_price_outliers, inliers
 from rentgrid.session import cut_lineage, output_folder
 from rentgrid.sources import sinks
@@ -93,13 +94,7 @@ def run_flag_price_outliers(spark, data_dir):
 def daily_market_prices(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """The stored market rows of every landed crawl day; written to ``history_path`` when given."""
     t = Tables(spark, data_dir)
-    # Parsed once: the offers feed both the trusted estimates and the named-site prices.
-    offers = cut_lineage(mk.flatten_offers(t.offer_pages))
-    trusted = mk.trusted_offers(offers, t.site_trust, t.product_catalog)
-    # The outlier model is the costly step: its inliers are written once to the
-    # checkpoint folder and every estimate reads them from there.
-    kept = cut_lineage(inliers(flag_price_outliers(trusted)))
-    rows = mk.market_estimates(kept, mk.in_stock(offers))
+    rows = estimate_days(mk.flatten_offers(t.offer_pages), t.site_trust, t.product_catalog)
     if history_path is not None:
         sinks.write_market_history(rows, history_path)
     return rows
@@ -117,11 +112,7 @@ def run_market_estimates_from_offers(spark, data_dir):
     t = Tables(spark, data_dir)
     offers = cut_lineage(mk.flatten_offers(t.offer_pages))
     trusted = cut_lineage(mk.trusted_offers(offers, t.site_trust, t.product_catalog))
-    rows = mk.market_estimates(trusted, mk.in_stock(offers))
-    rows = rows.withColumn("inhouse_price", F.col("inhouse_market_price").cast("double"))
-    return rows.select(
-        "crawl_date", "product_code", "name", "brand_name", "category_name", "inhouse_price", "number_sites", "trust_sum",
-        "category_mean_rank", "reliability_score", *mh.ESTIMATE_COLUMNS[:4], "range_lo", "range_hi", *mh.ESTIMATE_COLUMNS[4:])
+    return estimate_view(mk.market_estimates(trusted, mk.in_stock(offers)))
 
 
 def market_prices_top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
