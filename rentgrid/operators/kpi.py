@@ -326,15 +326,24 @@ def compare_periods(kpis: DataFrame, keys=("store_parent", "product_sku"),
 
 
 def dataset_profile(tagged: DataFrame) -> DataFrame:
-    """Coverage of the report input per period."""
-    return tagged.groupBy("period").agg(
-        F.count_distinct("snapshot_date").alias("n_days"),
-        F.count_distinct("product_sku").alias("n_products"),
-        F.count_distinct("store_parent").alias("n_stores"),
-        F.count_distinct("category_name").alias("n_categories"),
-        F.count_distinct("subcategory_name").alias("n_subcategories"),
-        F.max("period_days").cast("int").alias("period_days"),
-    )
+    """Coverage of the report input per period.
+
+    Each product's rows are folded first: its days become bits of one number, counted back from the
+    period's end, and its few shops and names short lists. What is left is a row for each product.
+    """
+    day = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff("period_end", "snapshot_date") - 1)
+    names = ("store_parent", "category_name", "subcategory_name")
+    products = tagged.groupBy("period", "period_days", "product_sku").agg(
+        F.bit_or(day).alias("days"), *[F.collect_set(c).alias(c) for c in names])
+    shared = products.groupBy("period", "period_days").agg(
+        F.count("product_sku").alias("n_products"), F.bit_or("days").alias("days"))
+    lists = products.select("period", F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("found")) for c in names])).alias("l"))
+    values = lists.select("period", "l.kind", F.explode("l.found").alias("value")).distinct()
+    counts = values.groupBy("period").agg(*[F.count_if(F.col("kind") == c).alias(c) for c in names])
+    return shared.join(counts, "period", "left").select(
+        "period", F.bit_count("days").cast("long").alias("n_days"), "n_products",
+        *[F.coalesce(c, F.lit(0)).alias(n) for c, n in zip(names, ("n_stores", "n_categories", "n_subcategories"))],
+        F.col("period_days").cast("int").alias("period_days"))
 
 
 def _most_ordered(tie: Column) -> Column:

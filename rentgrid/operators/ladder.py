@@ -8,15 +8,15 @@ nearest the ideal shares under the plan-order constraints
 ``p1 > p3 > p6 > p12``, ``p12 > p18`` and ``p12 > p24``.
 
 The search never builds the six-way product of candidates. The objective is a
-sum and the constraints form a tree around the 12-month plan, so the best
-choice is carried plan by plan: a running minimum over candidates ordered by
-price gives, for each candidate, the best cheaper or dearer partner, and ties
-are broken towards the lowest prices (p24 first, then p18, p12, p6, p3, p1).
+sum and the constraints form a tree around the 12-month plan, so one fold over
+a scenario's points, from the highest price down, carries the best choice for
+each set of plans priced so far. Ties are broken towards the lowest prices (p24
+first, then p18, p12, p6, p3, p1).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.config import (
@@ -32,13 +32,13 @@ from rentgrid.config import (
     NET_MARGIN_BASE,
     PLANS,
 )
-from rentgrid.session import cut_lineage
 
 SEGMENT_KEYS = ("cat_brand", "category", "sub_category", "brand")
 SCENARIO = (*SEGMENT_KEYS, "mkt_price")
 # A loss is decided per segment key, sub-category and market price, whatever category or brand a row names.
 LOSS_KEYS = ("cat_brand", "sub_category", "mkt_price")
 MONEY = "decimal(12,2)"
+DISTANCE = "decimal(24,8)"
 
 
 def market_price_grid() -> list[int]:
@@ -191,66 +191,63 @@ def _distance(candidates: DataFrame) -> DataFrame:
     m = F.col("mkt_price").cast("decimal(12,2)")
     ideal = m * _per_plan(LADDER_SHARES["ideal"])
     weight = _per_plan({p: str(w) for p, w in LADDER_WEIGHTS.items()}, "decimal(10,0)")
-    return candidates.withColumn("dist", (weight * F.abs(F.col("price") - ideal)).cast("decimal(24,8)"))
+    return candidates.withColumn("dist", (weight * F.abs(F.col("price") - ideal)).cast(DISTANCE))
 
 
-def _best_partner(queries: DataFrame, sources: DataFrame, value: Column, dearer: bool) -> DataFrame:
-    """For each query row, the smallest ``value`` among source rows of the same scenario
-    whose price is strictly higher (``dearer``) or strictly lower than the query's price.
+#: Plans chosen so far and the plans that may follow at a lower price. The 18- and the 24-month
+#: plan only have to stay below the 12-month plan, so either may come first, or both at one price.
+_STEPS: dict[tuple[int, ...], tuple[tuple[int, ...], ...]] = {
+    (1,): ((),),
+    (3, 1): ((1,),),
+    (6, 3, 1): ((3, 1),),
+    (12, 6, 3, 1): ((6, 3, 1),),
+    (18, 12, 6, 3, 1): ((12, 6, 3, 1),),
+    (24, 12, 6, 3, 1): ((12, 6, 3, 1),),
+    (24, 18, 12, 6, 3, 1): ((18, 12, 6, 3, 1), (24, 12, 6, 3, 1), (12, 6, 3, 1)),
+}
+
+
+def _state_name(plans: tuple[int, ...]) -> str:
+    return "_".join(f"p{p}" for p in plans)
 
-    Both sides are ordered by price in one window; a running minimum carries
-    the best source so far, and a query sorts before sources of equal price.
-    """
-    s = sources.select(*SCENARIO, "price", F.lit(1).alias("_kind"), value.alias("_v"))
-    q = queries.select("*", F.lit(0).alias("_kind"))
-    both = q.unionByName(s, allowMissingColumns=True)
-    order = [F.desc("price") if dearer else F.asc("price"), F.asc("_kind")]
-    w = Window.partitionBy(*SCENARIO).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best = both.withColumn("_best", F.min("_v").over(w))
-    return best.where(F.col("_kind") == 0).drop("_kind", "_v")
+
+def _extended(state: Column, point: Column, before: tuple[int, ...], after: tuple[int, ...]) -> Column:
+    """The best choice for the plans ``after`` whose new plans take the price of ``point``; null if there is none."""
+    new = [p for p in after if p not in before]
+    cost = sum((point[f"d{p}"] for p in new[1:]), point[f"d{new[0]}"])
+    best = state[_state_name(before)] if before else None
+    cost = cost + best["c"] if before else cost
+    prices = [(point["price"] if p in new else best[f"p{p}"]).alias(f"p{p}") for p in after]
+    return F.when(cost.isNotNull(), F.struct(cost.cast(DISTANCE).alias("c"), *prices))
 
 
 def best_ladder(candidates: DataFrame) -> DataFrame:
     """Six prices per scenario minimising the weighted distance to the ideal shares.
 
     Returns one row per feasible scenario with ``price_{n}m`` columns and the
-    objective; scenarios with no feasible combination are absent.
+    objective; scenarios with no feasible combination are absent. The points of a
+    scenario are brought together once and folded from the highest price down.
     """
-    # Each plan's step reads the candidates; they are written once instead of being found six times.
-    c = cut_lineage(_distance(candidates).select(*SCENARIO, "plan", "price", "dist"))
-
-    def plan_rows(p: int) -> DataFrame:
-        return c.where(F.col("plan") == p).drop("plan")
-
-    # p3 below p1: carry (cost, p1).
-    s1 = plan_rows(1)
-    t3 = _best_partner(plan_rows(3), s1, F.struct(F.col("dist").alias("c"), F.col("price").alias("p1")), dearer=True)
-    t3 = t3.where(F.col("_best").isNotNull()).select(
-        *SCENARIO, "price",
-        (F.col("dist") + F.col("_best.c")).alias("c"), F.col("_best.p1").alias("p1"))
-    t6 = _best_partner(plan_rows(6), t3, F.struct("c", F.col("price").alias("p3"), "p1"), dearer=True)
-    t6 = t6.where(F.col("_best").isNotNull()).select(
-        *SCENARIO, "price", (F.col("dist") + F.col("_best.c")).alias("c"),
-        F.col("_best.p3").alias("p3"), F.col("_best.p1").alias("p1"))
-    t12 = _best_partner(plan_rows(12), t6, F.struct("c", F.col("price").alias("p6"), "p3", "p1"), dearer=True)
-    t12 = t12.where(F.col("_best").isNotNull()).select(
-        *SCENARIO, "price", (F.col("dist") + F.col("_best.c")).alias("c"),
-        F.col("_best.p6").alias("p6"), F.col("_best.p3").alias("p3"), F.col("_best.p1").alias("p1"))
-    b18 = _best_partner(t12, plan_rows(18), F.struct(F.col("dist").alias("c"), F.col("price").alias("p")), dearer=False)
-    b18 = b18.withColumnRenamed("_best", "_b18")
-    b24 = _best_partner(b18, plan_rows(24), F.struct(F.col("dist").alias("c"), F.col("price").alias("p")), dearer=False)
-    full = b24.where(F.col("_b18").isNotNull() & F.col("_best").isNotNull())
-    total = F.col("c") + F.col("_b18.c") + F.col("_best.c")
-    ranked = F.struct(
-        total.alias("objective"), F.col("_best.p").alias("p24"), F.col("_b18.p").alias("p18"),
-        F.col("price").alias("p12"), "p6", "p3", "p1",
-    )
-    best = full.groupBy(*SCENARIO).agg(F.min(ranked).alias("_sol"))
-    return best.select(
-        *SCENARIO,
-        *[F.col(f"_sol.p{p}").alias(f"price_{p}m") for p in PLANS],
-        F.col("_sol.objective").alias("objective"),
-    )
+    distance = {p: F.min(F.when(F.col("plan") == p, F.col("dist"))).alias(f"d{p}") for p in PLANS}
+    # Rows stay where the first grouping puts them: the second has the same scenario among its keys.
+    points = _distance(candidates).repartition(*SCENARIO).groupBy(*SCENARIO, "price").agg(*distance.values())
+    scenarios = points.groupBy(*SCENARIO).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("price").cast(MONEY).alias("price"), *[f"d{p}" for p in PLANS])), asc=False).alias("points"))
+
+    def empty(plans: tuple[int, ...]) -> Column:
+        fields = ", ".join([f"c: {DISTANCE}", *[f"p{p}: {MONEY}" for p in plans]])
+        return F.lit(None).cast(f"struct<{fields}>").alias(_state_name(plans))
+
+    def step(state: Column, point: Column) -> Column:
+        # All choices extend those of higher prices, so prices fall strictly from plan to plan.
+        return F.struct(*[
+            F.least(state[_state_name(plans)], *[_extended(state, point, before, plans) for before in befores]).alias(_state_name(plans))
+            for plans, befores in _STEPS.items()])
+
+    full = (24, 18, 12, 6, 3, 1)
+    best = F.aggregate("points", F.struct(*[empty(plans) for plans in _STEPS]), step)[_state_name(full)]
+    return scenarios.select(*SCENARIO, best.alias("_best")).where(F.col("_best").isNotNull()).select(
+        *SCENARIO, *[F.col(f"_best.p{p}").alias(f"price_{p}m") for p in PLANS], F.col("_best.c").alias("objective"))
 
 
 def fit_price_ladders(bounds: DataFrame, ladder: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.config import RETAILER_PATTERNS, TOP_SITE_DEVIATION, TOP_SITES
 from rentgrid.functions.cells import plain_number, round_half_up
+from rentgrid.session import cut_lineage
 
 EM_DASH = "—"
 
@@ -28,13 +29,21 @@ PAGE_SCHEMA = (
 OFFER_KEYS = ("crawl_date", "product_code")
 
 
+#: Ids of repeated pages sent to every executor; beyond that number they are joined by a shuffle.
+BROADCAST_PAGES = 1 << 20
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Pages with a repeated (crawl day, body) kept once, as after a retried fetch: the first by id.
 
-    Bodies are compared through their SHA-256 digest.
+    Only ids and SHA-256 digests are shuffled to find the repeated pages; then these few ids are left
+    out of the scan, and no page body moves. Page ids are unique.
     """
-    copies = pages.groupBy("crawl_date", F.sha2("body", 256).alias("_digest"))
-    return copies.agg(F.min_by(F.struct(*pages.columns), "page_id").alias("page")).select("page.*")
+    digests = pages.select("page_id", "crawl_date", F.sha2("body", 256).alias("_digest"))
+    copies = Window.partitionBy("crawl_date", "_digest").orderBy("page_id")
+    repeated = cut_lineage(digests.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") > 1).select("page_id"))
+    few = repeated.count() <= BROADCAST_PAGES
+    return pages.join(F.broadcast(repeated) if few else repeated, "page_id", "left_anti")
 
 
 def parse_products(pages: DataFrame) -> DataFrame:

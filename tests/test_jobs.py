@@ -76,6 +76,14 @@ def test_streaming_daily_orders_restart_counts_each_order_once(spark, sf0001, sc
     jobs.run_to_completion(jobs.start_daily_orders(spark, src + "/*", partials, ckpt))
     second = {tuple(r[:4]): r.orders for r in jobs.daily_orders_result(spark, partials).collect()}
     assert first == second
+    # A small batch counts only its own days again.
+    counts = os.path.join(partials, "counts")
+    before = {day: os.stat(os.path.join(counts, day)).st_ino for day in os.listdir(counts) if day.startswith("order_date=")}
+    row = base.where(F.upper(F.trim("status")) == "ACTIVE").limit(1)
+    row.write.parquet(os.path.join(src, "part3"))
+    jobs.run_to_completion(jobs.start_daily_orders(spark, src + "/*", partials, ckpt))
+    assert sum(os.stat(os.path.join(counts, day)).st_ino != inode for day, inode in before.items()) == 1
+    assert first == {tuple(r[:4]): r.orders for r in jobs.daily_orders_result(spark, partials).collect()}
     batch = {tuple(r[:4]): r.orders for r in run_daily_orders(spark, sf0001).collect()}
     assert first == batch
 
