@@ -201,14 +201,14 @@ def mine_phrases(
     """
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
     with ScratchTables(docs.sparkSession, "phrases") as tables:
-        relation = tables.write("1", rows.mapInArrow(partial(_word_relation, block_bytes=BLOCK_BYTES), f"{_RELATION}, lang array<string>, word array<string>"))
+        relation = tables.write("1", rows.mapInArrow(partial(_word_relation, block_bytes=BLOCK_BYTES), f"{_RELATION}, lang array<string>, word array<string>"), large_rows=True)
         words = relation.select(F.explode(F.arrays_zip("lang", "n")).alias("g")).groupBy("g.lang").agg(F.sum("g.n").alias("total"))
         words = cut_lineage(words)
         levels = [_frequent(relation, least, ["lang", "word"])]
         for size in range(2, longest + 1):
             longer = _next_level(relation, levels[-1])
             if size < longest:
-                longer = tables.write(str(size), longer)
+                longer = tables.write(str(size), longer, large_rows=True)
                 tables.drop(str(size - 1))
             levels.append(_frequent(longer, least, []))
             relation = longer

@@ -25,9 +25,14 @@ class ScratchTables:
     def __exit__(self, *error: object) -> None:
         self._delete(self.folder)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows``, written as table ``name`` and read again."""
-        rows.write.parquet(f"{self.folder}/{name}")
+    def write(self, name: str, rows: DataFrame, large_rows: bool = False) -> DataFrame:
+        """``rows``, written as table ``name`` and read again.
+
+        Parquet looks at the size of a page only every 100 rows. With ``large_rows`` it does so after each
+        row, so that rows of several megabytes do not pile up in one page and its buffers.
+        """
+        writer = rows.write.option("parquet.page.size.row.check.min", 1) if large_rows else rows.write
+        writer.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
 
     def drop(self, name: str) -> None:
