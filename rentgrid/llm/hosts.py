@@ -62,7 +62,9 @@ def host_links(pages: DataFrame, html_col: str) -> DataFrame:
 def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int | None = None) -> DataFrame:
     """Personalised PageRank from ``seeds`` (``host``, ``trust``, ``distrust``).
 
-    Trust follows the links; distrust runs against them, to the hosts that link to blocked ones.
+    Each kind starts from the seeds' shares of its total, so that a large trusted site does not
+    outweigh many small blocked ones. Trust follows the links; distrust runs against them, to the
+    hosts that link to blocked ones.
     Scores travel until they are settled and reach no further host, or over ``steps`` links if given.
     """
     backwards = links.select(F.col("to").alias("host"), F.col("host").alias("to"), "links", F.lit("distrust").alias("kind"))
@@ -70,7 +72,9 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, s
     share = ways.groupBy("host", "kind").agg(F.sum("links").alias("all"))
     ways = cut_lineage(join_totals(ways, share, ["host", "kind"]).select("host", "kind", "to", (damping * F.col("links") / F.col("all")).alias("share")))
     kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("double").alias("score")) for k in ("trust", "distrust")]))
-    scores = cut_lineage(seeds.select("host", kinds.alias("k")).select("host", "k.*").filter("score > 0").withColumn("moving", F.col("score")))
+    scores = cut_lineage(seeds.select("host", kinds.alias("k")).select("host", "k.*").filter("score > 0"))
+    total = F.broadcast(scores.groupBy("kind").agg(F.sum("score").alias("total")))  # two rows
+    scores = scores.join(total, "kind").select("host", "kind", (F.col("score") / F.col("total")).alias("score")).withColumn("moving", F.col("score"))
     size = F.count("*").alias("hosts"), F.coalesce(F.sum("moving"), F.lit(0.0)).alias("moving")
     before = start = scores.agg(*size).first()
     tasks = (ways.count() + start.hosts) // TASK_ROWS + 1
@@ -104,7 +108,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     scores = spread_trust(host_links(rows, "html"), seeds)
     judged = join_totals(rows.drop("html"), scores, ["host"], "left")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    verdict = F.coalesce("found.verdict", F.when(distrust > trust, "block").otherwise("allow"))
+    more = distrust > trust * (1 + SETTLED)  # scores are no more exact than that
+    verdict = F.coalesce("found.verdict", F.when(more, "block").otherwise("allow"))
     return judged.select(id_col, "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"), trust.alias("trust"), distrust.alias("distrust"))
 
 

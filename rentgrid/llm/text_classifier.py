@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.llm.arrow_text import slices, text_bytes
 from rentgrid.llm.byte_cnn import ByteNetwork, cut_windows, train_network, window_bytes
+from rentgrid.llm.samples import hashed_sample
 
 STEP_BYTES = 1 << 22
 
@@ -63,7 +64,7 @@ def fit_classifier(
     ``most_texts * windows_per_text * length`` bytes however large the corpus is. Rows with a null
     label, and texts that are null or empty, teach nothing.
     """
-    chosen = labels.filter("id is not null and label is not null").orderBy(F.xxhash64("id"), "id", "label").limit(most_texts)
+    chosen = hashed_sample(labels.filter("id is not null and label is not null"), "id", most_texts, "label")
     named = docs.select("id", "text").join(F.broadcast(chosen), "id")  # at most most_texts rows
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

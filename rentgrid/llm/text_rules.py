@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.llm.arrow_text import slices, text_bytes
+from rentgrid.llm.samples import hashed_sample
 from rentgrid.llm.words import BLANK, LEAD, SHINGLE, find_words, hash_shingles, hash_words
+from rentgrid.operators.quantiles import exact_quantiles
 from rentgrid.session import cut_lineage
 
 FEWEST_WORDS = 10
@@ -160,8 +162,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     failed = (F.col("counts.n_words") < FEWEST_WORDS) | (100 * F.col("counts.n_repeat_words") > MOST_REPEATED_PERCENT * F.col("counts.n_words"))
     rows = counted.select(id_col, "counts", "shares", failed.alias("base_failed"))
     known = labels.filter(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.min(F.col(label_col)).alias("label"))
-    labelled = rows.filter("not base_failed").join(known, id_col)
-    sample = labelled.orderBy(F.xxhash64(id_col), id_col).limit(FOREST_ROWS).select("shares", "label").toPandas()
+    labelled = cut_lineage(rows.filter("not base_failed").join(known, id_col).select(id_col, "shares", "label"))
+    sample = hashed_sample(labelled, id_col, FOREST_ROWS).select("shares", "label").toPandas()
     is_good = sample["label"].to_numpy() == 1
     if is_good.sum() < 2:
         return rows.select(id_col, "counts.*", "base_failed", F.lit(0.0).alias("unusual"), (~F.col("base_failed")).alias("kept"))
@@ -174,7 +176,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return pa.array(forest.score(flat) if len(flat) else np.zeros(0))
 
     score = unusual.asNondeterministic()
-    limit = labelled.filter("label = 1").select(score("shares").alias("unusual")).agg(F.percentile_approx("unusual", GOOD_KEPT, 10_000)).first()[0]
+    good = labelled.filter("label = 1").select("label", score("shares").alias("unusual"))
+    limit = exact_quantiles(good, ["label"], "unusual", {"limit": GOOD_KEPT}).first().limit
     rows = rows.withColumn("unusual", score("shares"))
     kept = ~F.col("base_failed") & (F.col("unusual") <= limit)
     return rows.select(id_col, "counts.*", "base_failed", "unusual", kept.alias("kept"))

@@ -95,12 +95,14 @@ def test_url_rules_and_links(spark):
         (1, "http://a.example.org/en/15", None), (2, "HTTP://A.EXAMPLE.ORG?x", None), (3, "x://org/", ""), (4, None, None), (5, "no scheme", None),
         (6, "http://bad.com/de/x?y#z", '<a href="http://other.net/q">'), (7, "http://other.net/", "<a href='//BAD.com/z'>"), (8, "http://third.net/", "<a href=/local>"),
         (9, "http://example.org/es/", None), (10, "http://notorg/x", None),
+        (11, "http://fine.com/fr/", None), (12, "http://good.com/fr/a", None),
     ]
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {
         1: ("a.example.org", "/en/15", "example.org/en/1", "block"), 2: ("a.example.org", "", None, "block"), 3: ("org", "/", "org/", "allow"),
         4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("bad.com", "/de/x", "com/de/", "block"), 7: ("other.net", "/", None, "block"),
         8: ("third.net", "/", None, "allow"), 9: ("example.org", "/es/", "example.org/es/", "block"), 10: ("notorg", "/x", None, "allow"),
+        11: ("fine.com", "/fr/", "com/fr/", "allow"), 12: ("good.com", "/fr/a", "com/fr/", "allow"),
     }
 
 
@@ -108,10 +110,19 @@ def test_trust_equals_matrix_powers(spark):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 3)]
     found = spread_trust(spark.createDataFrame(links, "host string, to string, links long"), spark.createDataFrame([("a", 4, 0), ("b", 0, 1)], "host string, trust long, distrust long"), steps=5)
     step = np.array([[0, 2 / 3, 1 / 3], [0, 0, 1], [1, 0, 0]]) * 0.85
-    want = sum(np.array([4, 0, 0]) @ np.linalg.matrix_power(step, k) for k in range(6))
+    want = sum(np.array([1, 0, 0]) @ np.linalg.matrix_power(step, k) for k in range(6))
     assert {r.host: r.trust for r in found.collect()} == pytest.approx(dict(zip("abc", want)))
 
 
+def test_many_small_blocked_sites_outweigh_one_large_allowed_site(spark):
+    # Made-up hosts: "middle" is linked from the allowed site and links to all blocked ones.
+    links = [("large", "middle", 1), ("large", "other", 9)] + [("middle", f"bad{k}", 1) for k in range(5)]
+    seeds = [("large", 1000, 0)] + [(f"bad{k}", 0, 1) for k in range(5)]
+    found = spread_trust(spark.createDataFrame(links, "host string, to string, links long"), spark.createDataFrame(seeds, "host string, trust long, distrust long"))
+    middle = found.filter("host = 'middle'").first()
+    assert (middle.trust, middle.distrust) == pytest.approx((0.085, 0.85))
+
+
 def test_scores_travel_until_settled(spark):
     chain = [(f"h{k}", f"h{k + 1}", 1) for k in range(20)]
     ring = [("a", "b", 1), ("b", "a", 1)]
