@@ -32,12 +32,16 @@ from rentgrid.config import (
     NET_MARGIN_BASE,
     PLANS,
 )
+from rentgrid.operators.nearest import place_among
+from rentgrid.session import cut_lineage
 
 SEGMENT_KEYS = ("cat_brand", "category", "sub_category", "brand")
 SCENARIO = (*SEGMENT_KEYS, "mkt_price")
 # A loss is decided per segment key, sub-category and market price, whatever category or brand a row names.
 LOSS_KEYS = ("cat_brand", "sub_category", "mkt_price")
 MONEY = "decimal(12,2)"
+#: A share of a market price before it is snapped: exact, so that a bound on a point stays on it.
+EXACT_PRICE = "decimal(24,7)"
 DISTANCE = "decimal(24,8)"
 
 
@@ -102,42 +106,40 @@ def scenario_costs(segments: DataFrame, insurance: DataFrame) -> DataFrame:
     )
 
 
-def ladder_array(points: DataFrame) -> Column:
-    """The permitted price points, a fixed short list, as a sorted literal array."""
-    prices = sorted({r[0] for r in points.select(F.col("price").cast(MONEY)).collect() if r[0] is not None})
-    return F.array(*[F.lit(p).cast(MONEY) for p in prices])
-
-
-def snap_bounds(costs: DataFrame, ladder: Column) -> DataFrame:
-    """Lower, ideal, upper and maximum price per scenario and plan, snapped to the ladder.
+def snap_bounds(costs: DataFrame, points: DataFrame) -> DataFrame:
+    """Lower, ideal, upper and maximum price per scenario and plan, snapped to the permitted ``points``.
 
     The maximum snaps down (never below the floor price); lower and ideal snap
     up, capped at the maximum; upper snaps down and is clamped between lower
     and maximum. The bounds depend only on the market price and the plan, so
-    they are snapped once per (market price, plan) pair of the grid and joined
-    back to every segment from a small broadcast table.
+    they are snapped once per (market price, plan) pair of the grid, by one
+    ordered merge with the points, and joined back to every segment.
     """
     m = F.col("mkt_price").cast("decimal(12,2)")
-    value = {k: (m * _per_plan(v)) for k, v in LADDER_SHARES.items()}
-
-    def down(v: Column) -> Column:
-        return F.array_max(F.filter(ladder, lambda p: p <= v))
+    shares = [F.struct(F.lit(k).alias("bound"), (m * _per_plan(v)).cast(EXACT_PRICE).alias("at")) for k, v in LADDER_SHARES.items()]
+    wanted = cut_lineage(costs.select("mkt_price", "plan").distinct()).select("mkt_price", "plan", F.inline(F.array(*shares)))
+    placed = place_among(wanted.select("at"), points.select(F.col("price").cast(MONEY).cast(EXACT_PRICE)))
 
-    def up(v: Column) -> Column:
-        return F.array_min(F.filter(ladder, lambda p: p >= v))
+    def snapped(bound: str, side: str) -> Column:
+        return F.max(F.when(F.col("bound") == bound, F.col(side))).cast(MONEY).alias(bound)
 
+    grid = wanted.join(placed, "at", "left").groupBy("mkt_price", "plan").agg(
+        snapped("maximum", "below"), snapped("lower", "above"), snapped("ideal", "above"), snapped("upper", "below"))
     floor = F.lit(LADDER_FLOOR_PRICE).cast(MONEY)
-    grid = costs.select("mkt_price", "plan").distinct()
-    p_max = F.greatest(F.coalesce(down(value["maximum"]), floor), floor)
-    snapped = grid.withColumn("p_max", p_max)
-    snapped = snapped.withColumn("p_lower", F.least(F.coalesce(up(value["lower"]), F.col("p_max")), F.col("p_max")))
-    snapped = snapped.withColumn("p_ideal", F.least(F.coalesce(up(value["ideal"]), F.col("p_max")), F.col("p_max")))
-    upper = F.greatest(F.coalesce(down(value["upper"]), floor), F.col("p_lower"))
-    snapped = snapped.withColumn("p_upper", F.least(upper, F.col("p_max"))).select(
-        "mkt_price", "plan", *[F.col(c).cast(MONEY).alias(c) for c in ("p_lower", "p_ideal", "p_upper", "p_max")])
-    snapped = snapped
-    return costs.join(snapped, ["mkt_price", "plan"], "inner").select(
-        *costs.columns, "p_lower", "p_ideal", "p_upper", "p_max")
+    grid = grid.withColumn("p_max", F.greatest("maximum", floor))
+    grid = grid.withColumns({f"p_{k}": F.least(k, "p_max") for k in ("lower", "ideal")})
+    grid = grid.withColumn("p_upper", F.least(F.greatest("upper", floor, "p_lower"), "p_max"))
+    # At most one row for each market price of the grid and plan, however many segments there are.
+    return costs.join(F.broadcast(grid), ["mkt_price", "plan"], "inner").select(*costs.columns, "p_lower", "p_ideal", "p_upper", "p_max")
+
+
+def price_ranges(bounds: DataFrame, points: DataFrame) -> DataFrame:
+    """The permitted ``points`` from the lower bound to the maximum, as ``space``, per market price and plan."""
+    # The ranges are a small fixed set, one for each market price of the grid and plan, so each point is held against all.
+    grid = F.broadcast(bounds.select("mkt_price", "plan", "p_lower", "p_max").distinct())
+    prices = points.select(F.col("price").cast(MONEY).alias("price")).distinct()
+    inside = prices.join(grid, F.col("price").between(F.col("p_lower"), F.col("p_max")))
+    return inside.groupBy("mkt_price", "plan").agg(F.sort_array(F.collect_list("price")).alias("space"))
 
 
 def net_margin(cost: Column, price: Column, plan: Column) -> Column:
@@ -164,23 +166,23 @@ def loss_fallback(bounds: DataFrame) -> DataFrame:
     )
 
 
-def margin_candidates(bounds: DataFrame, ladder: Column) -> DataFrame:
-    """Ladder points from the lower bound to the maximum that reach the best attainable margin tier.
+def margin_candidates(bounds: DataFrame, points: DataFrame) -> DataFrame:
+    """Permitted ``points`` from the lower bound to the maximum that reach the best attainable margin tier.
 
     Scenarios that fall back are left out. When no tier is reached, only the
     highest point of the range is a candidate.
     """
     flags = fallback_flags(bounds).where(~F.col("falls_back"))
     ok = bounds.where(F.col("status") == "ok").join(flags, list(LOSS_KEYS), "left_semi")
-    space = F.filter(ladder, lambda p: (p >= F.col("p_lower")) & (p <= F.col("p_max")))
+    ok = ok.join(price_ranges(bounds, points), ["mkt_price", "plan"])
     cost, plan = F.col("total_cost"), F.col("plan").cast("double")
-    scored = F.transform(space, lambda p: F.struct(p.alias("price"), (F.lit(float(NET_MARGIN_BASE)) - cost / (p.cast("double") * plan)).alias("margin")))
+    scored = F.transform("space", lambda p: F.struct(p.alias("price"), (F.lit(float(NET_MARGIN_BASE)) - cost / (p.cast("double") * plan)).alias("margin")))
     tiers = F.array(*[F.lit(float(t)) for t in MARGIN_TIERS])
     reached = F.filter(tiers, lambda t: F.exists(F.col("_scored"), lambda s: s["margin"] >= t))
     out = ok.withColumn("_scored", scored).withColumn("tier", F.get(reached, 0))
     picked = F.when(
         F.col("tier").isNotNull(), F.filter("_scored", lambda s: s["margin"] >= F.col("tier"))
-    ).otherwise(F.filter("_scored", lambda s: s["price"] == F.array_max(space)))
+    ).otherwise(F.filter("_scored", lambda s: s["price"] == F.array_max("space")))
     return out.select(
         *SCENARIO, "plan", "tier", F.inline(picked)
     ).select(*SCENARIO, "plan", F.col("price").cast(MONEY).alias("price"), "margin", "tier")
@@ -250,7 +252,7 @@ def best_ladder(candidates: DataFrame) -> DataFrame:
         *SCENARIO, *[F.col(f"_best.p{p}").alias(f"price_{p}m") for p in PLANS], F.col("_best.c").alias("objective"))
 
 
-def fit_price_ladders(bounds: DataFrame, ladder: Column) -> DataFrame:
+def fit_price_ladders(bounds: DataFrame, points: DataFrame) -> DataFrame:
     """One row per segment and market price: six prices, their shares of market price and margins.
 
     ``status`` is ``ok``, ``fallback`` (loss even at maximum prices),
@@ -262,7 +264,7 @@ def fit_price_ladders(bounds: DataFrame, ladder: Column) -> DataFrame:
         *[F.first(F.when(F.col("plan") == p, F.col("total_cost")), ignorenulls=True).alias(f"cost_{p}m") for p in PLANS],
         *[F.first(F.when(F.col("plan") == p, F.col("p_max")), ignorenulls=True).alias(f"max_{p}m") for p in PLANS],
     ).join(flags, list(LOSS_KEYS), "left")
-    solved = best_ladder(margin_candidates(bounds, ladder))
+    solved = best_ladder(margin_candidates(bounds, points))
     j = scen.join(solved, list(SCENARIO), "left")
     fallback = F.coalesce(F.col("falls_back"), F.lit(False))
     status = (

@@ -13,8 +13,7 @@ from rentgrid.sources.tables import Tables
 def _bounds(spark, data_dir):
     t = Tables(spark, data_dir)
     costs = ld.scenario_costs(t.ladder_segments, t.insurance_bands)
-    points = ld.ladder_array(t.ladder_points)
-    return ld.snap_bounds(costs, points), points
+    return ld.snap_bounds(costs, t.ladder_points), t.ladder_points
 
 
 def run_ladder_scenario_costs(spark, data_dir):
