@@ -19,8 +19,10 @@ from rentgrid.config import KPI_PERIODS, PERIOD_PAIRS, PLANS
 from rentgrid.functions.cells import blank_to_null
 from rentgrid.operators.history import (
     PRICE_COLUMNS,
+    SNAPSHOT_KEYS,
     as_date,
     distinct_snapshots,
+    snapshot_tasks,
     with_discount,
 )
 from rentgrid.functions.cells import price_parts
@@ -90,23 +92,21 @@ def daily_prices_orders(snapshots: DataFrame, subscriptions: DataFrame, catalog:
         snaps = snaps.where(F.col("snapshot_date") >= F.lit(as_date(since)))
     if until is not None:
         snaps = snaps.where(F.col("snapshot_date") < F.lit(as_date(until)))
-    snaps = distinct_snapshots(snaps)
-    cat = catalog.select("product_sku", *CATALOG_COLUMNS)
+    tasks = snapshot_tasks(snaps)
+    snaps = distinct_snapshots(snaps, tasks, SNAPSHOT_KEYS)
     # Copies of an order are equal in every column, so the dates may be filtered before copies go.
-    orders = daily_plan_orders(created_between(subscriptions, since, until)).repartition("product_sku")
-    joined = snaps.join(cat, "product_sku", "inner").join(
+    orders = daily_plan_orders(created_between(subscriptions, since, until)).repartition(
+        tasks, "order_date", "store_code", "product_sku")
+    joined = snaps.join(
         orders,
         (snaps["snapshot_date"] == orders["order_date"])
         & (snaps["store_parent"] == orders["store_code"])
         & (snaps["product_sku"] == orders["product_sku"]),
         "left",
-    )
-    return joined.select(
-        snaps["snapshot_date"], snaps["store_parent"], snaps["product_sku"],
-        *[cat[c] for c in CATALOG_COLUMNS],
-        *[snaps[c] for c in PRICE_COLUMNS],
-        *[orders[c] for c in ORDER_COLUMNS],
-    )
+    ).select(*[snaps[c] for c in snaps.columns], *ORDER_COLUMNS)
+    cat = catalog.select("product_sku", *CATALOG_COLUMNS)
+    return joined.repartition(tasks, "product_sku").join(cat, "product_sku").select(
+        *SNAPSHOT_KEYS, *CATALOG_COLUMNS, *PRICE_COLUMNS, *ORDER_COLUMNS)
 
 
 def report_days(end) -> tuple[dt.date, dt.date]:
@@ -252,27 +252,21 @@ def price_sessions(tagged: DataFrame) -> DataFrame:
     ])
     lines = tagged.select("period", "period_end", "store_parent", "product_sku", "snapshot_date", F.inline(plans))
     key = ["period", "store_parent", "product_sku", "plan"]
-    # Rows of one day that disagree are taken in cell order, null cells last.
+    # Rows of one day that disagree are taken in cell order, null cells last. All windows share this
+    # order, so the lines are sorted once; after the first window only the starts of sessions are left.
     w = Window.partitionBy(*key).orderBy("snapshot_date", F.col("cell").asc_nulls_last())
-    prev = F.lag("cell").over(w)
-    first = F.row_number().over(w) == 1
-    starts = F.when(first | ~F.col("cell").eqNullSafe(prev), 1).otherwise(0)
-    lines = lines.withColumn("_start", starts)
-    lines = lines.withColumn(
-        "_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    sessions = lines.groupBy(*key, "_session").agg(
-        F.min("snapshot_date").alias("start_date"),
-        F.max("cell").alias("cell"),
-        F.sum(_zero("orders")).cast("bigint").alias("orders"),
-        F.max("period_end").alias("period_end"),
-    )
+    lines = lines.withColumns({
+        "_start": (F.row_number().over(w) == 1) | ~F.col("cell").eqNullSafe(F.lag("cell").over(w)),
+        "_to_here": F.sum(_zero("orders")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_all": F.sum(_zero("orders")).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    starts = lines.where("_start").withColumn("_before", F.col("_to_here") - _zero("orders"))
+    sessions = starts.withColumn("orders", F.coalesce(F.lead("_before").over(w), F.col("_all")) - F.col("_before"))
     parts = price_parts(F.col("cell"))
     kept = sessions.withColumn("active", parts["active"]).where(F.col("active").isNotNull())
-    w2 = Window.partitionBy(*key).orderBy("start_date", "cell")
-    nxt = F.lead("start_date").over(w2)
-    kept = kept.withColumn("days", F.datediff(F.coalesce(nxt, F.col("period_end")), F.col("start_date")).cast("int"))
-    return kept.select(*key, "start_date", "cell", "active", "orders", "days")
+    until = F.coalesce(F.lead("snapshot_date").over(w), F.col("period_end"))
+    kept = kept.withColumn("days", F.datediff(until, F.col("snapshot_date")).cast("int"))
+    return kept.select(*key, F.col("snapshot_date").alias("start_date"), "cell", "active", "orders", "days")
 
 
 def price_variation(sessions: DataFrame) -> DataFrame:

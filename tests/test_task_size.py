@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentgrid import session
 from rentgrid.config import PLANS
-from rentgrid.operators import history
+from rentgrid.operators import history, kpi
 
 DAY = dt.date(2026, 11, 30)
 
@@ -36,6 +36,18 @@ def tasks_and_sorts(result):
     return len(sizes), max(sizes), sum(line.lstrip(" :+-").startswith("Sort [") for line in plan.splitlines())
 
 
+def sessions(spark, snapshots):
+    end = DAY + dt.timedelta(days=1)
+    return kpi.price_sessions(kpi.tag_periods(kpi.price_input(snapshots, snapshots.select("product_sku").distinct(), end), end))
+
+
 def test_discount_audit_sorts_once_in_small_tasks(snapshots, small_tasks):
     tasks, largest, sorts = tasks_and_sorts(history.discount_history_audit(snapshots))
     assert tasks > 30 and largest < 200 and sorts == 1
+
+
+def test_average_price_sorts_once_in_small_tasks(spark, snapshots, small_tasks):
+    found = kpi.time_weighted_price(sessions(spark, snapshots))
+    tasks, largest, sorts = tasks_and_sorts(found)
+    assert tasks > 30 and largest < 600 and sorts == 1
+    assert {r.avg_price_over_days for r in found.where("period = 'cur28'").collect()} == {15.0}
