@@ -26,6 +26,7 @@ from rentgrid.operators.history import (
     with_discount,
 )
 from rentgrid.functions.cells import price_parts
+from rentgrid.session import task_count
 
 ORDER_COLUMNS = tuple(f"m{p}_orders" for p in PLANS)
 CATALOG_COLUMNS = ("product_name", "category_name", "subcategory_name", "brand")
@@ -368,9 +369,11 @@ def report_table(tagged: DataFrame) -> DataFrame:
 def price_period_deltas(sessions: DataFrame) -> DataFrame:
     """Change of average price and price variation against the prior period, per store, product and plan.
 
-    A variation below a billionth is the rounding of equal prices and counts as none.
+    A variation below a billionth is the rounding of equal prices and counts as none. The sessions are
+    read more than once; spread by product, they are grouped, joined and compared where they are.
     """
     keys = ["period", "store_parent", "product_sku", "plan"]
+    sessions = sessions.repartition(task_count(sessions), "product_sku")
     coeff = F.when(F.abs("coeff") < 1e-9, 0.0).otherwise(F.col("coeff"))
     kpis = price_variation(sessions).withColumn("coeff", coeff).join(time_weighted_price(sessions), keys)
     return compare_periods(kpis, keys[1:], ("coeff", "avg_price_over_days"))

@@ -51,3 +51,9 @@ def test_average_price_sorts_once_in_small_tasks(spark, snapshots, small_tasks):
     tasks, largest, sorts = tasks_and_sorts(found)
     assert tasks > 30 and largest < 600 and sorts == 1
     assert {r.avg_price_over_days for r in found.where("period = 'cur28'").collect()} == {15.0}
+
+
+def test_price_deltas_are_compared_in_small_tasks(spark, snapshots, small_tasks):
+    found = kpi.price_period_deltas(session.cut_lineage(sessions(spark, snapshots)))
+    tasks, largest, _ = tasks_and_sorts(found)
+    assert found.count() == 400 * 2 * len(PLANS) and tasks > 8 and largest < 1200
