@@ -53,6 +53,13 @@ def test_average_price_sorts_once_in_small_tasks(spark, snapshots, small_tasks):
     assert {r.avg_price_over_days for r in found.where("period = 'cur28'").collect()} == {15.0}
 
 
+def test_price_variation_sorts_once_in_small_tasks(spark, snapshots, small_tasks):
+    found = kpi.price_variation(sessions(spark, snapshots))
+    tasks, largest, sorts = tasks_and_sorts(found)
+    assert tasks > 30 and largest < 600 and sorts == 1
+    assert {round(r.coeff, 9) for r in found.where("period = 'cur28'").collect()} == {round(1 / 3, 9)}
+
+
 def test_price_deltas_are_compared_in_small_tasks(spark, snapshots, small_tasks):
     found = kpi.price_period_deltas(session.cut_lineage(sessions(spark, snapshots)))
     tasks, largest, _ = tasks_and_sorts(found)
