@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rentgrid import session
 from rentgrid.config import PLANS
 from rentgrid.operators import history, kpi
+from rentgrid.streaming import jobs
 
 DAY = dt.date(2026, 11, 30)
 
@@ -64,3 +66,17 @@ def test_price_deltas_are_compared_in_small_tasks(spark, snapshots, small_tasks)
     found = kpi.price_period_deltas(session.cut_lineage(sessions(spark, snapshots)))
     tasks, largest, _ = tasks_and_sorts(found)
     assert found.count() == 400 * 2 * len(PLANS) and tasks > 8 and largest < 1200
+
+
+def test_a_large_day_of_orders_is_stored_by_several_tasks(spark, small_tasks, scratch_dir):
+    """One day with 6,000 orders, each landed twice."""
+    source, folder = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "orders")
+    orders = spark.range(6000).select(
+        F.col("id").alias("subscription_id"), F.lit("de").alias("store_code"), (F.col("id") % 3000).cast("string").alias("product_sku"),
+        F.lit(12).alias("rental_period"), F.lit(dt.datetime(2026, 11, 30, 12)).alias("created_date"), F.lit("ACTIVE").alias("status"))
+    orders.union(orders).write.parquet(f"{source}/1")
+    jobs.run_to_completion(jobs.start_daily_orders(spark, f"{source}/*", folder, f"{folder}/checkpoint"))
+    counts = jobs.daily_orders_result(spark, folder)
+    assert counts.count() == 3000 and {r.orders for r in counts.select("orders").distinct().collect()} == {2}
+    stored = spark.read.parquet(f"{folder}/orders").groupBy(F.input_file_name()).count()
+    assert stored.count() >= 5 and stored.agg(F.sum("count")).first()[0] == 6000
