@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,16 @@ def test_price_variation_sorts_once_in_small_tasks(spark, snapshots, small_tasks
     assert {round(r.coeff, 9) for r in found.where("period = 'cur28'").collect()} == {round(1 / 3, 9)}
 
 
+def test_no_reader_gathers_its_snapshots_to_spread_them(spark, snapshots, monkeypatch):
+    """For more than 200 tasks, Spark would hold all rows of a file in memory; so a first step has no more."""
+    monkeypatch.setattr(session, "TASK_ROWS", 200)
+    found = kpi.price_variation(sessions(spark, snapshots.union(snapshots)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(product_sku#\d+, (\d+)\), REPARTITION_BY_NUM", plan) == ["480", "200"]
+    assert {(r.period, round(r.coeff, 9), r["count"]) for r in found.where("plan = 12").groupBy("period", "coeff").count().collect()} == {
+        ("cur7", round(1 / 3, 9), 400), ("prev7", 0.0, 400), ("cur28", round(1 / 3, 9), 400)}
+
+
 def test_price_deltas_are_compared_in_small_tasks(spark, snapshots, small_tasks):
     found = kpi.price_period_deltas(session.cut_lineage(sessions(spark, snapshots)))
     tasks, largest, _ = tasks_and_sorts(found)
